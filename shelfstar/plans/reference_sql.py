@@ -1,0 +1,8 @@
+"""DuckDB SQL stating what some queries return, over views of the landed tables
+(txn_lines, product_lookup, promo_lookup, load_marks). Tests compare the Spark results with
+these statements.
+"""
+
+from __future__ import annotations
+
+CHECKS: dict[str, str] = {}

@@ -129,10 +129,11 @@ def latest_products(raw: DataFrame, keys: Sequence[str] = ("upc",)) -> DataFrame
     return keep_first_by_key(raw, list(keys), newest_first("batch_id", PRODUCT_TIE_BREAK))
 
 
-def clean_product_attributes(df: DataFrame) -> DataFrame:
-    """Spelling, size standardisation and commodity whitelist over filled product rows."""
+def clean_product_attributes(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Spelling, size standardisation and commodity whitelist over filled product rows
+    (``carry`` names extra columns kept as they are)."""
     return df.select(
-        "upc",
+        "upc", *carry,
         fix_description("product_description").alias("product_description"),
         whitelist("commodity").alias("commodity"),
         "brand",

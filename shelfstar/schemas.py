@@ -60,7 +60,7 @@ BRONZE_PRODUCTS = _schema(
     ("batch_id", StringType()),
 )
 
-PROMO_SOURCE_COLUMNS = ["upc", "store", "week", "feature_desc", "display_desc", "geography"]
+PROMOTION_SOURCE_COLUMNS = ["upc", "store", "week", "feature_desc", "display_desc", "geography"]
 
 BRONZE_PROMOTIONS = _schema(
     ("upc", StringType()),
