@@ -1,8 +1,336 @@
-"""DuckDB SQL stating what some queries return, over views of the landed tables
-(txn_lines, product_lookup, promo_lookup, load_marks). Tests compare the Spark results with
-these statements.
+"""DuckDB SQL stating what several queries return, over views of the landed tables
+(``txn_lines``, ``product_lookup``, ``promo_lookup``, ``load_marks``).
+
+The statements are written independently of the Spark plans (window functions and plain
+joins instead of the distributed operators) and serve as checks of them. ``CHECKS`` maps a
+query name to its statement.
 """
 
 from __future__ import annotations
 
-CHECKS: dict[str, str] = {}
+# Cleaned transaction lines with their batch, before the newest-batch rule.
+_TYPED_LINES = r"""
+stats AS (
+    SELECT sum(TRY_CAST(trim(dollar_sales) AS DECIMAL(12,2))) AS s_sum,
+           count(TRY_CAST(trim(dollar_sales) AS DECIMAL(12,2))) AS s_n,
+           sum(CAST(units AS BIGINT)) AS u_sum, count(units) AS u_n
+    FROM txn_lines
+),
+means AS (
+    SELECT CASE WHEN s_n > 0 THEN
+               CAST(sign(s_sum) * ((abs(CAST(s_sum * 100 AS HUGEINT)) * 2 + s_n) // (2 * s_n))
+                    AS DECIMAL(38,0)) / 100 END AS mu_s,
+           CASE WHEN u_n > 0 THEN CAST(sign(u_sum) * (abs(u_sum) // u_n) AS INTEGER) END AS mu_u
+    FROM stats
+),
+lines AS (
+    SELECT
+        CASE WHEN length(trim(t.upc)) < 10 THEN lpad(trim(t.upc), 10, '0') ELSE trim(t.upc) END AS upc,
+        CASE WHEN t.dollar_sales IS NULL THEN CAST(m.mu_s AS DECIMAL(12,2))
+             ELSE TRY_CAST(trim(t.dollar_sales) AS DECIMAL(12,2)) END AS dollar_sales,
+        coalesce(t.units, m.mu_u) AS units,
+        CASE WHEN regexp_full_match(t.time_of_transaction, '[0-9]{1,4}')
+              AND CAST(substr(lpad(t.time_of_transaction, 4, '0'), 1, 2) AS INTEGER) < 24
+              AND CAST(substr(lpad(t.time_of_transaction, 4, '0'), 3, 2) AS INTEGER) < 60
+             THEN make_timestamp(1970, 1, 1,
+                                 CAST(substr(lpad(t.time_of_transaction, 4, '0'), 1, 2) AS BIGINT),
+                                 CAST(substr(lpad(t.time_of_transaction, 4, '0'), 3, 2) AS BIGINT), 0)
+        END AS time_of_transaction,
+        t.geography, t.week,
+        CASE WHEN regexp_full_match(trim(coalesce(t.household, '-1')), '[+-]?[0-9]+')
+             THEN TRY_CAST(trim(coalesce(t.household, '-1')) AS BIGINT) END AS household,
+        CASE WHEN regexp_full_match(trim(coalesce(t.store, '-1')), '[+-]?[0-9]+')
+             THEN TRY_CAST(trim(coalesce(t.store, '-1')) AS BIGINT) END AS store,
+        CASE WHEN regexp_full_match(trim(coalesce(t.basket, '-1')), '[+-]?[0-9]+')
+             THEN TRY_CAST(trim(coalesce(t.basket, '-1')) AS BIGINT) END AS basket,
+        CASE WHEN regexp_full_match(trim(t.day), '[+-]?[0-9]+')
+             THEN TRY_CAST(trim(t.day) AS INTEGER) END AS day,
+        CAST(t.coupon AS INTEGER) AS coupon,
+        t.batch_id
+    FROM txn_lines t CROSS JOIN means m
+    WHERE regexp_full_match(trim(t.upc), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+      AND t.coupon IS NOT NULL AND t.geography IN (1, 2)
+),
+silver_txn AS (
+    SELECT DISTINCT upc, dollar_sales, units, time_of_transaction, geography, week,
+                    household, store, basket, day, coupon
+    FROM (
+        SELECT *, max(batch_id) OVER (PARTITION BY day, time_of_transaction, store, household,
+                                                   basket, upc) AS newest
+        FROM lines
+    ) WHERE batch_id = newest
+)"""
+
+def _size_label(s: str) -> str:
+    return f"""
+    CASE
+        WHEN contains({s}, 'OUNCE') THEN replace({s}, 'OUNCE', 'OZ')
+        WHEN regexp_matches({s}, '^(N |P |CR |SO )') THEN regexp_replace({s}, '^(N |P |CR |SO )', '')
+        WHEN contains({s}, 'KH#') OR contains({s}, 'CUST REQST') OR contains({s}, 'NO TAG') THEN 'N/A'
+        WHEN {s} = 'GAL' THEN '128 OZ'
+        WHEN contains({s}, 'FL OZ') THEN replace({s}, 'FL OZ', 'OZ')
+        WHEN {s} IN ('##########', '', ' ') THEN 'N/A'
+        ELSE {s}
+    END"""
+
+
+def _ounces(expr: str) -> str:
+    return f"CAST(CAST({expr} AS DOUBLE) AS VARCHAR) || ' OZ'"
+
+
+_N = r"([0-9]+(\.[0-9]+)?)"
+_SIZE_OUNCES = rf"""
+    CASE
+        WHEN regexp_full_match(L, '\s*{_N}\s*OZ\s*')
+            THEN {_ounces(f"CAST(regexp_extract(L, '{_N}', 1) AS DECIMAL(30,10))")}
+        WHEN regexp_full_match(L, '\s*{_N}\s*LB\s*')
+            THEN {_ounces(f"CAST(regexp_extract(L, '{_N}', 1) AS DECIMAL(30,10)) * 16")}
+        WHEN regexp_full_match(L, '\s*{_N}\s*LB\s*{_N}\s*OZ\s*')
+            THEN {_ounces(f"CAST(regexp_extract(L, '{_N}\\s*LB', 1) AS DECIMAL(30,10)) * 16 + CAST(regexp_extract(L, 'LB\\s*{_N}', 1) AS DECIMAL(30,10))")}
+        WHEN regexp_full_match(L, '\s*{_N}\s*OZ\s+[A-Za-z]+')
+            THEN {_ounces(f"CAST(regexp_extract(L, '{_N}', 1) AS DECIMAL(30,10))")}
+        WHEN regexp_full_match(L, '[0-9]+') THEN {_ounces("CAST(L AS DECIMAL(30,10))")}
+        WHEN regexp_full_match(L, '[0-9]+\s*Z')
+            THEN {_ounces("CAST(regexp_extract(L, '([0-9]+)', 1) AS DECIMAL(30,10))")}
+        WHEN regexp_matches(L, '[0-9]+\s+[0-9]+/[0-9]+\s*OZ')
+            THEN regexp_extract(L, '^(.*?)([0-9]+)\s+([0-9]+)/([0-9]+)\s*OZ(.*)$', 1)
+                 || {_ounces("CAST(regexp_extract(L, '^(.*?)([0-9]+)\\s+([0-9]+)/([0-9]+)\\s*OZ(.*)$', 2) AS DOUBLE) + CAST(regexp_extract(L, '^(.*?)([0-9]+)\\s+([0-9]+)/([0-9]+)\\s*OZ(.*)$', 3) AS DOUBLE) / CAST(regexp_extract(L, '^(.*?)([0-9]+)\\s+([0-9]+)/([0-9]+)\\s*OZ(.*)$', 4) AS DOUBLE)")}
+                 || regexp_extract(L, '^(.*?)([0-9]+)\s+([0-9]+)/([0-9]+)\s*OZ(.*)$', 5)
+        WHEN regexp_matches(L, '[0-9]\s*OZ\.') THEN replace(L, 'OZ.', 'OZ')
+        WHEN regexp_matches(L, '[0-9]\s+OZ') THEN regexp_replace(L, '\s+', ' ', 'g')
+        ELSE replace(regexp_replace(L, '\s+', ' ', 'g'), 'OZ.', 'OZ')
+    END"""
+
+SIZE_TO_OUNCES_SQL = f"""
+WITH sizes AS (SELECT DISTINCT product_size FROM product_lookup),
+labelled AS (SELECT product_size, {_size_label('s_')} AS L
+             FROM (SELECT product_size, coalesce(product_size, 'N/A') AS s_ FROM sizes))
+SELECT product_size, {_SIZE_OUNCES} AS product_size_standardized FROM labelled
+"""
+
+_SILVER_PRODUCTS = f"""
+filled AS (
+    SELECT CASE WHEN length(CAST(upc AS VARCHAR)) < 10 THEN lpad(CAST(upc AS VARCHAR), 10, '0')
+                ELSE CAST(upc AS VARCHAR) END AS upc,
+           coalesce(product_description, 'Unknown') AS product_description,
+           coalesce(commodity, 'Unknown') AS commodity,
+           coalesce(brand, 'Unknown') AS brand,
+           coalesce(product_size, 'N/A') AS product_size,
+           batch_id
+    FROM product_lookup
+),
+survivors AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY upc ORDER BY batch_id DESC,
+            product_description ASC NULLS LAST, commodity ASC NULLS LAST, brand ASC NULLS LAST,
+            product_size ASC NULLS LAST) AS rn
+        FROM filled) WHERE rn = 1
+),
+labels AS (
+    SELECT *, {_size_label('product_size')} AS L
+    FROM survivors
+),
+silver_products AS (
+    SELECT upc,
+           replace(replace(replace(product_description, 'SCE', 'SAUCE'), 'CHAMAPNOLA', 'CHAMPAGNOLA'),
+                   'PMODORO', 'POMODORO') AS product_description,
+           CASE WHEN commodity IN ('pasta', 'pasta sauce', 'syrups', 'pancake mixes') THEN commodity
+                ELSE 'Unknown' END AS commodity,
+           brand, product_size,
+           {_SIZE_OUNCES} AS product_size_standardized
+    FROM labels
+)"""
+
+_SILVER_PROMOTIONS = r"""
+promo_typed AS (
+    SELECT CASE WHEN length(trim(upc)) < 10 THEN lpad(trim(upc), 10, '0') ELSE trim(upc) END AS upc,
+           CASE WHEN regexp_full_match(trim(store), '[+-]?[0-9]+') THEN TRY_CAST(trim(store) AS BIGINT) END AS store,
+           week,
+           coalesce(feature_desc, 'Not Specified') AS feature_desc,
+           coalesce(display_desc, 'Not Specified') AS display_desc,
+           geography, batch_id
+    FROM promo_lookup
+),
+silver_promotions AS (
+    SELECT upc, store, week, trim(lower(feature_desc)) AS feature_desc,
+           trim(lower(display_desc)) AS display_desc, geography
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY upc, store, week ORDER BY batch_id DESC,
+            feature_desc ASC NULLS LAST, display_desc ASC NULLS LAST, geography ASC NULLS LAST) AS rn
+        FROM promo_typed)
+    WHERE rn = 1 AND week BETWEEN 1 AND 104 AND geography BETWEEN 1 AND 2
+)"""
+
+_STAR = f"""
+WITH {_TYPED_LINES.strip()},
+{_SILVER_PRODUCTS.strip()},
+{_SILVER_PROMOTIONS.strip()},
+dim_time AS (
+    SELECT *, row_number() OVER (ORDER BY day ASC NULLS LAST, week ASC NULLS LAST,
+                                          time_of_transaction ASC NULLS LAST) AS time_key
+    FROM (SELECT DISTINCT day, week, time_of_transaction FROM silver_txn)
+),
+dim_product AS (
+    SELECT *, row_number() OVER (ORDER BY upc ASC NULLS LAST) AS product_key FROM silver_products
+),
+dim_household AS (
+    SELECT *, row_number() OVER (ORDER BY household ASC NULLS LAST) AS household_key
+    FROM (SELECT household, min(geography) AS geography FROM silver_txn GROUP BY household)
+),
+dim_store AS (
+    SELECT *, row_number() OVER (ORDER BY store ASC NULLS LAST) AS store_key
+    FROM (SELECT store, min(geography) AS geography FROM silver_txn GROUP BY store)
+),
+dim_trade AS (
+    SELECT *, row_number() OVER (ORDER BY upc ASC NULLS LAST, store ASC NULLS LAST,
+                                          week ASC NULLS LAST) AS trade_key
+    FROM silver_promotions
+),
+grain AS (
+    SELECT day, time_of_transaction, store, household, basket, upc,
+           CAST(sum(dollar_sales) AS DECIMAL(12,2)) AS dollar_sales,
+           CAST(sum(units) AS INTEGER) AS units, max(coupon) AS coupon, max(week) AS week
+    FROM silver_txn GROUP BY ALL
+),
+sales_fact AS (
+    SELECT sha256(concat_ws('-', coalesce(CAST(g.day AS VARCHAR), ''),
+                                 coalesce(strftime(g.time_of_transaction, '%Y-%m-%d %H:%M:%S'), ''),
+                                 coalesce(CAST(g.store AS VARCHAR), ''),
+                                 coalesce(CAST(g.household AS VARCHAR), ''),
+                                 coalesce(CAST(g.basket AS VARCHAR), ''),
+                                 coalesce(g.upc, ''))) AS transaction_key,
+           t.time_key, p.product_key, h.household_key, s.store_key, tr.trade_key,
+           g.dollar_sales, g.units, g.coupon, g.basket
+    FROM grain g
+    LEFT JOIN dim_time t ON g.day IS NOT DISTINCT FROM t.day AND g.week IS NOT DISTINCT FROM t.week
+         AND g.time_of_transaction IS NOT DISTINCT FROM t.time_of_transaction
+    LEFT JOIN dim_product p ON g.upc IS NOT DISTINCT FROM p.upc
+    LEFT JOIN dim_household h ON g.household IS NOT DISTINCT FROM h.household
+    LEFT JOIN dim_store s ON g.store IS NOT DISTINCT FROM s.store
+    LEFT JOIN dim_trade tr ON g.upc IS NOT DISTINCT FROM tr.upc AND g.store IS NOT DISTINCT FROM tr.store
+         AND g.week IS NOT DISTINCT FROM tr.week
+)"""
+
+SILVER_TRANSACTIONS_SQL = f"WITH {_TYPED_LINES.strip()}\nSELECT * FROM silver_txn"
+SILVER_PRODUCTS_SQL = f"WITH {_SILVER_PRODUCTS.strip()}\nSELECT * FROM silver_products"
+SILVER_PROMOTIONS_SQL = f"WITH {_SILVER_PROMOTIONS.strip()}\nSELECT * FROM silver_promotions"
+SALES_FACT_SQL = f"{_STAR}\nSELECT * FROM sales_fact"
+DIM_TIME_SQL = f"{_STAR}\nSELECT * FROM dim_time"
+DIM_HOUSEHOLD_SQL = f"{_STAR}\nSELECT * FROM dim_household"
+DIM_TRADE_SQL = f"{_STAR}\nSELECT * FROM dim_trade"
+
+HOUSEHOLD_PENETRATION_SQL = f"""{_STAR},
+f AS (SELECT sf.*, p.commodity, h.household FROM sales_fact sf
+      JOIN dim_product p USING (product_key) LEFT JOIN dim_household h USING (household_key)),
+total AS (SELECT count(DISTINCT h.household) AS total_households FROM sales_fact sf
+          LEFT JOIN dim_household h USING (household_key) WHERE h.household <> -1)
+SELECT commodity, count(DISTINCT CASE WHEN household <> -1 THEN household END) AS buying_households,
+       total_households,
+       count(DISTINCT CASE WHEN household <> -1 THEN household END) / total_households AS penetration
+FROM f CROSS JOIN total GROUP BY commodity, total_households"""
+
+COUPON_EFFECTIVENESS_SQL = f"""{_STAR}
+SELECT commodity, count(*) AS lines, count(*) FILTER (WHERE coupon = 1) AS coupon_lines,
+       count(*) FILTER (WHERE coupon = 1) / count(*) AS coupon_share,
+       avg(units) FILTER (WHERE coupon = 1) AS avg_units_coupon,
+       avg(units) FILTER (WHERE coupon = 0) AS avg_units_plain,
+       CAST(sum(dollar_sales) FILTER (WHERE coupon = 1) AS DOUBLE)
+           / count(dollar_sales) FILTER (WHERE coupon = 1) AS avg_sales_coupon,
+       CAST(sum(dollar_sales) FILTER (WHERE coupon = 0) AS DOUBLE)
+           / count(dollar_sales) FILTER (WHERE coupon = 0) AS avg_sales_plain
+FROM sales_fact JOIN dim_product USING (product_key) GROUP BY commodity"""
+
+STORE_WEEKLY_SALES_SQL = f"""{_STAR}
+SELECT s.store, t.week, count(*) AS lines,
+       count(DISTINCT CASE WHEN f.basket <> -1 THEN f.basket END) AS baskets,
+       count(DISTINCT CASE WHEN h.household <> -1 THEN h.household END) AS households,
+       CAST(sum(f.dollar_sales) AS DECIMAL(22,2)) AS dollar_sales, CAST(sum(f.units) AS BIGINT) AS units,
+       count(*) FILTER (WHERE f.coupon = 1) AS coupon_lines
+FROM sales_fact f LEFT JOIN dim_store s USING (store_key) LEFT JOIN dim_time t USING (time_key)
+     LEFT JOIN dim_household h USING (household_key)
+GROUP BY s.store, t.week"""
+
+BASKET_SUMMARY_SQL = f"""WITH {_TYPED_LINES.strip()}
+SELECT basket, max(household) AS household, min(day) AS day, count(*) AS lines,
+       count(DISTINCT upc) AS distinct_upcs, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(dollar_sales) AS DECIMAL(22,2)) AS dollar_sales,
+       count(*) FILTER (WHERE coupon = 1) AS coupon_lines
+FROM silver_txn WHERE basket <> -1 GROUP BY basket"""
+
+HOUSEHOLD_SPEND_PROFILE_SQL = f"""WITH {_TYPED_LINES.strip()}
+SELECT household, count(*) AS lines,
+       count(DISTINCT CASE WHEN basket <> -1 THEN basket END) AS baskets,
+       CAST(sum(dollar_sales) AS DECIMAL(22,2)) AS dollar_sales, CAST(sum(units) AS BIGINT) AS units,
+       min(day) AS first_day, max(day) AS last_day, count(DISTINCT week) AS weeks_active,
+       count(*) FILTER (WHERE coupon = 1) AS coupon_lines,
+       CAST(sum(dollar_sales) AS DOUBLE) / nullif(count(DISTINCT CASE WHEN basket <> -1 THEN basket END), 0)
+           AS avg_basket_value
+FROM silver_txn WHERE household <> -1 GROUP BY household"""
+
+DEDUP_ROWS_SQL = """
+SELECT upc, dollar_sales, units, time_of_transaction, geography, week, household, store, basket,
+       day, coupon, max(batch_id) AS batch_id
+FROM txn_lines GROUP BY ALL"""
+
+PARSE_HHMM_SQL = """
+SELECT time_text,
+       CASE WHEN regexp_full_match(time_text, '[0-9]{1,4}')
+             AND CAST(substr(lpad(time_text, 4, '0'), 1, 2) AS INTEGER) < 24
+             AND CAST(substr(lpad(time_text, 4, '0'), 3, 2) AS INTEGER) < 60
+            THEN make_timestamp(1970, 1, 1, CAST(substr(lpad(time_text, 4, '0'), 1, 2) AS BIGINT),
+                                CAST(substr(lpad(time_text, 4, '0'), 3, 2) AS BIGINT), 0) END
+           AS time_of_transaction
+FROM (SELECT DISTINCT time_of_transaction AS time_text FROM txn_lines)"""
+
+RELANDED_LINES_REPORT_SQL = """
+WITH copies AS (
+    SELECT upc, dollar_sales, units, time_of_transaction, geography, week, household, store,
+           basket, day, coupon, batch_id, count(*) AS n
+    FROM txn_lines GROUP BY ALL
+), flagged AS (
+    SELECT *, batch_id > min(batch_id) OVER (PARTITION BY upc, dollar_sales, units,
+        time_of_transaction, geography, week, household, store, basket, day, coupon) AS seen
+    FROM copies
+)
+SELECT batch_id, CAST(sum(n) AS BIGINT) AS rows_landed,
+       CAST(coalesce(sum(n) FILTER (WHERE seen), 0) AS BIGINT) AS rows_seen_before,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeats_within
+FROM flagged GROUP BY batch_id"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH batches AS (SELECT DISTINCT batch_id FROM txn_lines),
+marks AS (
+    SELECT b.batch_id,
+           (SELECT TRY_CAST(m.transactions.last_day AS INTEGER) FROM load_marks m
+            WHERE m.run_id < b.batch_id ORDER BY m.run_id DESC LIMIT 1) AS mark
+    FROM batches b
+), lines AS (
+    SELECT t.batch_id, m.mark,
+           CASE WHEN regexp_full_match(trim(t.day), '[+-]?[0-9]+') THEN TRY_CAST(trim(t.day) AS INTEGER) END AS d
+    FROM txn_lines t JOIN marks m USING (batch_id)
+)
+SELECT batch_id, count(*) AS rows_landed,
+       count(*) FILTER (WHERE mark IS NOT NULL AND d <= mark) AS late_rows,
+       min(d) FILTER (WHERE mark IS NOT NULL AND d <= mark) AS min_late_day,
+       max(d) FILTER (WHERE mark IS NOT NULL AND d <= mark) AS max_late_day
+FROM lines GROUP BY batch_id"""
+
+CHECKS: dict[str, str] = {
+    "silver_transactions": SILVER_TRANSACTIONS_SQL,
+    "silver_products": SILVER_PRODUCTS_SQL,
+    "silver_promotions": SILVER_PROMOTIONS_SQL,
+    "dim_time": DIM_TIME_SQL,
+    "dim_household": DIM_HOUSEHOLD_SQL,
+    "dim_trade": DIM_TRADE_SQL,
+    "sales_fact": SALES_FACT_SQL,
+    "size_to_ounces": SIZE_TO_OUNCES_SQL,
+    "household_penetration": HOUSEHOLD_PENETRATION_SQL,
+    "coupon_effectiveness": COUPON_EFFECTIVENESS_SQL,
+    "store_weekly_sales": STORE_WEEKLY_SALES_SQL,
+    "basket_summary": BASKET_SUMMARY_SQL,
+    "household_spend_profile": HOUSEHOLD_SPEND_PROFILE_SQL,
+    "dedup_rows": DEDUP_ROWS_SQL,
+    "parse_hhmm": PARSE_HHMM_SQL,
+    "relanded_lines_report": RELANDED_LINES_REPORT_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+}

@@ -66,10 +66,13 @@ class TableStore:
              partition_by: Sequence[str] = ()) -> None:
         """Write ``df`` as the whole table (a new version folder) and register it."""
         path = f"{self.table_dir(layer, name)}/v-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            # Cluster rows by partition first: each partition is written by one task instead
+            # of one small file per task per partition.
+            df.repartition(*partition_by).write.mode("errorifexists").partitionBy(
+                *partition_by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         self._register(layer, name, path, partition_by)
 
     def upsert(self, layer: str, name: str, source: DataFrame, keys: Sequence[str],
@@ -100,7 +103,8 @@ class TableStore:
         location = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}")
                     .where(F.col("col_name") == "Location").first()["data_type"])
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
+        (rows.repartition(*partition_by).write.mode("errorifexists")
+         .partitionBy(*partition_by).parquet(staging))
         staged = self.spark.read.parquet(staging)
         (staged.select(*self.read(layer, name).columns).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
