@@ -13,7 +13,7 @@ from shelfstar.jobs.common import products, promotions, star, transactions
 from shelfstar.operators.merge import anti_join
 from shelfstar.plans import gold, incremental, silver
 from shelfstar.plans.gold import DimensionSpec
-from shelfstar.plans.warehouse import Warehouse
+from shelfstar.plans.warehouse import Warehouse, with_day_block
 from shelfstar.schemas import SALES_FACT_COLUMNS, SILVER_TRANSACTION_COLUMNS, TRANSACTION_KEY_COLUMNS
 from shelfstar.session import work_dir
 from shelfstar.sources.catalog import TableStore
@@ -39,10 +39,11 @@ def _write_dimension(store: TableStore, spec: DimensionSpec, members: DataFrame)
 
 def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Clean all landed transaction lines into the silver transactions table (partitioned by
-    day) and read it back."""
+    7-day blocks of day) and read it back."""
     store = _store(spark, "silver_transactions")
-    cleaned = silver.silver_transactions(transactions(spark, root))
-    store.load_or_merge("silver", "silver_transactions", cleaned, TRANSACTION_KEY_COLUMNS, ["day"])
+    cleaned = with_day_block(silver.silver_transactions(transactions(spark, root)))
+    store.load_or_merge("silver", "silver_transactions", cleaned, TRANSACTION_KEY_COLUMNS,
+                        ["day_block"])
     return store.read("silver", "silver_transactions").select(*SILVER_TRANSACTION_COLUMNS)
 
 

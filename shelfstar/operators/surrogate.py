@@ -9,6 +9,10 @@ its size is bounded by the partition count) gives each partition its starting of
 The tagged rows are checkpointed to the shared checkpoint folder before counting, so the counts
 and the numbered rows come from the same materialised partitioning even if a task or an executor
 is lost and recomputed.
+
+Dimensions whose member count is proven small (counted first, at most
+``SINGLE_TASK_LIMIT`` rows) are numbered with one ordered window instead: one task over a
+bounded number of rows is cheaper than the three jobs of the distributed path.
 """
 
 from __future__ import annotations
@@ -21,14 +25,30 @@ from pyspark.sql import functions as F
 from shelfstar.session import checkpoint_root, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
+SINGLE_TASK_LIMIT = 100_000
 
 
 def assign_dense_keys(df: DataFrame, order: Sequence[Column], key_name: str, start: int = 0,
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_partitions: int | None = None,
+                      single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Add ``key_name`` numbering the rows start+1 .. start+N without gaps in ``order``.
 
     ``order`` must be a total order over the rows (natural keys are unique in a dimension).
     """
+    if num_partitions is None and single_task_limit > 0:
+        # Materialise the members once, so counting and numbering do not compute them twice.
+        checkpoint_root(df.sparkSession)
+        members = df.checkpoint(eager=True)
+        if members.count() <= single_task_limit:
+            w = Window.orderBy(*order)
+            return members.select(
+                *df.columns, (F.lit(start).cast("bigint") + F.row_number().over(w)).alias(key_name))
+        df = members
+    return _distributed_keys(df, order, key_name, start, num_partitions)
+
+
+def _distributed_keys(df: DataFrame, order: Sequence[Column], key_name: str, start: int,
+                      num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or shuffle_partitions(spark)

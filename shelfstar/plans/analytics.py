@@ -34,15 +34,16 @@ def _exact_mean(c: Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
 
 
-def with_product(star: Star, *attrs: str) -> DataFrame:
-    """Fact rows that have a product member, with the requested product attributes."""
-    prod = star.dims.product.select("product_key", *attrs)
-    return star.fact.join(prod, "product_key", "inner")
+def with_product(star: Star, *attrs: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Fact rows that have a product member, with the requested product attributes and the
+    other foreign keys in ``keys``."""
+    prod = star.dim("product").select("product_key", *attrs)
+    return star.fact_with("product_key", *keys).join(prod, "product_key", "inner")
 
 
 def with_household(df: DataFrame, star: Star) -> DataFrame:
     """Attach the natural household id (NULL when the key is NULL)."""
-    hh = star.dims.household.select("household_key", "household")
+    hh = star.dim("household").select("household_key", "household")
     return df.join(hh, "household_key", "left")
 
 
@@ -64,9 +65,9 @@ def household_penetration(star: Star, by: str = "commodity", approximate: bool =
         return F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)
 
     known = F.when(_known_household(), F.col("household"))
-    all_rows = with_household(star.fact.select("household_key"), star)
+    all_rows = with_household(star.fact_with("household_key"), star)
     total = all_rows.agg(distinct_households(known).alias("total_households"))
-    by_value = with_household(with_product(star, by), star).groupBy(by).agg(
+    by_value = with_household(with_product(star, by, keys=["household_key"]), star).groupBy(by).agg(
         distinct_households(known).alias("buying_households"))
     prefix = "approx_" if approximate else ""
     # The total is a single row, so broadcasting it is bounded.
@@ -102,7 +103,8 @@ def coupon_effectiveness(star: Star, by: str = "commodity") -> DataFrame:
 def brand_loyalty(star: Star, threshold: float = 0.5) -> DataFrame:
     """Per commodity and brand: buyers, and buyers giving it at least ``threshold`` of their
     commodity spend. Spend totals are aggregated first, so no window spans a household."""
-    f = with_household(with_product(star, "commodity", "brand"), star).where(_known_household())
+    f = with_household(with_product(star, "commodity", "brand", keys=["household_key"]),
+                       star).where(_known_household())
     brand_spend = f.groupBy("household", "commodity", "brand").agg(
         F.sum("dollar_sales").alias("brand_spend"))
     commodity_spend = brand_spend.groupBy("household", "commodity").agg(
@@ -127,7 +129,8 @@ def commodity_cross_shopping(star: Star) -> DataFrame:
     Each household contributes its distinct commodities (a handful, bounded by the category
     list), so pairing them per household stays small whatever the household's row count.
     """
-    hc = (with_household(with_product(star, "commodity"), star).where(_known_household())
+    hc = (with_household(with_product(star, "commodity", keys=["household_key"]), star)
+          .where(_known_household())
           .select("household", "commodity").distinct())
     buyers = hc.groupBy("commodity").agg(F.count(F.lit(1)).alias("buyers_a"))
     a = hc.select("household", F.col("commodity").alias("commodity_a"))
@@ -149,14 +152,14 @@ def commodity_cross_shopping(star: Star) -> DataFrame:
 # ------------------------------------------------------------------------------ sales trend
 
 def _with_time(df: DataFrame, star: Star, *attrs: str) -> DataFrame:
-    t = star.dims.time.select("time_key", *attrs)
+    t = star.dim("time").select("time_key", *attrs)
     return df.join(t, "time_key", "left")
 
 
 def sales_trend(star: Star, by: str = "commodity") -> DataFrame:
     """Weekly sales, units and baskets per ``by`` value, with the change from the previous
     week that had sales. A NULL week is its own row without a previous week."""
-    f = _with_time(with_product(star, by), star, "week")
+    f = _with_time(with_product(star, by, keys=["time_key"]), star, "week")
     weekly = f.groupBy(by, "week").agg(
         _money_sum().alias("dollar_sales"),
         F.sum("units").cast("bigint").alias("units"),
@@ -181,8 +184,9 @@ def sales_trend(star: Star, by: str = "commodity") -> DataFrame:
 
 def promotion_sales_by_feature_display(star: Star) -> DataFrame:
     """Sales by promotion feature and display; lines without promotion form their own group."""
-    trade = star.dims.trade.select("trade_key", "feature_desc", "display_desc")
-    f = with_household(star.fact.join(trade, "trade_key", "left"), star)
+    trade = star.dim("trade").select("trade_key", "feature_desc", "display_desc")
+    f = with_household(star.fact_with("trade_key", "household_key").join(trade, "trade_key", "left"),
+                       star)
     known_key = F.when(_known_household(), F.col("household_key"))
     return f.groupBy("feature_desc", "display_desc").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -195,7 +199,7 @@ def promotion_sales_by_feature_display(star: Star) -> DataFrame:
 
 def promotion_lift(star: Star, by: str = "commodity") -> DataFrame:
     """Average units per line when promoted in that store and week versus when not."""
-    f = with_product(star, by)
+    f = with_product(star, by, keys=["trade_key"])
     promoted = F.col("trade_key").isNotNull()
     out = f.groupBy(by).agg(
         F.count_if(promoted).alias("promo_lines"),
@@ -210,8 +214,9 @@ def promotion_lift(star: Star, by: str = "commodity") -> DataFrame:
 
 def store_weekly_sales(star: Star) -> DataFrame:
     """Weekly sales, baskets and shoppers per store (natural ids; -1 and NULL are values)."""
-    store = star.dims.store.select("store_key", "store")
-    f = with_household(_with_time(star.fact.join(store, "store_key", "left"), star, "week"), star)
+    store = star.dim("store").select("store_key", "store")
+    facts = star.fact_with("store_key", "time_key", "household_key")
+    f = with_household(_with_time(facts.join(store, "store_key", "left"), star, "week"), star)
     return f.groupBy("store", "week").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(F.when(F.col("basket") != SENTINEL_ID, F.col("basket"))).alias("baskets"),
@@ -224,7 +229,7 @@ def store_weekly_sales(star: Star) -> DataFrame:
 
 def time_of_day_profile(star: Star, by: str = "commodity") -> DataFrame:
     """Sales per ``by`` value and hour of day, with each hour's share of the value's sales."""
-    f = _with_time(with_product(star, by), star, "time_of_transaction")
+    f = _with_time(with_product(star, by, keys=["time_key"]), star, "time_of_transaction")
     hourly = f.groupBy(by, F.hour("time_of_transaction").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), _money_sum().alias("dollar_sales"))
     total = F.sum("dollar_sales").over(Window.partitionBy(by))
@@ -248,8 +253,8 @@ def top_products(star: Star, k: int = 10, by: str = "commodity") -> DataFrame:
 def sales_rollup(star: Star) -> DataFrame:
     """Totals by geography, commodity and brand with subtotals at each level (0 = finest,
     3 = grand total)."""
-    store = star.dims.store.select("store_key", "geography")
-    f = with_product(star, "commodity", "brand").join(store, "store_key", "inner")
+    store = star.dim("store").select("store_key", "geography")
+    f = with_product(star, "commodity", "brand", keys=["store_key"]).join(store, "store_key", "inner")
     rolled = f.rollup("geography", "commodity", "brand").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("lines"),
@@ -302,9 +307,6 @@ def star_query(star: Star, by: Sequence[str | tuple[str, str]],
     (geography lives in household, store and trade). Fact rows without a member are kept with
     NULL attributes (left joins).
     """
-    dims = {"time": star.dims.time, "product": star.dims.product,
-            "household": star.dims.household, "store": star.dims.store,
-            "trade": star.dims.trade}
     needed: dict[str, list[tuple[str, str]]] = {}
     out_cols = []
     for item in by:
@@ -318,10 +320,10 @@ def star_query(star: Star, by: Sequence[str | tuple[str, str]],
         alias = attr if isinstance(item, str) else f"{dim}_{attr}"
         needed.setdefault(dim, []).append((attr, alias))
         out_cols.append(alias)
-    f = star.fact
+    f = star.fact_with(*[DIMENSION_ATTRIBUTES[d][0] for d in needed])
     for dim, attrs in needed.items():
         key = DIMENSION_ATTRIBUTES[dim][0]
-        d = dims[dim].select(key, *[F.col(a).alias(al) for a, al in attrs])
+        d = star.dim(dim).select(key, *[F.col(a).alias(al) for a, al in attrs])
         f = f.join(d, key, "left")
     return f.groupBy(*out_cols).agg(*[MEASURES[m]().alias(m) for m in measures])
 
@@ -334,7 +336,7 @@ def fact_reconciliation(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("silver_lines"),
         _money_sum().alias("silver_dollar_sales"),
         F.sum("units").cast("bigint").alias("silver_units"))
-    fact = _with_time(star.fact, star, "week").groupBy("week").agg(
+    fact = _with_time(star.fact_with("time_key"), star, "week").groupBy("week").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         _money_sum().alias("fact_dollar_sales"),
         F.sum("units").cast("bigint").alias("fact_units"))

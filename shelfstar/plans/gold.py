@@ -140,14 +140,15 @@ class Dimensions:
     trade: DataFrame
 
 
-def resolve_keys(grain: DataFrame, dims: Dimensions) -> DataFrame:
-    """Swap natural keys for surrogate keys (NULL-safe left joins; no match gives NULL)."""
+def resolve_keys(grain: DataFrame, dims: Dimensions, carry: Sequence[str] = ()) -> DataFrame:
+    """Swap natural keys for surrogate keys (NULL-safe left joins; no match gives NULL);
+    ``carry`` names extra grain columns to keep."""
     out = lookup(grain, dims.time, ["day", "week", "time_of_transaction"], "time_key")
     out = lookup(out, dims.product, ["upc"], "product_key")
     out = lookup(out, dims.household, ["household"], "household_key")
     out = lookup(out, dims.store, ["store"], "store_key")
     out = lookup(out, dims.trade, ["upc", "store", "week"], "trade_key")
-    return out.select(*SALES_FACT_COLUMNS)
+    return out.select(*SALES_FACT_COLUMNS, *carry)
 
 
 def sales_fact(silver_txn: DataFrame, dims: Dimensions) -> DataFrame:

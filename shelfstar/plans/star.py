@@ -1,16 +1,18 @@
-"""The whole star schema as one object, built from the three landed tables.
+"""The star schema over the three landed tables, built on demand.
 
 The silver transactions table feeds three dimensions and the fact, so it is checkpointed once
 to the shared checkpoint folder (standing in for the written silver table) instead of being
-recomputed from bronze by every consumer.
+recomputed from bronze by every consumer. Dimensions are built the first time they are needed,
+and a report resolves only the foreign keys it uses: the fact's rows are one per transaction
+key whatever keys are attached, so a report over products and households never joins (or
+builds) the time and trade dimensions.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
+from shelfstar.operators.lookups import lookup
 from shelfstar.plans.gold import (
     DIM_HOUSEHOLD,
     DIM_PRODUCT,
@@ -19,42 +21,80 @@ from shelfstar.plans.gold import (
     DIM_TRADE,
     Dimensions,
     build_dimension,
+    fact_grain,
     household_members,
     product_members,
-    sales_fact,
     store_members,
     time_members,
     trade_members,
 )
 from shelfstar.plans.silver import silver_products, silver_promotions, silver_transactions
+from shelfstar.schemas import SALES_FACT_COLUMNS
 from shelfstar.session import checkpoint_root
 
+# Foreign key -> (dimension, natural key columns of the fact grain).
+FOREIGN_KEYS = {
+    "time_key": ("time", ["day", "week", "time_of_transaction"]),
+    "product_key": ("product", ["upc"]),
+    "household_key": ("household", ["household"]),
+    "store_key": ("store", ["store"]),
+    "trade_key": ("trade", ["upc", "store", "week"]),
+}
+MEASURES = ["dollar_sales", "units", "coupon", "basket"]
+
 
-@dataclass
 class Star:
-    silver_transactions: DataFrame
-    silver_products: DataFrame
-    silver_promotions: DataFrame
-    dims: Dimensions
-    fact: DataFrame
+    """Silver tables, dimensions (built on first use) and the sales fact."""
+
+    def __init__(self, silver_txn: DataFrame, silver_prod: DataFrame, silver_promo: DataFrame):
+        self.silver_transactions = silver_txn
+        self.silver_products = silver_prod
+        self.silver_promotions = silver_promo
+        self._dims: dict[str, DataFrame] = {}
+        self._grain: DataFrame | None = None
+        self._fact: DataFrame | None = None
+
+    def dim(self, name: str) -> DataFrame:
+        if name not in self._dims:
+            st, sp, spr = self.silver_transactions, self.silver_products, self.silver_promotions
+            builders = {
+                "time": lambda: build_dimension(time_members(st), DIM_TIME),
+                "product": lambda: build_dimension(product_members(sp), DIM_PRODUCT),
+                "household": lambda: build_dimension(household_members(st), DIM_HOUSEHOLD),
+                "store": lambda: build_dimension(store_members(st), DIM_STORE),
+                "trade": lambda: build_dimension(trade_members(spr), DIM_TRADE),
+            }
+            self._dims[name] = builders[name]()
+        return self._dims[name]
+
+    @property
+    def dims(self) -> Dimensions:
+        return Dimensions(self.dim("time"), self.dim("product"), self.dim("household"),
+                          self.dim("store"), self.dim("trade"))
+
+    def grain(self) -> DataFrame:
+        if self._grain is None:
+            self._grain = fact_grain(self.silver_transactions)
+        return self._grain
 
+    def fact_with(self, *keys: str) -> DataFrame:
+        """Fact rows (transaction key, measures) with only the requested foreign keys."""
+        out = self.grain()
+        for key in keys:
+            dim, natural = FOREIGN_KEYS[key]
+            out = lookup(out, self.dim(dim), natural, key)
+        return out.select("transaction_key", *keys, *MEASURES)
 
-def build_dimensions(silver_txn: DataFrame, silver_prod: DataFrame,
-                     silver_promo: DataFrame) -> Dimensions:
-    return Dimensions(
-        time=build_dimension(time_members(silver_txn), DIM_TIME),
-        product=build_dimension(product_members(silver_prod), DIM_PRODUCT),
-        household=build_dimension(household_members(silver_txn), DIM_HOUSEHOLD),
-        store=build_dimension(store_members(silver_txn), DIM_STORE),
-        trade=build_dimension(trade_members(silver_promo), DIM_TRADE),
-    )
+    @property
+    def fact(self) -> DataFrame:
+        """The full sales fact, all five foreign keys resolved."""
+        if self._fact is None:
+            self._fact = self.fact_with(*FOREIGN_KEYS).select(*SALES_FACT_COLUMNS)
+        return self._fact
 
 
 def build_star(transactions: DataFrame, products: DataFrame, promotions: DataFrame) -> Star:
-    """Silver tables, the five dimensions and the sales fact over all landed rows."""
+    """The star over all landed rows; silver transactions are materialised once."""
     checkpoint_root(transactions.sparkSession)
     st = silver_transactions(transactions).checkpoint(eager=True)
-    sp = silver_products(products)
-    spr = silver_promotions(promotions)
-    dims = build_dimensions(st, sp, spr)
-    return Star(st, sp, spr, dims, sales_fact(st, dims))
+    return Star(st, silver_products(products), silver_promotions(promotions))

@@ -9,15 +9,16 @@ All pending batches are applied in one Spark job per table. Applying batches one
 ascending batch order and replacing rows by key is the same as keeping, per key, the rows of
 the newest batch, so the set of pending batches is handled at once:
 
-* silver transactions (partitioned by ``day``, part of the line key): each batch is cleaned on
-  its own (means per batch); per line key the rows of the newest batch win, in the touched days
-  only;
+* silver transactions (partitioned by ``day_block``, the 7-day block of ``day``, which is part
+  of the line key): each batch is cleaned on its own (means per batch); per line key the rows of
+  the newest batch win, rewriting the touched blocks only;
 * silver products: one current row per UPC, newest snapshot first;
 * silver promotions (partitioned by ``week``): per (upc, store, week) the newest survivor wins,
   and a key whose newest survivor is out of range has no row;
 * dimensions grow insert-only, new members numbered after the current maximum key;
-* the fact is upserted on ``transaction_key`` for the touched line keys, plus the lines whose
-  product or promotion member arrived in this refresh.
+* the fact (also partitioned by ``day_block``) is upserted on ``transaction_key`` for the
+  touched line keys, plus the lines whose product or promotion member arrived in this refresh,
+  rewriting only the blocks holding them.
 """
 
 from __future__ import annotations
@@ -65,6 +66,13 @@ from shelfstar.schemas import (
 from shelfstar.sources.catalog import TableStore
 
 SILVER_TABLES = ["silver_transactions", "silver_products", "silver_promotions"]
+BLOCK = ["day_block"]
+
+
+def with_day_block(df: DataFrame) -> DataFrame:
+    """Add the 7-day block of ``day`` (NULL for a NULL day), the partition column of the
+    line-level tables; being a function of ``day`` it is a function of the line key."""
+    return df.withColumn("day_block", F.expr("(day - 1) div 7").cast("int"))
 GOLD_TABLES = ["dim_time", "dim_product", "dim_household", "dim_store", "dim_trade", "sales_fact"]
 
 
@@ -133,17 +141,17 @@ class Warehouse:
     # ------------------------------------------------------------------------- silver
     def apply_transactions(self, rows: DataFrame) -> DataFrame | None:
         """Merge landed transaction batches into silver; returns the touched line keys."""
-        cleaned = silver_transactions_with_batch(rows)
+        cleaned = with_day_block(silver_transactions_with_batch(rows)).checkpoint(eager=True)
         if not self.store.exists("silver", "silver_transactions"):
-            self.store.save("silver", "silver_transactions", cleaned, ["day"])
+            self.store.save("silver", "silver_transactions", cleaned, BLOCK)
             return cleaned.select(*TRANSACTION_KEY_COLUMNS).distinct()
         current = self.store.read("silver", "silver_transactions")
-        touched_days = cleaned.select("day").distinct()
-        in_days = semi_join(current, touched_days, ["day"])
+        touched = cleaned.select(*BLOCK).distinct()
+        in_blocks = semi_join(current, touched, BLOCK)
         merged = keep_newest_rows(
-            in_days.unionByName(cleaned.select(*current.columns)),
+            in_blocks.unionByName(cleaned.select(*current.columns)),
             TRANSACTION_KEY_COLUMNS, "batch_id").distinct()
-        self.store.overwrite_partitions("silver", "silver_transactions", merged, ["day"])
+        self.store.overwrite_partitions("silver", "silver_transactions", merged, BLOCK)
         return cleaned.select(*TRANSACTION_KEY_COLUMNS).distinct()
 
     def apply_products(self, rows: DataFrame) -> None:
@@ -227,8 +235,7 @@ class Warehouse:
                       new_products: DataFrame, new_trade: DataFrame) -> None:
         dims = self.dimensions()
         if not self.store.exists("gold", "sales_fact"):
-            fact = resolve_keys(fact_grain(silver_txn), dims)
-            self.store.save("gold", "sales_fact", fact)
+            self.store.save("gold", "sales_fact", self._fact_rows(silver_txn, dims), BLOCK)
             return
         # Lines to (re)build: those whose keys the new batches touched, and those whose product
         # or promotion member only arrived now (their keys were NULL until this refresh).
@@ -242,11 +249,20 @@ class Warehouse:
         for p in parts[1:]:
             affected_keys = affected_keys.unionByName(p.select(*TRANSACTION_KEY_COLUMNS))
         affected = semi_join(silver_txn, affected_keys.distinct(), TRANSACTION_KEY_COLUMNS)
-        rows = resolve_keys(fact_grain(affected), dims)
+        rows = self._fact_rows(affected, dims).checkpoint(eager=True)
+        if rows.isEmpty():
+            return
         current = self.store.read("gold", "sales_fact")
-        merged = anti_join(current, rows, ["transaction_key"]).unionByName(
+        in_blocks = semi_join(current, rows.select(*BLOCK).distinct(), BLOCK)
+        merged = anti_join(in_blocks, rows, ["transaction_key"]).unionByName(
             rows.select(*current.columns))
-        self.store.save("gold", "sales_fact", merged)
+        self.store.overwrite_partitions("gold", "sales_fact", merged, BLOCK)
+
+    @staticmethod
+    def _fact_rows(silver_rows: DataFrame, dims: Dimensions) -> DataFrame:
+        """Fact rows with their block (the fact grain keeps ``day``, which fixes the block)."""
+        grain = with_day_block(fact_grain(silver_rows))
+        return resolve_keys(grain, dims, carry=BLOCK)
 
     # -------------------------------------------------------------------------- reads
     def silver_transactions(self) -> DataFrame:
