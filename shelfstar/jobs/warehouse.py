@@ -144,13 +144,8 @@ def silver_transactions_incremental(spark: SparkSession, root: str) -> DataFrame
     applied by one incremental run, which skips batches already applied."""
     txn = transactions(spark, root)
     wh = Warehouse(spark, work_dir(spark, "silver_incremental"), prefix="silver_incremental_")
-    wh.store.create_layers()
-    first = _first_batch(txn)
-    for batches in ([first], None):
-        pending = [b for b in wh.pending(txn, "transactions") if batches is None or b in batches]
-        if pending:
-            wh.apply_transactions(txn.where(F.col("batch_id").isin(pending)))
-            wh._record("transactions", pending)
+    wh.refresh_silver_transactions(txn, upto=_first_batch(txn))
+    wh.refresh_silver_transactions(txn)
     return wh.silver_transactions()
 
 

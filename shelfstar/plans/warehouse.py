@@ -126,7 +126,7 @@ class Warehouse:
             log = self.spark.createDataFrame([], schema)
         return log.where(F.col("source") == source).select("batch_id")
 
-    def _record(self, source: str, batches: list[str]) -> None:
+    def record_applied(self, source: str, batches: list[str]) -> None:
         if batches:
             rows = [(source, b) for b in batches]
             (self.spark.createDataFrame(rows, "source string, batch_id string")
@@ -139,9 +139,25 @@ class Warehouse:
         return sorted(r[0] for r in ids.collect())
 
     # ------------------------------------------------------------------------- silver
-    def apply_transactions(self, rows: DataFrame) -> DataFrame | None:
-        """Merge landed transaction batches into silver; returns the touched line keys."""
-        cleaned = with_day_block(silver_transactions_with_batch(rows)).checkpoint(eager=True)
+    def refresh_silver_transactions(self, transactions: DataFrame,
+                                    upto: str | None = None) -> list[str]:
+        """Apply the pending transaction batches (those up to ``upto`` when given), each
+        cleaned on its own, and record them as applied; returns the applied batch ids."""
+        self.store.create_layers()
+        pending = [b for b in self.pending(transactions, "transactions") if upto is None or b <= upto]
+        if pending:
+            self.apply_transactions(transactions.where(F.col("batch_id").isin(pending)))
+            self.record_applied("transactions", pending)
+        return pending
+
+    def apply_transactions(self, rows: DataFrame,
+                           mean_by: tuple[str, ...] = ("batch_id",)) -> DataFrame | None:
+        """Merge landed transaction batches into silver; returns the touched line keys.
+
+        Each batch is cleaned on its own (``mean_by``); a first full load passes ``()`` to clean
+        all landed rows together.
+        """
+        cleaned = with_day_block(silver_transactions_with_batch(rows, mean_by)).checkpoint(eager=True)
         if not self.store.exists("silver", "silver_transactions"):
             self.store.save("silver", "silver_transactions", cleaned, BLOCK)
             return cleaned.select(*TRANSACTION_KEY_COLUMNS).distinct()
@@ -194,7 +210,8 @@ class Warehouse:
     def refresh(self, transactions: DataFrame, products: DataFrame,
                 promotions: DataFrame) -> RefreshResult:
         """Apply every landed batch not applied before, silver first, then dimensions, then
-        the fact."""
+        the fact. The first refresh is a full load: all landed lines are cleaned together;
+        later refreshes clean each new batch on its own."""
         self.store.create_layers()
         result = RefreshResult(self.pending(transactions, "transactions"),
                                self.pending(products, "products"),
@@ -207,7 +224,10 @@ class Warehouse:
 
         touched = None
         if result.transactions_batches:
-            touched = self.apply_transactions(batch_rows(transactions, result.transactions_batches))
+            first_load = not self.store.exists("silver", "silver_transactions")
+            touched = self.apply_transactions(
+                batch_rows(transactions, result.transactions_batches),
+                mean_by=() if first_load else ("batch_id",))
             touched = touched.checkpoint(eager=True)
         if result.products_batches:
             self.apply_products(batch_rows(products, result.products_batches))
@@ -226,9 +246,9 @@ class Warehouse:
         new_trade = self._grow(DIM_TRADE, trade_members(self.store.read("silver", "silver_promotions")))
 
         self._refresh_fact(silver_txn, touched, new_products, new_trade)
-        self._record("transactions", result.transactions_batches)
-        self._record("products", result.products_batches)
-        self._record("promotions", result.promotions_batches)
+        self.record_applied("transactions", result.transactions_batches)
+        self.record_applied("products", result.products_batches)
+        self.record_applied("promotions", result.promotions_batches)
         return result
 
     def _refresh_fact(self, silver_txn: DataFrame, touched: DataFrame | None,
