@@ -2,9 +2,9 @@
 
 ``dedup_rows`` is a grouped aggregate, so duplicates are combined map-side before the shuffle.
 ``keep_first_by_key`` is a ``row_number() = 1`` filter, which Spark plans with a partial
-per-partition group limit ahead of the shuffle. ``keep_newest_rows`` keeps every row of a key's
-newest batch with one shuffle on the key; later steps clustered on a superset of the key reuse
-that partitioning.
+per-partition group limit ahead of the shuffle; it serves keys whose copies are bounded by the
+number of landed batches. ``keep_newest_rows`` keeps every row of a key's newest batch with one
+shuffle on the key; later steps clustered on a superset of the key reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -33,7 +33,14 @@ def newest_first(batch: str, tie_break: Sequence[str]) -> list[Column]:
 
 
 def keep_newest_rows(df: DataFrame, keys: Sequence[str], batch: str = "batch_id") -> DataFrame:
-    """All rows of each key's greatest batch (NULL-safe keys); older batches' rows are dropped."""
+    """All rows of each key's greatest batch (NULL-safe keys); older batches' rows are dropped.
+
+    One shuffle on the key: the maximum is a window over each key's rows, and a later step
+    clustered on a superset of the key (collapsing identical rows) reuses the partitioning.
+    Meant for keys that identify one item, such as a transaction line (day, time, store,
+    household, basket, product), whose rows are the copies of that item landed by different
+    batches; a hot product, store, household or batch spreads over many such keys.
+    """
     w = Window.partitionBy(*keys)
     return (df.withColumn("_newest", F.max(batch).over(w))
             .where(F.col(batch) == F.col("_newest")).drop("_newest"))

@@ -98,7 +98,7 @@ def silver_transactions(raw: DataFrame, mean_by: Sequence[str] = ()) -> DataFram
 def silver_transactions_with_batch(raw: DataFrame, mean_by: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Silver rows keeping the batch each came from, for keyed incremental replacement."""
     stages = dict(transaction_stages(raw, mean_by))
-    return stages["newest_batch"].select(*SILVER_TRANSACTION_COLUMNS, "batch_id").distinct()
+    return stages["newest_batch"].distinct()
 
 
 def row_count_audit(raw: DataFrame, mean_by: Sequence[str] = ()) -> DataFrame:
