@@ -315,6 +315,144 @@ SELECT batch_id, count(*) AS rows_landed,
        max(d) FILTER (WHERE mark IS NOT NULL AND d <= mark) AS max_late_day
 FROM lines GROUP BY batch_id"""
 
+
+_FP = """,
+fp AS (SELECT f.*, p.upc, p.commodity, p.brand, p.product_size_standardized
+       FROM sales_fact f JOIN dim_product p USING (product_key)),
+fph AS (SELECT fp.*, h.household FROM fp LEFT JOIN dim_household h USING (household_key))"""
+
+BRAND_LOYALTY_SQL = f"""{_STAR}{_FP},
+bs AS (SELECT household, commodity, brand, sum(dollar_sales) AS brand_spend FROM fph
+       WHERE household IS NOT NULL AND household <> -1 GROUP BY ALL),
+cs AS (SELECT household, commodity, sum(brand_spend) AS commodity_spend FROM bs GROUP BY ALL)
+SELECT commodity, brand, count(*) FILTER (WHERE brand_spend > 0) AS buyers,
+       count(*) FILTER (WHERE brand_spend > 0 AND brand_spend >= 0.5 * commodity_spend) AS loyal_buyers,
+       (count(*) FILTER (WHERE brand_spend > 0 AND brand_spend >= 0.5 * commodity_spend))
+           / (count(*) FILTER (WHERE brand_spend > 0)) AS loyalty_share
+FROM bs JOIN cs USING (household, commodity) GROUP BY commodity, brand
+HAVING count(*) FILTER (WHERE brand_spend > 0) > 0"""
+
+COMMODITY_CROSS_SHOPPING_SQL = f"""{_STAR}{_FP},
+hc AS (SELECT DISTINCT household, commodity FROM fph WHERE household IS NOT NULL AND household <> -1),
+buyers AS (SELECT commodity, count(*) AS buyers_a FROM hc GROUP BY commodity),
+both_ AS (SELECT a.commodity AS commodity_a, b.commodity AS commodity_b, count(*) AS n
+          FROM hc a JOIN hc b ON a.household = b.household AND a.commodity <> b.commodity GROUP BY ALL)
+SELECT a.commodity AS commodity_a, b.commodity AS commodity_b, a.buyers_a,
+       coalesce(n, 0) AS buyers_both, coalesce(n, 0) / a.buyers_a AS cross_share
+FROM buyers a JOIN buyers b ON a.commodity <> b.commodity
+LEFT JOIN both_ x ON x.commodity_a = a.commodity AND x.commodity_b = b.commodity"""
+
+SALES_TREND_SQL = f"""{_STAR}{_FP},
+weekly AS (SELECT commodity, t.week, CAST(sum(dollar_sales) AS DECIMAL(22,2)) AS dollar_sales,
+                  CAST(sum(units) AS BIGINT) AS units,
+                  count(DISTINCT CASE WHEN basket <> -1 THEN basket END) AS baskets
+           FROM fp LEFT JOIN dim_time t USING (time_key) GROUP BY ALL),
+lagged AS (SELECT *, CASE WHEN week IS NOT NULL THEN lag(week) OVER w END AS prev_week,
+                  CASE WHEN week IS NOT NULL THEN lag(dollar_sales) OVER w END AS prev_sales
+           FROM weekly WINDOW w AS (PARTITION BY commodity, week IS NULL ORDER BY week))
+SELECT commodity, week, dollar_sales, units, baskets, prev_week,
+       CAST(dollar_sales - prev_sales AS DECIMAL(22,2)) AS sales_change,
+       CASE WHEN prev_sales <> 0 THEN CAST(dollar_sales - prev_sales AS DOUBLE) / CAST(prev_sales AS DOUBLE) END
+           AS sales_change_pct
+FROM lagged"""
+
+PROMOTION_SALES_BY_FEATURE_DISPLAY_SQL = f"""{_STAR}
+SELECT tr.feature_desc, tr.display_desc, count(*) AS lines,
+       CAST(sum(f.dollar_sales) AS DECIMAL(22,2)) AS dollar_sales, CAST(sum(f.units) AS BIGINT) AS units,
+       count(*) FILTER (WHERE f.coupon = 1) AS coupon_lines,
+       count(DISTINCT CASE WHEN h.household <> -1 THEN f.household_key END) AS households
+FROM sales_fact f LEFT JOIN dim_trade tr USING (trade_key) LEFT JOIN dim_household h USING (household_key)
+GROUP BY tr.feature_desc, tr.display_desc"""
+
+PROMOTION_LIFT_SQL = f"""{_STAR}{_FP}
+SELECT commodity, count(*) FILTER (WHERE trade_key IS NOT NULL) AS promo_lines,
+       count(*) FILTER (WHERE trade_key IS NULL) AS base_lines,
+       avg(units) FILTER (WHERE trade_key IS NOT NULL) AS promo_avg_units,
+       avg(units) FILTER (WHERE trade_key IS NULL) AS base_avg_units,
+       (avg(units) FILTER (WHERE trade_key IS NOT NULL))
+           / nullif(avg(units) FILTER (WHERE trade_key IS NULL), 0) AS lift
+FROM fp GROUP BY commodity"""
+
+TOP_PRODUCTS_BY_COMMODITY_SQL = f"""{_STAR}{_FP},
+per AS (SELECT product_key, commodity, upc, brand,
+               coalesce(CAST(sum(dollar_sales) AS DECIMAL(22,2)), 0) AS dollar_sales,
+               CAST(sum(units) AS BIGINT) AS units FROM fp GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY commodity ORDER BY dollar_sales DESC,
+                                                  upc ASC NULLS LAST) AS INTEGER) AS rank FROM per)
+SELECT commodity, rank, upc, brand, dollar_sales, units FROM ranked WHERE rank <= 10"""
+
+TIME_OF_DAY_PROFILE_SQL = f"""{_STAR}{_FP},
+hourly AS (SELECT commodity, CAST(hour(t.time_of_transaction) AS INTEGER) AS hour, count(*) AS lines,
+                  CAST(sum(dollar_sales) AS DECIMAL(22,2)) AS dollar_sales
+           FROM fp LEFT JOIN dim_time t USING (time_key) GROUP BY ALL)
+SELECT commodity, hour, lines, dollar_sales,
+       CASE WHEN sum(dollar_sales) OVER (PARTITION BY commodity) <> 0
+            THEN CAST(dollar_sales AS DOUBLE) / CAST(sum(dollar_sales) OVER (PARTITION BY commodity) AS DOUBLE)
+       END AS sales_share
+FROM hourly"""
+
+SALES_ROLLUP_SQL = f"""{_STAR}{_FP},
+g AS (SELECT fp.*, s.geography FROM fp JOIN dim_store s USING (store_key))
+SELECT CAST(CASE grouping(geography, commodity, brand) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
+            AS INTEGER) AS level,
+       geography, commodity, brand, count(*) AS lines,
+       CAST(sum(dollar_sales) AS DECIMAL(22,2)) AS dollar_sales, CAST(sum(units) AS BIGINT) AS units
+FROM g GROUP BY ROLLUP (geography, commodity, brand)"""
+
+PRICE_PER_OUNCE_SQL = f"""{_STAR}{_FP},
+oz AS (SELECT *, CASE WHEN regexp_full_match(product_size_standardized, '[0-9]+(\\.[0-9]+)? OZ')
+                       AND CAST(regexp_extract(product_size_standardized, '^([0-9.]+)', 1) AS DOUBLE) > 0
+                      THEN CAST(regexp_extract(product_size_standardized, '^([0-9.]+)', 1) AS DOUBLE) END AS o
+       FROM fp)
+SELECT commodity, brand, count(*) AS lines, sum(units * o) AS ounces,
+       CAST(sum(dollar_sales) AS DECIMAL(22,2)) AS dollar_sales,
+       CAST(sum(dollar_sales) AS DOUBLE) / sum(units * o) AS price_per_ounce
+FROM oz WHERE o IS NOT NULL AND dollar_sales IS NOT NULL AND units IS NOT NULL GROUP BY ALL"""
+
+FACT_RECONCILIATION_SQL = f"""{_STAR},
+s AS (SELECT week, count(*) AS silver_lines, CAST(sum(dollar_sales) AS DECIMAL(22,2)) AS silver_dollar_sales,
+             CAST(sum(units) AS BIGINT) AS silver_units FROM silver_txn GROUP BY week),
+f AS (SELECT t.week, count(*) AS fact_rows, CAST(sum(dollar_sales) AS DECIMAL(22,2)) AS fact_dollar_sales,
+             CAST(sum(units) AS BIGINT) AS fact_units
+      FROM sales_fact LEFT JOIN dim_time t USING (time_key) GROUP BY t.week)
+SELECT coalesce(s.week, f.week) AS week, coalesce(silver_lines, 0) AS silver_lines, silver_dollar_sales,
+       silver_units, coalesce(fact_rows, 0) AS fact_rows, fact_dollar_sales, fact_units,
+       (silver_dollar_sales IS NOT DISTINCT FROM fact_dollar_sales
+        AND silver_units IS NOT DISTINCT FROM fact_units) AS matches
+FROM s FULL JOIN f ON s.week IS NOT DISTINCT FROM f.week"""
+
+ORPHAN_FACT_KEYS_SQL = f"""{_STAR},
+u AS (""" + " UNION ALL ".join(
+    f"SELECT '{k}' AS fk_name, {k} AS v, dollar_sales FROM sales_fact"
+    for k in ("time_key", "product_key", "household_key", "store_key", "trade_key")) + """)
+SELECT fk_name, count(*) FILTER (WHERE v IS NULL) AS null_rows, count(*) AS total_rows,
+       CAST(coalesce(sum(dollar_sales) FILTER (WHERE v IS NULL), 0) AS DECIMAL(22,2)) AS null_dollar_sales
+FROM u GROUP BY fk_name"""
+
+HOUSEHOLD_COHORT_RETENTION_SQL = f"""WITH {_TYPED_LINES.strip()},
+hw AS (SELECT DISTINCT household, week FROM silver_txn WHERE household <> -1 AND week IS NOT NULL),
+c AS (SELECT household, min(week) AS cohort_week FROM hw GROUP BY household),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST(hw.week - c.cohort_week AS INTEGER) AS weeks_since,
+       count(*) AS active_households, cohort_size, count(*) / cohort_size AS retention
+FROM hw JOIN c USING (household) JOIN sizes USING (cohort_week)
+GROUP BY c.cohort_week, hw.week - c.cohort_week, cohort_size"""
+
+HOUSEHOLD_GEOGRAPHY_CONFLICTS_SQL = f"""WITH {_TYPED_LINES.strip()}
+SELECT household, count(*) FILTER (WHERE geography = 1) AS lines_geo1,
+       count(*) FILTER (WHERE geography = 2) AS lines_geo2, min(geography) AS chosen_geography
+FROM silver_txn WHERE household <> -1 GROUP BY household HAVING count(DISTINCT geography) > 1"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""WITH {_TYPED_LINES.strip()},
+per AS (SELECT upc, household, count(DISTINCT basket) AS b FROM silver_txn
+        WHERE household <> -1 AND basket <> -1 GROUP BY ALL)
+SELECT upc, count(*) AS buyers, count(*) FILTER (WHERE b >= 2) AS repeat_buyers,
+       (count(*) FILTER (WHERE b >= 2)) / count(*) AS repeat_rate
+FROM per GROUP BY upc"""
+
+DIM_PRODUCT_SQL = f"""{_STAR}
+SELECT * FROM dim_product"""
+
 CHECKS: dict[str, str] = {
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,
@@ -333,4 +471,19 @@ CHECKS: dict[str, str] = {
     "parse_hhmm": PARSE_HHMM_SQL,
     "relanded_lines_report": RELANDED_LINES_REPORT_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "brand_loyalty": BRAND_LOYALTY_SQL,
+    "commodity_cross_shopping": COMMODITY_CROSS_SHOPPING_SQL,
+    "sales_trend": SALES_TREND_SQL,
+    "promotion_sales_by_feature_display": PROMOTION_SALES_BY_FEATURE_DISPLAY_SQL,
+    "promotion_lift": PROMOTION_LIFT_SQL,
+    "top_products_by_commodity": TOP_PRODUCTS_BY_COMMODITY_SQL,
+    "time_of_day_profile": TIME_OF_DAY_PROFILE_SQL,
+    "sales_rollup": SALES_ROLLUP_SQL,
+    "price_per_ounce": PRICE_PER_OUNCE_SQL,
+    "fact_reconciliation": FACT_RECONCILIATION_SQL,
+    "orphan_fact_keys": ORPHAN_FACT_KEYS_SQL,
+    "household_cohort_retention": HOUSEHOLD_COHORT_RETENTION_SQL,
+    "household_geography_conflicts": HOUSEHOLD_GEOGRAPHY_CONFLICTS_SQL,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
 }

@@ -78,3 +78,34 @@ def test_landing_reports(spark, sf):
     assert_same_rows(cleaning.parse_hhmm_values(spark, sf), sql.PARSE_HHMM_SQL, sf)
     assert_same_rows(reports.relanded_lines_report(spark, sf), sql.RELANDED_LINES_REPORT_SQL, sf)
     assert_same_rows(reports.late_arrival_report(spark, sf), sql.LATE_ARRIVAL_REPORT_SQL, sf)
+
+
+STAR_REPORTS = {
+    "brand_loyalty": lambda a, s: a.brand_loyalty(s),
+    "commodity_cross_shopping": lambda a, s: a.commodity_cross_shopping(s),
+    "sales_trend": lambda a, s: a.sales_trend(s),
+    "promotion_sales_by_feature_display": lambda a, s: a.promotion_sales_by_feature_display(s),
+    "promotion_lift": lambda a, s: a.promotion_lift(s),
+    "top_products_by_commodity": lambda a, s: a.top_products(s),
+    "time_of_day_profile": lambda a, s: a.time_of_day_profile(s),
+    "sales_rollup": lambda a, s: a.sales_rollup(s),
+    "price_per_ounce": lambda a, s: a.price_per_ounce(s),
+    "fact_reconciliation": lambda a, s: a.fact_reconciliation(s),
+    "orphan_fact_keys": lambda a, s: a.orphan_fact_keys(s),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STAR_REPORTS))
+def test_star_reports(star, sf, name):
+    from shelfstar.plans import analytics as a
+    assert_same_rows(STAR_REPORTS[name](a, star), sql.CHECKS[name], sf)
+
+
+def test_dim_product(star, sf):
+    assert_same_rows(star.dim("product"), sql.DIM_PRODUCT_SQL, sf)
+
+
+@pytest.mark.parametrize("name", ["household_cohort_retention", "household_geography_conflicts",
+                                  "repeat_purchase_rate"])
+def test_household_reports(spark, sf, name):
+    assert_same_rows(getattr(baskets, name)(spark, sf), sql.CHECKS[name], sf)
