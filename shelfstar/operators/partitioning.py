@@ -1,0 +1,26 @@
+"""Input parallelism.
+
+A large landed table arrives in many file splits, so its scan already runs in parallel. A
+table that arrives as a few unsplittable files (for example one Parquet row group) would run
+every row-level parse of the silver build in one task; such an input is spread round-robin
+over the session's default parallelism first. The check looks at the planned number of scan
+partitions only, so large inputs are left untouched.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, target: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin to ``target`` partitions (default: the session's
+    default parallelism) when it has fewer partitions than half of that; else ``df``."""
+    try:
+        spark = df.sparkSession
+        target = target or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD API keep the plan as it is
+        return df
+    if current * 2 > target:
+        return df
+    return df.repartition(target)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.operators.cleaning import SENTINEL_ID
 from shelfstar.schemas import MONEY_TOTAL
+from shelfstar.session import checkpoint_root
 
 
 def _known(c: str) -> Column:
@@ -107,9 +108,12 @@ def repeat_purchase_rate(silver: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------ itemsets and pairs
 
 def basket_item_sets(silver: DataFrame) -> DataFrame:
-    """One row per basket (not -1) with its set of distinct UPCs."""
-    return (silver.where(_known("basket") & F.col("upc").isNotNull())
-            .groupBy("basket").agg(F.collect_set("upc").alias("items")))
+    """One row per basket (not -1) with its set of distinct UPCs, materialised once in the
+    checkpoint folder since mining reads it several times. Distinct (basket, upc) pairs are
+    formed first, so a basket's set is bounded by the product catalogue."""
+    checkpoint_root(silver.sparkSession)
+    pairs = silver.where(_known("basket") & F.col("upc").isNotNull()).select("basket", "upc").distinct()
+    return pairs.groupBy("basket").agg(F.collect_list("upc").alias("items")).checkpoint(eager=True)
 
 
 def _fp_growth(baskets: DataFrame, min_support: float) -> DataFrame:

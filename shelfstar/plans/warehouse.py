@@ -152,15 +152,18 @@ class Warehouse:
 
     def apply_transactions(self, rows: DataFrame,
                            mean_by: tuple[str, ...] = ("batch_id",)) -> DataFrame | None:
-        """Merge landed transaction batches into silver; returns the touched line keys.
+        """Merge landed transaction batches into silver; returns the touched line keys (None
+        when the table was created, every key being new).
 
         Each batch is cleaned on its own (``mean_by``); a first full load passes ``()`` to clean
         all landed rows together.
         """
-        cleaned = with_day_block(silver_transactions_with_batch(rows, mean_by)).checkpoint(eager=True)
+        cleaned = with_day_block(silver_transactions_with_batch(rows, mean_by))
         if not self.store.exists("silver", "silver_transactions"):
+            # A first load touches every key: write the table directly.
             self.store.save("silver", "silver_transactions", cleaned, BLOCK)
-            return cleaned.select(*TRANSACTION_KEY_COLUMNS).distinct()
+            return None
+        cleaned = cleaned.checkpoint(eager=True)
         current = self.store.read("silver", "silver_transactions")
         touched = cleaned.select(*BLOCK).distinct()
         in_blocks = semi_join(current, touched, BLOCK)
@@ -228,7 +231,8 @@ class Warehouse:
             touched = self.apply_transactions(
                 batch_rows(transactions, result.transactions_batches),
                 mean_by=() if first_load else ("batch_id",))
-            touched = touched.checkpoint(eager=True)
+            if touched is not None:
+                touched = touched.checkpoint(eager=True)
         if result.products_batches:
             self.apply_products(batch_rows(products, result.products_batches))
         if result.promotions_batches:
