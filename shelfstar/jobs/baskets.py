@@ -17,6 +17,11 @@ def basket_summary(spark: SparkSession, root: str) -> DataFrame:
     return baskets.basket_summary(_silver(spark, root))
 
 
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Baskets by number of lines and distinct products, per store and week."""
+    return baskets.basket_size_distribution(_silver(spark, root))
+
+
 def approx_basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile basket value per store."""
     return baskets.basket_value_quantiles(_silver(spark, root))

@@ -40,6 +40,17 @@ def basket_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_distribution(silver: DataFrame) -> DataFrame:
+    """Per store and week: how many baskets have each number of lines and of distinct
+    products, and each size's share of the store-week's baskets."""
+    sizes = (silver.where(_known("basket")).groupBy("store", "week", "basket").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("upc").alias("distinct_upcs")))
+    counts = sizes.groupBy("store", "week", "lines", "distinct_upcs").agg(
+        F.count(F.lit(1)).alias("baskets"))
+    total = F.sum("baskets").over(Window.partitionBy("store", "week"))
+    return counts.withColumn("share", _ratio(F.col("baskets"), total))
+
+
 def basket_value_quantiles(silver: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile basket value per store.
 

@@ -51,6 +51,16 @@ class TableStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 
+    def read_or_empty(self, layer: str, name: str, like: DataFrame) -> DataFrame:
+        """The table, or a zero-row table with the columns of ``like`` when it is absent."""
+        if self.exists(layer, name):
+            return self.read(layer, name)
+        return like.limit(0)
+
+    def read_path(self, path: str, fmt: str = "parquet") -> DataFrame:
+        """A curated table read by path instead of catalog name."""
+        return self.spark.read.format(fmt).load(path)
+
     # ------------------------------------------------------------------------- writes
     def _register(self, layer: str, name: str, path: str, partition_by: Sequence[str]) -> None:
         q = self.qualified(layer, name)
