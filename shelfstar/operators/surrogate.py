@@ -35,20 +35,29 @@ def assign_dense_keys(df: DataFrame, order: Sequence[Column], key_name: str, sta
 
     ``order`` must be a total order over the rows (natural keys are unique in a dimension).
     """
+    return dense_keys_counted(df, order, key_name, start, num_partitions, single_task_limit)[0]
+
+
+def dense_keys_counted(df: DataFrame, order: Sequence[Column], key_name: str, start: int = 0,
+                       num_partitions: int | None = None,
+                       single_task_limit: int = SINGLE_TASK_LIMIT) -> tuple[DataFrame, int]:
+    """``assign_dense_keys`` and the number of rows numbered, measured on the way."""
+    checkpoint_root(df.sparkSession)
     if num_partitions is None and single_task_limit > 0:
         # Materialise the members once, so counting and numbering do not compute them twice.
-        checkpoint_root(df.sparkSession)
         members = df.checkpoint(eager=True)
-        if members.count() <= single_task_limit:
+        n = members.count()
+        if n <= single_task_limit:
             w = Window.orderBy(*order)
             return members.select(
-                *df.columns, (F.lit(start).cast("bigint") + F.row_number().over(w)).alias(key_name))
+                *df.columns,
+                (F.lit(start).cast("bigint") + F.row_number().over(w)).alias(key_name)), n
         df = members
     return _distributed_keys(df, order, key_name, start, num_partitions)
 
 
 def _distributed_keys(df: DataFrame, order: Sequence[Column], key_name: str, start: int,
-                      num_partitions: int | None) -> DataFrame:
+                      num_partitions: int | None) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or shuffle_partitions(spark)
@@ -63,4 +72,5 @@ def _distributed_keys(df: DataFrame, order: Sequence[Column], key_name: str, sta
     numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
     local = F.col("_row_id") - F.shiftleft(F.col("_part"), _ROW_BITS)
     key = (F.lit(start).cast("bigint") + F.col("_start") + local + F.lit(1)).alias(key_name)
-    return numbered.select(*df.columns, key)
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return numbered.select(*df.columns, key), int(total)

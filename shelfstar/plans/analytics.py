@@ -37,13 +37,13 @@ def _exact_mean(c: Column) -> Column:
 def with_product(star: Star, *attrs: str, keys: Sequence[str] = ()) -> DataFrame:
     """Fact rows that have a product member, with the requested product attributes and the
     other foreign keys in ``keys``."""
-    prod = star.dim("product").select("product_key", *attrs)
+    prod = star.attributes("product", "product_key", *attrs)
     return star.fact_with("product_key", *keys).join(prod, "product_key", "inner")
 
 
 def with_household(df: DataFrame, star: Star) -> DataFrame:
     """Attach the natural household id (NULL when the key is NULL)."""
-    hh = star.dim("household").select("household_key", "household")
+    hh = star.attributes("household", "household_key", "household")
     return df.join(hh, "household_key", "left")
 
 
@@ -152,7 +152,7 @@ def commodity_cross_shopping(star: Star) -> DataFrame:
 # ------------------------------------------------------------------------------ sales trend
 
 def _with_time(df: DataFrame, star: Star, *attrs: str) -> DataFrame:
-    t = star.dim("time").select("time_key", *attrs)
+    t = star.attributes("time", "time_key", *attrs)
     return df.join(t, "time_key", "left")
 
 
@@ -184,7 +184,7 @@ def sales_trend(star: Star, by: str = "commodity") -> DataFrame:
 
 def promotion_sales_by_feature_display(star: Star) -> DataFrame:
     """Sales by promotion feature and display; lines without promotion form their own group."""
-    trade = star.dim("trade").select("trade_key", "feature_desc", "display_desc")
+    trade = star.attributes("trade", "trade_key", "feature_desc", "display_desc")
     f = with_household(star.fact_with("trade_key", "household_key").join(trade, "trade_key", "left"),
                        star)
     known_key = F.when(_known_household(), F.col("household_key"))
@@ -214,7 +214,7 @@ def promotion_lift(star: Star, by: str = "commodity") -> DataFrame:
 
 def store_weekly_sales(star: Star) -> DataFrame:
     """Weekly sales, baskets and shoppers per store (natural ids; -1 and NULL are values)."""
-    store = star.dim("store").select("store_key", "store")
+    store = star.attributes("store", "store_key", "store")
     facts = star.fact_with("store_key", "time_key", "household_key")
     f = with_household(_with_time(facts.join(store, "store_key", "left"), star, "week"), star)
     return f.groupBy("store", "week").agg(
@@ -253,7 +253,7 @@ def top_products(star: Star, k: int = 10, by: str = "commodity") -> DataFrame:
 def sales_rollup(star: Star) -> DataFrame:
     """Totals by geography, commodity and brand with subtotals at each level (0 = finest,
     3 = grand total)."""
-    store = star.dim("store").select("store_key", "geography")
+    store = star.attributes("store", "store_key", "geography")
     f = with_product(star, "commodity", "brand", keys=["store_key"]).join(store, "store_key", "inner")
     rolled = f.rollup("geography", "commodity", "brand").agg(
         F.grouping_id().alias("_gid"),
@@ -323,7 +323,7 @@ def star_query(star: Star, by: Sequence[str | tuple[str, str]],
     f = star.fact_with(*[DIMENSION_ATTRIBUTES[d][0] for d in needed])
     for dim, attrs in needed.items():
         key = DIMENSION_ATTRIBUTES[dim][0]
-        d = star.dim(dim).select(key, *[F.col(a).alias(al) for a, al in attrs])
+        d = star.attributes(dim, key, *[F.col(a).alias(al) for a, al in attrs])
         f = f.join(d, key, "left")
     return f.groupBy(*out_cols).agg(*[MEASURES[m]().alias(m) for m in measures])
 

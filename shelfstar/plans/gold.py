@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfstar.functions.keys import transaction_key
 from shelfstar.operators.lookups import lookup
 from shelfstar.operators.merge import anti_join
-from shelfstar.operators.surrogate import assign_dense_keys
+from shelfstar.operators.surrogate import assign_dense_keys, dense_keys_counted
 from shelfstar.schemas import MONEY, SALES_FACT_COLUMNS, TRANSACTION_KEY_COLUMNS
 
 
@@ -76,6 +76,11 @@ def build_dimension(members: DataFrame, spec: DimensionSpec, start: int = 0) ->
     return assign_dense_keys(members, spec.order(), spec.key_name, start=start)
 
 
+def build_dimension_counted(members: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, int]:
+    """``build_dimension`` from 1, with the number of members."""
+    return dense_keys_counted(members, spec.order(), spec.key_name)
+
+
 def max_key(dim: DataFrame, spec: DimensionSpec) -> int:
     """The largest key in use (0 for an empty dimension); a single scalar."""
     value = dim.agg(F.max(spec.key_name)).first()[0]

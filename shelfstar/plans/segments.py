@@ -58,9 +58,9 @@ def household_segments(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def weekly_sales_forecast(star: Star, history_weeks: int = 13, horizon: int = 4) -> DataFrame:
     """Next ``horizon`` weeks' sales per commodity and store from a linear trend over the last
     ``history_weeks`` weeks with sales (clipped at zero), next to the recent weekly average."""
-    prod = star.dim("product").select("product_key", "commodity")
-    store = star.dim("store").select("store_key", "store")
-    time = star.dim("time").select("time_key", "week")
+    prod = star.attributes("product", "product_key", "commodity")
+    store = star.attributes("store", "store_key", "store")
+    time = star.attributes("time", "time_key", "week")
     facts = star.fact_with("product_key", "store_key", "time_key")
     weekly = (facts.join(prod, "product_key").join(store, "store_key").join(time, "time_key")
               .where(F.col("week").isNotNull())
