@@ -453,6 +453,185 @@ FROM per GROUP BY upc"""
 DIM_PRODUCT_SQL = f"""{_STAR}
 SELECT * FROM dim_product"""
 
+
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+FILTER_WEEK_RANGE_SQL = """
+SELECT * FROM promo_lookup WHERE week BETWEEN 1 AND 104 AND geography BETWEEN 1 AND 2"""
+
+WHITELIST_COMMODITY_SQL = """
+SELECT upc, product_description,
+       CASE WHEN commodity IN ('pasta', 'pasta sauce', 'syrups', 'pancake mixes') THEN commodity
+            ELSE 'Unknown' END AS commodity,
+       brand, product_size, batch_id
+FROM product_lookup"""
+
+FILTER_DOMAIN_SQL = """
+SELECT * FROM txn_lines WHERE coupon IS NOT NULL AND geography IN (1, 2)"""
+
+FILTER_NUMERIC_UPC_SQL = f"""
+SELECT * FROM txn_lines WHERE regexp_full_match(trim(upc), '{_NUMBER}')"""
+
+FILL_DEFAULTS_SQL = """
+SELECT upc, coalesce(product_description, 'Unknown') AS product_description,
+       coalesce(commodity, 'Unknown') AS commodity, coalesce(brand, 'Unknown') AS brand,
+       coalesce(product_size, 'N/A') AS product_size, batch_id
+FROM product_lookup"""
+
+FILL_SENTINEL_SQL = """
+SELECT upc, dollar_sales, units, time_of_transaction, geography, week,
+       coalesce(household, '-1') AS household, coalesce(store, '-1') AS store,
+       coalesce(basket, '-1') AS basket, day, coupon, batch_id
+FROM txn_lines"""
+
+PAD_UPC_SQL = """
+SELECT upc AS upc_text, CASE WHEN length(upc) < 10 THEN lpad(upc, 10, '0') ELSE upc END AS upc
+FROM (SELECT DISTINCT upc FROM promo_lookup WHERE upc IS NOT NULL)"""
+
+NORMALIZE_PROMO_TEXT_SQL = """
+SELECT raw_text, trim(lower(raw_text)) AS normalized FROM (
+    SELECT feature_desc AS raw_text FROM promo_lookup UNION SELECT display_desc FROM promo_lookup)
+WHERE raw_text IS NOT NULL"""
+
+FIX_DESCRIPTION_SPELLING_SQL = """
+SELECT product_description,
+       replace(replace(replace(product_description, 'SCE', 'SAUCE'), 'CHAMAPNOLA', 'CHAMPAGNOLA'),
+               'PMODORO', 'POMODORO') AS fixed_description
+FROM (SELECT DISTINCT product_description FROM product_lookup WHERE product_description IS NOT NULL)"""
+
+CLEAN_SIZE_LABEL_SQL = f"""
+SELECT product_size, {_size_label('s_')} AS size_label
+FROM (SELECT product_size, coalesce(product_size, 'N/A') AS s_
+      FROM (SELECT DISTINCT product_size FROM product_lookup))"""
+
+ENFORCE_TYPES_SQL = r"""
+SELECT upc, TRY_CAST(trim(dollar_sales) AS DECIMAL(12,2)) AS dollar_sales, units,
+       CASE WHEN regexp_full_match(time_of_transaction, '[0-9]{1,4}')
+             AND CAST(substr(lpad(time_of_transaction, 4, '0'), 1, 2) AS INTEGER) < 24
+             AND CAST(substr(lpad(time_of_transaction, 4, '0'), 3, 2) AS INTEGER) < 60
+            THEN make_timestamp(1970, 1, 1, CAST(substr(lpad(time_of_transaction, 4, '0'), 1, 2) AS BIGINT),
+                                CAST(substr(lpad(time_of_transaction, 4, '0'), 3, 2) AS BIGINT), 0)
+       END AS time_of_transaction,
+       geography, week,
+       CASE WHEN regexp_full_match(trim(household), '[+-]?[0-9]+') THEN TRY_CAST(trim(household) AS BIGINT) END AS household,
+       CASE WHEN regexp_full_match(trim(store), '[+-]?[0-9]+') THEN TRY_CAST(trim(store) AS BIGINT) END AS store,
+       CASE WHEN regexp_full_match(trim(basket), '[+-]?[0-9]+') THEN TRY_CAST(trim(basket) AS BIGINT) END AS basket,
+       CASE WHEN regexp_full_match(trim(day), '[+-]?[0-9]+') THEN TRY_CAST(trim(day) AS INTEGER) END AS day,
+       CAST(coupon AS INTEGER) AS coupon, batch_id
+FROM txn_lines"""
+
+IMPUTE_MEAN_SQL = f"""
+WITH {_TYPED_LINES.strip().split('lines AS (')[0].rstrip().rstrip(',')}
+SELECT t.upc,
+       CASE WHEN t.dollar_sales IS NULL THEN CAST(m.mu_s AS DECIMAL(12,2))
+            ELSE TRY_CAST(trim(t.dollar_sales) AS DECIMAL(12,2)) END AS dollar_sales,
+       coalesce(t.units, m.mu_u) AS units,
+       t.time_of_transaction, t.geography, t.week, t.household, t.store, t.basket, t.day,
+       t.coupon, t.batch_id
+FROM txn_lines t CROSS JOIN means m"""
+
+NULL_PROFILE_SQL = """
+SELECT count(*) FILTER (WHERE upc IS NULL) AS upc,
+       count(*) FILTER (WHERE dollar_sales IS NULL) AS dollar_sales,
+       count(*) FILTER (WHERE units IS NULL) AS units,
+       count(*) FILTER (WHERE time_of_transaction IS NULL) AS time_of_transaction,
+       count(*) FILTER (WHERE geography IS NULL) AS geography,
+       count(*) FILTER (WHERE week IS NULL) AS week,
+       count(*) FILTER (WHERE household IS NULL) AS household,
+       count(*) FILTER (WHERE store IS NULL) AS store,
+       count(*) FILTER (WHERE basket IS NULL) AS basket,
+       count(*) FILTER (WHERE day IS NULL) AS day,
+       count(*) FILTER (WHERE coupon IS NULL) AS coupon,
+       count(*) FILTER (WHERE batch_id IS NULL) AS batch_id,
+       count(*) FILTER (WHERE upc IS NULL OR dollar_sales IS NULL OR units IS NULL
+           OR time_of_transaction IS NULL OR geography IS NULL OR week IS NULL OR household IS NULL
+           OR store IS NULL OR basket IS NULL OR day IS NULL OR coupon IS NULL OR batch_id IS NULL) > 0
+           AS any_null
+FROM txn_lines"""
+
+LOOKUP_NULL_PROFILE_SQL = """
+SELECT 'product_lookup' AS table_name, column_name, null_count FROM (
+    SELECT 'upc' AS column_name, count(*) FILTER (WHERE upc IS NULL) AS null_count FROM product_lookup
+    UNION ALL SELECT 'product_description', count(*) FILTER (WHERE product_description IS NULL) FROM product_lookup
+    UNION ALL SELECT 'commodity', count(*) FILTER (WHERE commodity IS NULL) FROM product_lookup
+    UNION ALL SELECT 'brand', count(*) FILTER (WHERE brand IS NULL) FROM product_lookup
+    UNION ALL SELECT 'product_size', count(*) FILTER (WHERE product_size IS NULL) FROM product_lookup
+    UNION ALL SELECT 'batch_id', count(*) FILTER (WHERE batch_id IS NULL) FROM product_lookup)
+UNION ALL
+SELECT 'promo_lookup', column_name, null_count FROM (
+    SELECT 'upc' AS column_name, count(*) FILTER (WHERE upc IS NULL) AS null_count FROM promo_lookup
+    UNION ALL SELECT 'store', count(*) FILTER (WHERE store IS NULL) FROM promo_lookup
+    UNION ALL SELECT 'week', count(*) FILTER (WHERE week IS NULL) FROM promo_lookup
+    UNION ALL SELECT 'feature_desc', count(*) FILTER (WHERE feature_desc IS NULL) FROM promo_lookup
+    UNION ALL SELECT 'display_desc', count(*) FILTER (WHERE display_desc IS NULL) FROM promo_lookup
+    UNION ALL SELECT 'geography', count(*) FILTER (WHERE geography IS NULL) FROM promo_lookup
+    UNION ALL SELECT 'batch_id', count(*) FILTER (WHERE batch_id IS NULL) FROM promo_lookup)"""
+
+KEY_LENGTH_CHECK_SQL = f"""WITH {_SILVER_PRODUCTS.strip()},
+{_SILVER_PROMOTIONS.strip()}
+SELECT 'silver_products' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE upc IS NOT NULL AND length(upc) <> 10) AS bad_length_count
+FROM silver_products
+UNION ALL
+SELECT 'silver_promotions', count(*), count(*) FILTER (WHERE upc IS NOT NULL AND length(upc) <> 10)
+FROM silver_promotions"""
+
+PREVIEW_ROWS_SQL = f"""WITH {_SILVER_PRODUCTS.strip()}
+SELECT * FROM silver_products ORDER BY upc ASC NULLS LAST LIMIT 5"""
+
+DISTINCT_VALUE_SAMPLE_SQL = f"""WITH {_SILVER_PRODUCTS.strip()},
+v AS (SELECT 'commodity' AS column_name, commodity AS value FROM silver_products
+      UNION SELECT 'brand', brand FROM silver_products
+      UNION SELECT 'product_size_standardized', product_size_standardized FROM silver_products)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value FROM (
+    SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) AS rank
+    FROM v WHERE value IS NOT NULL)
+WHERE rank <= 5"""
+
+DEDUP_BY_KEY_SQL = """
+SELECT upc, product_description, commodity, brand, product_size, batch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY upc ORDER BY batch_id DESC,
+        product_description ASC NULLS LAST, commodity ASC NULLS LAST, brand ASC NULLS LAST,
+        product_size ASC NULLS LAST) AS rn
+    FROM product_lookup)
+WHERE rn = 1"""
+
+TRANSACTION_HASH_KEY_SQL = f"""WITH {_TYPED_LINES.strip()}
+SELECT day, time_of_transaction, store, household, basket, upc,
+       sha256(concat_ws('-', coalesce(CAST(day AS VARCHAR), ''),
+                             coalesce(strftime(time_of_transaction, '%Y-%m-%d %H:%M:%S'), ''),
+                             coalesce(CAST(store AS VARCHAR), ''),
+                             coalesce(CAST(household AS VARCHAR), ''),
+                             coalesce(CAST(basket AS VARCHAR), ''),
+                             coalesce(upc, ''))) AS transaction_key
+FROM silver_txn"""
+
+UPSERT_BY_KEY_SQL = """
+SELECT upc, store, week, feature_desc, display_desc, geography, batch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY upc, store, week ORDER BY batch_id DESC,
+        feature_desc ASC NULLS LAST, display_desc ASC NULLS LAST, geography ASC NULLS LAST) AS rn
+    FROM promo_lookup)
+WHERE rn = 1"""
+
+STAR_QUERY_SQL = f"""{_STAR}
+SELECT p.commodity, tr.feature_desc, tr.display_desc, count(*) AS lines,
+       CAST(sum(f.dollar_sales) AS DECIMAL(22,2)) AS dollar_sales, CAST(sum(f.units) AS BIGINT) AS units,
+       count(*) FILTER (WHERE f.coupon = 1) AS coupon_lines,
+       count(DISTINCT CASE WHEN f.basket <> -1 THEN f.basket END) AS baskets
+FROM sales_fact f LEFT JOIN dim_product p USING (product_key) LEFT JOIN dim_trade tr USING (trade_key)
+GROUP BY ALL"""
+
+WAREHOUSE_REFRESH_SQL = f"""{_STAR}
+SELECT 'silver_transactions' AS table_name, count(*) AS row_count FROM silver_txn
+UNION ALL SELECT 'silver_products', count(*) FROM silver_products
+UNION ALL SELECT 'silver_promotions', count(*) FROM silver_promotions
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_household', count(*) FROM dim_household
+UNION ALL SELECT 'dim_store', count(*) FROM dim_store
+UNION ALL SELECT 'dim_trade', count(*) FROM dim_trade
+UNION ALL SELECT 'sales_fact', count(*) FROM sales_fact"""
+
 CHECKS: dict[str, str] = {
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,
@@ -486,4 +665,26 @@ CHECKS: dict[str, str] = {
     "household_geography_conflicts": HOUSEHOLD_GEOGRAPHY_CONFLICTS_SQL,
     "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
     "dim_product": DIM_PRODUCT_SQL,
+    "filter_week_range": FILTER_WEEK_RANGE_SQL,
+    "whitelist_commodity": WHITELIST_COMMODITY_SQL,
+    "filter_domain": FILTER_DOMAIN_SQL,
+    "filter_numeric_upc": FILTER_NUMERIC_UPC_SQL,
+    "fill_defaults": FILL_DEFAULTS_SQL,
+    "fill_sentinel": FILL_SENTINEL_SQL,
+    "pad_upc": PAD_UPC_SQL,
+    "normalize_promo_text": NORMALIZE_PROMO_TEXT_SQL,
+    "fix_description_spelling": FIX_DESCRIPTION_SPELLING_SQL,
+    "clean_size_label": CLEAN_SIZE_LABEL_SQL,
+    "enforce_types": ENFORCE_TYPES_SQL,
+    "impute_mean": IMPUTE_MEAN_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "lookup_null_profile": LOOKUP_NULL_PROFILE_SQL,
+    "key_length_check": KEY_LENGTH_CHECK_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "distinct_value_sample": DISTINCT_VALUE_SAMPLE_SQL,
+    "dedup_by_key": DEDUP_BY_KEY_SQL,
+    "transaction_hash_key": TRANSACTION_HASH_KEY_SQL,
+    "upsert_by_key": UPSERT_BY_KEY_SQL,
+    "star_query": STAR_QUERY_SQL,
+    "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
 }

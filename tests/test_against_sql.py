@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from shelfstar.jobs import analytics, baskets, cleaning, common, reports
+from shelfstar.jobs import baskets, cleaning, common, reports
 from shelfstar.plans import reference_sql as sql
 from shelfstar.plans import silver
-from shelfstar.plans.star import build_star
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +108,38 @@ def test_dim_product(star, sf):
                                   "repeat_purchase_rate"])
 def test_household_reports(spark, sf, name):
     assert_same_rows(getattr(baskets, name)(spark, sf), sql.CHECKS[name], sf)
+
+
+SIMPLE_JOBS = {
+    "filter_week_range": cleaning.filter_week_range,
+    "whitelist_commodity": cleaning.whitelist_commodity,
+    "filter_domain": cleaning.filter_domain,
+    "filter_numeric_upc": cleaning.filter_numeric_upc,
+    "fill_defaults": cleaning.fill_defaults,
+    "fill_sentinel": cleaning.fill_sentinel,
+    "pad_upc": cleaning.pad_upc_values,
+    "normalize_promo_text": cleaning.normalize_promo_text,
+    "fix_description_spelling": cleaning.fix_description_spelling,
+    "clean_size_label": cleaning.clean_size_label,
+    "enforce_types": cleaning.enforce_types,
+    "impute_mean": cleaning.impute_mean,
+    "null_profile": cleaning.null_profile,
+    "lookup_null_profile": cleaning.lookup_null_profile,
+    "key_length_check": cleaning.key_length_check,
+    "preview_rows": cleaning.preview_rows,
+    "distinct_value_sample": cleaning.distinct_value_sample,
+    "dedup_by_key": cleaning.dedup_by_key,
+    "transaction_hash_key": cleaning.transaction_hash_key,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SIMPLE_JOBS))
+def test_operator_jobs(spark, sf, name):
+    assert_same_rows(SIMPLE_JOBS[name](spark, sf), sql.CHECKS[name], sf)
+
+
+def test_star_query(star, sf):
+    from shelfstar.plans import analytics as a
+    got = a.star_query(star, by=["commodity", "feature_desc", "display_desc"],
+                       measures=["lines", "dollar_sales", "units", "coupon_lines", "baskets"])
+    assert_same_rows(got, sql.STAR_QUERY_SQL, sf)

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from shelfstar.functions.keys import transaction_key
 from shelfstar.functions.parsing import is_number_text, pad_upc, parse_hhmm, parse_integer, parse_money
 from shelfstar.functions.sizes import size_label, standardized_size

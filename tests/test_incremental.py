@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfstar.jobs import common
 from shelfstar.plans import incremental, silver
 from shelfstar.plans.warehouse import Warehouse
-from shelfstar.schemas import SILVER_TRANSACTION_COLUMNS
 
 
 def _rows(df, cols=None):
@@ -82,7 +81,6 @@ def test_warehouse_in_two_refreshes_matches_full_fact(spark, tiny):
 
     from shelfstar.plans.star import Star
     final_silver = wh.silver_transactions()
-    reference = Star(final_silver, silver.silver_products(prod), silver.silver_promotions(promo)).fact
 
     def natural(f, d):
         return (f.join(d.time.select("time_key", "day", "time_of_transaction"), "time_key", "left")
@@ -91,9 +89,8 @@ def test_warehouse_in_two_refreshes_matches_full_fact(spark, tiny):
                 .select("transaction_key", "dollar_sales", "units", "coupon", "basket", "day",
                         "time_of_transaction", "upc", "trade_week"))
 
-    from shelfstar.plans.star import build_star
     ref_star = Star(final_silver, silver.silver_products(prod), silver.silver_promotions(promo))
-    assert _rows(natural(fact, dims)) == _rows(natural(reference, ref_star.dims))
+    assert _rows(natural(fact, dims)) == _rows(natural(ref_star.fact, ref_star.dims))
     # A refresh without new batches changes nothing.
     assert not wh.refresh(txn, prod, promo).applied_anything
     assert fact.count() == fact.select("transaction_key").distinct().count()
