@@ -8,10 +8,14 @@ destroys it. Every write therefore goes to a new folder:
 * partitioned tables (the large ones) stage only the partitions an upsert touches, then move
   them in with dynamic partition overwrite, so an incremental run rewrites a few weeks rather
   than the whole history.
+
+Each committed version is also recorded as an append-only pointer next to the table, so a later
+session (with a catalog that does not persist) finds and registers the current version again.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -46,7 +50,41 @@ class TableStore:
                            f"LOCATION '{self.root}/{layer}'")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(layer, name))
+        """Whether the table exists; a table committed by an earlier session but unknown to
+        this session's catalog is registered again from its version pointer."""
+        if self.spark.catalog.tableExists(self.qualified(layer, name)):
+            return True
+        current = self._current_version(layer, name)
+        if current is None:
+            return False
+        path, partition_by = current
+        self.create_layers([layer])
+        self._register(layer, name, path, partition_by)
+        return True
+
+    # ------------------------------------------------------------------ version pointers
+    def _pointer_dir(self, layer: str, name: str) -> str:
+        return f"{self.table_dir(layer, name)}/_versions"
+
+    def _record_version(self, layer: str, name: str, path: str,
+                        partition_by: Sequence[str]) -> None:
+        """Append the committed version as one small record; records are never rewritten, so
+        the latest committed one is the table's current version."""
+        seq = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        row = [(seq, path, ",".join(partition_by))]
+        (self.spark.createDataFrame(row, "seq string, path string, partition_by string")
+         .coalesce(1).write.mode("append").json(self._pointer_dir(layer, name)))
+
+    def _current_version(self, layer: str, name: str) -> tuple[str, list[str]] | None:
+        try:
+            rows = (self.spark.read.schema("seq string, path string, partition_by string")
+                    .json(self._pointer_dir(layer, name))
+                    .orderBy(F.col("seq").desc()).limit(1).collect())
+        except Exception:
+            return None
+        if not rows:
+            return None
+        return rows[0]["path"], [c for c in (rows[0]["partition_by"] or "").split(",") if c]
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
@@ -84,6 +122,7 @@ class TableStore:
         else:
             df.write.mode("errorifexists").parquet(path)
         self._register(layer, name, path, partition_by)
+        self._record_version(layer, name, path, partition_by)
 
     def upsert(self, layer: str, name: str, source: DataFrame, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> None:

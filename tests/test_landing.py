@@ -86,3 +86,17 @@ def test_streams_survive_a_restart(spark, tiny):
     lines = bronze_stream.valid_lines(txn).dropDuplicates(["line"])
     want_totals = bronze_stream.store_week_totals(lines)
     assert _rows(spark.read.parquet(f"{base}/sw")) == _rows(want_totals)
+
+
+def test_tables_are_found_again_by_a_new_catalog(spark, tiny):
+    from shelfstar.sources.catalog import TableStore
+    root = tempfile.mkdtemp(prefix="store-")
+    first = TableStore(spark, root, prefix="t_first_")
+    first.create_layers()
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    first.save("silver", "things", df)
+    first.upsert("silver", "things", spark.createDataFrame([(2, "c")], "k int, v string"), ["k"])
+    # Another store over the same folder, with catalog names this session has never seen.
+    again = TableStore(spark, root, prefix="t_again_")
+    assert again.exists("silver", "things")
+    assert sorted(tuple(r) for r in again.read("silver", "things").collect()) == [(1, "a"), (2, "c")]
