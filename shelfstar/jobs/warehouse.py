@@ -15,12 +15,13 @@ from shelfstar.plans import gold, incremental, silver
 from shelfstar.plans.gold import DimensionSpec
 from shelfstar.plans.warehouse import Warehouse, with_day_block
 from shelfstar.schemas import SALES_FACT_COLUMNS, SILVER_TRANSACTION_COLUMNS, TRANSACTION_KEY_COLUMNS
-from shelfstar.session import work_dir
+from shelfstar.session import catalog_prefix, work_dir
 from shelfstar.sources.catalog import TableStore
 
 
 def _store(spark: SparkSession, name: str) -> TableStore:
-    store = TableStore(spark, work_dir(spark, name), prefix=f"{name}_")
+    folder = work_dir(spark, name)
+    store = TableStore(spark, folder, prefix=catalog_prefix(folder))
     store.create_layers()
     return store
 
@@ -143,7 +144,8 @@ def silver_transactions_incremental(spark: SparkSession, root: str) -> DataFrame
     replacing rows by line key. The first batch creates the table; every later batch is
     applied by one incremental run, which skips batches already applied."""
     txn = transactions(spark, root)
-    wh = Warehouse(spark, work_dir(spark, "silver_incremental"), prefix="silver_incremental_")
+    folder = work_dir(spark, "silver_incremental")
+    wh = Warehouse(spark, folder, prefix=catalog_prefix(folder))
     wh.refresh_silver_transactions(txn, upto=_first_batch(txn))
     wh.refresh_silver_transactions(txn)
     return wh.silver_transactions()
@@ -160,7 +162,8 @@ def sales_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     txn, prod, promo = transactions(spark, root), products(spark, root), promotions(spark, root)
     first = _first_batch(txn)
     first_products = prod.where(F.regexp_replace("batch_id", "^full_load_", "") <= first)
-    wh = Warehouse(spark, work_dir(spark, "fact_incremental"), prefix="fact_incremental_")
+    folder = work_dir(spark, "fact_incremental")
+    wh = Warehouse(spark, folder, prefix=catalog_prefix(folder))
     wh.refresh(txn.where(F.col("batch_id") <= first), first_products,
                promo.where(F.col("batch_id") <= first))
     wh.refresh(txn, prod, promo)
@@ -170,6 +173,7 @@ def sales_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """A first full refresh over every landed batch: silver, dimensions, fact; one row count
     per table."""
-    wh = Warehouse(spark, work_dir(spark, "warehouse"), prefix="warehouse_")
+    folder = work_dir(spark, "warehouse")
+    wh = Warehouse(spark, folder, prefix=catalog_prefix(folder))
     wh.refresh(transactions(spark, root), products(spark, root), promotions(spark, root))
     return wh.row_counts()

@@ -52,5 +52,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/shelfstar/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def catalog_prefix(folder: str) -> str:
+    """A catalog schema prefix unique to a run's folder, so runs never share table names."""
+    base = folder.rstrip("/").rsplit("/", 1)[-1]
+    return "".join(ch if ch.isalnum() else "_" for ch in base) + "_"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
