@@ -198,10 +198,14 @@ class Warehouse:
             self.store.save("gold", spec.name, dim)
             return dim
         existing = self.store.read("gold", spec.name)
-        grown = extend_dimension(existing, candidates, spec, update=update).checkpoint(eager=True)
-        new = anti_join(grown, existing, list(spec.natural_key))
+        keys = list(spec.natural_key)
+        fresh = anti_join(candidates, existing, keys).checkpoint(eager=True)
+        if fresh.isEmpty() and not update:
+            return fresh
+        grown = extend_dimension(existing, fresh if not update else candidates, spec,
+                                 update=update).checkpoint(eager=True)
         self.store.save("gold", spec.name, grown)
-        return new
+        return anti_join(grown, existing, keys)
 
     def dimensions(self) -> Dimensions:
         r = self.store.read
