@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.functions.parsing import pad_upc
-from shelfstar.operators.cleaning import PRODUCT_DEFAULTS, fill_defaults
 from shelfstar.operators.dedup import keep_first_by_key
 from shelfstar.operators.surrogate import assign_dense_keys
-from shelfstar.plans.silver import silver_products, silver_transactions_with_batch
+from shelfstar.plans.silver import silver_products, typed_lines
 from shelfstar.schemas import PROMOTION_SOURCE_COLUMNS
 
 
@@ -39,7 +38,7 @@ def household_keys_by_batch(transactions: DataFrame) -> DataFrame:
     in ascending household order; its geography is the smallest among its lines in batch b and
     never changes afterwards.
     """
-    cleaned = silver_transactions_with_batch(transactions, mean_by=("batch_id",))
+    cleaned = typed_lines(transactions, mean_by=("batch_id",))
     per_batch = cleaned.groupBy("household", "batch_id").agg(F.min("geography").alias("geography"))
     first = per_batch.groupBy("household").agg(
         F.min(F.struct("batch_id", "geography")).alias("_first"))
@@ -76,6 +75,3 @@ def promotion_upserts(promotions: DataFrame) -> DataFrame:
     return replay_upserts(promotions, ["upc", "store", "week"], order).select(
         *PROMOTION_SOURCE_COLUMNS, "batch_id")
 
-
-def filled_products(products: DataFrame) -> DataFrame:
-    return fill_defaults(products, PRODUCT_DEFAULTS)

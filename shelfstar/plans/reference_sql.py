@@ -61,6 +61,17 @@ silver_txn AS (
     ) WHERE batch_id = newest
 )"""
 
+
+# The same cleaning with means taken per landed batch (each batch cleaned on its own).
+_TYPED_LINES_BY_BATCH = (
+    _TYPED_LINES
+    .replace("FROM txn_lines\n),\nmeans AS (", "FROM txn_lines GROUP BY batch_id\n),\nmeans AS (")
+    .replace("sum(CAST(units AS BIGINT)) AS u_sum, count(units) AS u_n",
+             "sum(CAST(units AS BIGINT)) AS u_sum, count(units) AS u_n, batch_id")
+    .replace("AS mu_u\n    FROM stats", "AS mu_u, batch_id\n    FROM stats")
+    .replace("FROM txn_lines t CROSS JOIN means m", "FROM txn_lines t JOIN means m USING (batch_id)")
+)
+
 def _size_label(s: str) -> str:
     return f"""
     CASE
@@ -632,6 +643,124 @@ UNION ALL SELECT 'dim_store', count(*) FROM dim_store
 UNION ALL SELECT 'dim_trade', count(*) FROM dim_trade
 UNION ALL SELECT 'sales_fact', count(*) FROM sales_fact"""
 
+
+_FIRST_MARKS = """first_marks AS (
+    SELECT TRY_CAST(transactions.last_day AS BIGINT) AS d, TRY_CAST(promo_lookup.last_week AS BIGINT) AS w
+    FROM load_marks ORDER BY run_id LIMIT 1)"""
+
+TRANSACTIONS_INCREMENTAL_EXTRACT_SQL = f"""WITH {_FIRST_MARKS}
+SELECT upc, dollar_sales, units, time_of_transaction, geography, week, household, store, basket,
+       day, coupon, '20990101000000' AS batch_id
+FROM txn_lines, first_marks
+WHERE regexp_full_match(trim(day), '[+-]?[0-9]+') AND TRY_CAST(trim(day) AS BIGINT) > d"""
+
+PROMOTIONS_INCREMENTAL_EXTRACT_SQL = f"""WITH {_FIRST_MARKS}
+SELECT upc, store, week, feature_desc, display_desc, geography, '20990101000000' AS batch_id
+FROM promo_lookup, first_marks WHERE week > w"""
+
+PRODUCTS_FULL_EXTRACT_SQL = """
+SELECT upc, product_description, commodity, brand, product_size,
+       'full_load_20990101000000' AS batch_id
+FROM product_lookup WHERE batch_id = (SELECT max(batch_id) FROM product_lookup)"""
+
+WATERMARK_READ_SQL = """
+SELECT transactions.last_day AS last_day, product_lookup.last_full_load AS last_full_load,
+       promo_lookup.last_week AS last_week
+FROM load_marks ORDER BY run_id DESC LIMIT 1"""
+
+WATERMARK_COMMIT_SQL = """
+SELECT transactions, product_lookup, promo_lookup FROM load_marks ORDER BY run_id DESC LIMIT 1"""
+
+WATERMARK_ADVANCE_SQL = """
+WITH prev AS (
+    SELECT TRY_CAST(transactions.last_day AS BIGINT) AS d, TRY_CAST(promo_lookup.last_week AS BIGINT) AS w
+    FROM load_marks ORDER BY run_id LIMIT 1),
+t AS (SELECT max(CASE WHEN regexp_full_match(trim(day), '[+-]?[0-9]+') THEN TRY_CAST(trim(day) AS BIGINT) END) AS d
+      FROM txn_lines WHERE batch_id = '20260112021411'),
+p AS (SELECT max(CASE WHEN week BETWEEN 1 AND 104 THEN week END) AS w
+      FROM promo_lookup WHERE batch_id = '20260112021411')
+SELECT CAST(greatest(prev.d, coalesce(t.d, prev.d)) AS VARCHAR) AS last_day,
+       '2026-01-12 02:14:11' AS last_full_load,
+       CAST(greatest(prev.w, coalesce(p.w, prev.w)) AS VARCHAR) AS last_week
+FROM prev, t, p"""
+
+BRONZE_SCAN_SQL = "SELECT * FROM txn_lines"
+BRONZE_BATCH_WRITE_SQL = "SELECT * FROM txn_lines"
+
+BRONZE_DATED_WRITE_SQL = """
+SELECT *, CAST(year(strptime(batch_id, '%Y%m%d%H%M%S')) AS INTEGER) AS landed_year,
+       CAST(month(strptime(batch_id, '%Y%m%d%H%M%S')) AS INTEGER) AS landed_month,
+       CAST(day(strptime(batch_id, '%Y%m%d%H%M%S')) AS INTEGER) AS landed_day
+FROM promo_lookup"""
+
+CSV_BRONZE_SCAN_SQL = """
+SELECT nullif(upc, '') AS upc, nullif(dollar_sales, '') AS dollar_sales, units,
+       nullif(time_of_transaction, '') AS time_of_transaction, geography, week,
+       nullif(household, '') AS household, nullif(store, '') AS store, nullif(basket, '') AS basket,
+       nullif(day, '') AS day, coupon, nullif(batch_id, '') AS batch_id
+FROM txn_lines"""
+
+NEW_MEMBERS_SQL = f"""WITH {_TYPED_LINES.strip()},
+latest AS (SELECT max(batch_id) AS b FROM txn_lines)
+SELECT household, min(geography) AS geography FROM lines, latest WHERE batch_id = b
+  AND household NOT IN (SELECT household FROM lines, latest WHERE batch_id < b AND household IS NOT NULL)
+GROUP BY household"""
+
+SURROGATE_KEYS_INCREMENTAL_SQL = f"""WITH {_TYPED_LINES_BY_BATCH.strip()},
+per_batch AS (SELECT household, batch_id, min(geography) AS geography FROM lines GROUP BY ALL),
+firsts AS (SELECT household, min(batch_id) AS first_batch FROM per_batch GROUP BY household)
+SELECT f.household, p.geography,
+       row_number() OVER (ORDER BY f.first_batch, f.household ASC NULLS LAST) AS household_key
+FROM firsts f JOIN per_batch p ON f.household IS NOT DISTINCT FROM p.household AND f.first_batch = p.batch_id"""
+
+SILVER_TRANSACTIONS_INCREMENTAL_SQL = f"WITH {_TYPED_LINES_BY_BATCH.strip()}\nSELECT * FROM silver_txn"
+BRONZE_STREAM_REFRESH_SQL = SILVER_TRANSACTIONS_INCREMENTAL_SQL
+
+DIM_PRODUCT_UPDATE_SQL = f"""WITH {_SILVER_PRODUCTS.strip()},
+firsts AS (SELECT CASE WHEN length(CAST(upc AS VARCHAR)) < 10 THEN lpad(CAST(upc AS VARCHAR), 10, '0')
+                       ELSE CAST(upc AS VARCHAR) END AS upc, min(batch_id) AS first_batch
+           FROM product_lookup GROUP BY 1)
+SELECT s.*, row_number() OVER (ORDER BY f.first_batch, s.upc ASC NULLS LAST) AS product_key
+FROM silver_products s JOIN firsts f ON s.upc IS NOT DISTINCT FROM f.upc"""
+
+STREAMING_DEDUP_LINES_SQL = """
+SELECT upc, dollar_sales, units, time_of_transaction, geography, week, household, store, basket,
+       day, coupon, min(batch_id) AS first_batch_id
+FROM txn_lines GROUP BY ALL"""
+
+STREAMING_STORE_WEEK_SALES_SQL = f"""
+WITH v AS (
+    SELECT DISTINCT upc, dollar_sales, units, time_of_transaction, geography, week, household,
+           store, basket, day, coupon
+    FROM txn_lines
+    WHERE regexp_full_match(trim(upc), '{_NUMBER}')
+      AND TRY_CAST(trim(dollar_sales) AS DECIMAL(12,2)) IS NOT NULL
+      AND coupon IS NOT NULL AND geography IN (1, 2) AND week IS NOT NULL
+      AND regexp_full_match(trim(store), '[+-]?[0-9]+') AND TRY_CAST(trim(store) AS BIGINT) IS NOT NULL)
+SELECT TRY_CAST(trim(store) AS BIGINT) AS store, week, count(*) AS lines,
+       CAST(sum(coalesce(units, 0)) AS BIGINT) AS units,
+       CAST(sum(TRY_CAST(trim(dollar_sales) AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS dollar_sales
+FROM v GROUP BY 1, 2"""
+
+PRODUCT_SNAPSHOT_DIFF_SQL = """
+WITH rows_ AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_id, upc ORDER BY
+            product_description ASC NULLS LAST, commodity ASC NULLS LAST, brand ASC NULLS LAST,
+            product_size ASC NULLS LAST) AS rn
+        FROM product_lookup WHERE upc IS NOT NULL) WHERE rn = 1),
+snaps AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev FROM (SELECT DISTINCT batch_id FROM product_lookup)),
+pairs AS (SELECT batch_id AS cur, prev FROM snaps WHERE prev IS NOT NULL),
+c AS (SELECT p.cur, r.* FROM pairs p JOIN rows_ r ON r.batch_id = p.cur),
+o AS (SELECT p.cur, r.* FROM pairs p JOIN rows_ r ON r.batch_id = p.prev)
+SELECT coalesce(c.cur, o.cur) AS batch_id, coalesce(c.upc, o.upc) AS upc,
+       CASE WHEN o.upc IS NULL THEN 'added' WHEN c.upc IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM c FULL JOIN o ON c.cur = o.cur AND c.upc = o.upc
+WHERE o.upc IS NULL OR c.upc IS NULL
+   OR c.product_description IS DISTINCT FROM o.product_description
+   OR c.commodity IS DISTINCT FROM o.commodity OR c.brand IS DISTINCT FROM o.brand
+   OR c.product_size IS DISTINCT FROM o.product_size"""
+
 CHECKS: dict[str, str] = {
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,
@@ -687,4 +816,22 @@ CHECKS: dict[str, str] = {
     "upsert_by_key": UPSERT_BY_KEY_SQL,
     "star_query": STAR_QUERY_SQL,
     "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
+    "transactions_incremental_extract": TRANSACTIONS_INCREMENTAL_EXTRACT_SQL,
+    "promotions_incremental_extract": PROMOTIONS_INCREMENTAL_EXTRACT_SQL,
+    "products_full_extract": PRODUCTS_FULL_EXTRACT_SQL,
+    "watermark_read": WATERMARK_READ_SQL,
+    "watermark_commit": WATERMARK_COMMIT_SQL,
+    "watermark_advance": WATERMARK_ADVANCE_SQL,
+    "bronze_scan": BRONZE_SCAN_SQL,
+    "bronze_batch_write": BRONZE_BATCH_WRITE_SQL,
+    "bronze_dated_write": BRONZE_DATED_WRITE_SQL,
+    "csv_bronze_scan": CSV_BRONZE_SCAN_SQL,
+    "new_members": NEW_MEMBERS_SQL,
+    "surrogate_keys_incremental": SURROGATE_KEYS_INCREMENTAL_SQL,
+    "silver_transactions_incremental": SILVER_TRANSACTIONS_INCREMENTAL_SQL,
+    "bronze_stream_refresh": BRONZE_STREAM_REFRESH_SQL,
+    "dim_product_update": DIM_PRODUCT_UPDATE_SQL,
+    "streaming_dedup_lines": STREAMING_DEDUP_LINES_SQL,
+    "streaming_store_week_sales": STREAMING_STORE_WEEK_SALES_SQL,
+    "product_snapshot_diff": PRODUCT_SNAPSHOT_DIFF_SQL,
 }

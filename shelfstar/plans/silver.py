@@ -87,6 +87,12 @@ def transaction_stages(raw: DataFrame, mean_by: Sequence[str] = ()) -> list[tupl
     ]
 
 
+def typed_lines(raw: DataFrame, mean_by: Sequence[str] = ()) -> DataFrame:
+    """Valid lines parsed to the silver types, with their batch, before the newest-batch rule:
+    what each landed batch contributes when it is cleaned on its own (``mean_by=("batch_id",)``)."""
+    return _typed_lines(dict(transaction_stages(raw, mean_by))["domain"])
+
+
 def silver_transactions(raw: DataFrame, mean_by: Sequence[str] = ()) -> DataFrame:
     """Clean landed transaction lines into the silver transactions table.
 

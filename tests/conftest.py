@@ -57,6 +57,8 @@ def _norm(v):
         return float(v)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

@@ -143,3 +143,34 @@ def test_star_query(star, sf):
     got = a.star_query(star, by=["commodity", "feature_desc", "display_desc"],
                        measures=["lines", "dollar_sales", "units", "coupon_lines", "baskets"])
     assert_same_rows(got, sql.STAR_QUERY_SQL, sf)
+
+
+def _landing_jobs():
+    from shelfstar.jobs import ingest, streams, warehouse
+    return {
+        "transactions_incremental_extract": ingest.transactions_incremental_extract,
+        "promotions_incremental_extract": ingest.promotions_incremental_extract,
+        "products_full_extract": ingest.products_full_extract,
+        "watermark_read": ingest.watermark_read,
+        "watermark_commit": ingest.watermark_commit,
+        "watermark_advance": ingest.watermark_advance,
+        "bronze_scan": ingest.bronze_scan,
+        "bronze_batch_write": ingest.bronze_batch_write,
+        "bronze_dated_write": ingest.bronze_dated_write,
+        "csv_bronze_scan": ingest.csv_bronze_scan,
+        "new_members": warehouse.new_members,
+        "surrogate_keys_incremental": warehouse.surrogate_keys_incremental,
+        "silver_transactions_incremental": warehouse.silver_transactions_incremental,
+        "dim_product_update": warehouse.dim_product_update,
+        "upsert_by_key": warehouse.upsert_by_key,
+        "warehouse_refresh": warehouse.warehouse_refresh,
+        "bronze_stream_refresh": streams.bronze_stream_refresh,
+        "streaming_dedup_lines": streams.streaming_dedup_lines,
+        "streaming_store_week_sales": streams.streaming_store_week_sales,
+        "product_snapshot_diff": reports.product_snapshot_diff,
+    }
+
+
+@pytest.mark.parametrize("name", sorted(_landing_jobs()))
+def test_landing_and_incremental_jobs(spark, tiny, name):
+    assert_same_rows(_landing_jobs()[name](spark, tiny), sql.CHECKS[name], tiny)

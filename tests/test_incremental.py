@@ -18,7 +18,8 @@ def _rows(df, cols=None):
 
 def test_household_keys_match_sequential_numbering(spark, tiny):
     txn = common.transactions(spark, tiny)
-    cleaned = silver.silver_transactions_with_batch(txn).select("household", "geography", "batch_id")
+    # Each batch cleaned on its own: its valid lines, before any rule across batches.
+    cleaned = silver.typed_lines(txn, mean_by=("batch_id",)).select("household", "geography", "batch_id")
     by_batch = {}
     for h, g, b in cleaned.collect():
         by_batch.setdefault(b, {}).setdefault(h, []).append(g)
