@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from shelfstar.jobs import baskets, cleaning, common, reports
-from shelfstar.plans import reference_sql as sql
+from shelfstar.plans import duckdb_sql as sql
 from shelfstar.plans import silver
 
 
