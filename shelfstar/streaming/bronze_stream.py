@@ -15,7 +15,6 @@ from pyspark.errors import AnalysisException
 
 from shelfstar.functions.keys import line_fingerprint
 from shelfstar.functions.parsing import is_number_text, parse_integer, parse_money
-from shelfstar.operators.merge import anti_join
 from shelfstar.plans.warehouse import Warehouse
 from shelfstar.schemas import BRONZE_TRANSACTIONS, TXN_SOURCE_COLUMNS
 
@@ -101,11 +100,13 @@ def stream_first_landings(spark: SparkSession, bronze_path: str, output: str,
     firsts = rows.groupBy(*TXN_SOURCE_COLUMNS).agg(F.min("batch_id").alias("first_batch_id"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        fresh = batch
+        # Lines are compared by their fingerprint: one non-NULL key instead of eleven
+        # NULL-safe columns.
+        fresh = batch.withColumn("line", line_fingerprint(TXN_SOURCE_COLUMNS))
         try:
             earlier = (batch.sparkSession.read.parquet(output)
-                       .where(F.col("epoch") < epoch_id).select(*TXN_SOURCE_COLUMNS))
-            fresh = anti_join(batch, earlier, TXN_SOURCE_COLUMNS)
+                       .where(F.col("epoch") < epoch_id).select("line"))
+            fresh = fresh.join(earlier, "line", "left_anti")
         except AnalysisException:
             pass
         (fresh.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
