@@ -8,7 +8,7 @@ documents quote, are skipped unless a set consists of little else.
 The remaining lists can still hold large groups of near copies. They are not expanded into pairs:
 
 1. every set is compared with the first set of its lists, which links most of a group;
-2. lists whose sets are not all linked yet are compared pair by pair between groups, in blocks.
+2. components that still meet in a list are compared with each other, in blocks of bounded size.
 
 All links are confirmed on the full shingle sets. Groups are then the connected components.
 """
@@ -31,8 +31,8 @@ from shelfstar.llm.tables import read_table, store, text_slices
 #: expected, and fewer than 38 occur once in a hundred thousand pairs.
 MATCHES = 38
 PREFIX = COORDINATES - MATCHES + 1
-#: Sets of one list that a task compares at once.
-BLOCK = 2000
+#: Text bytes in one block of an area whose components are compared.
+BLOCK_BYTES = 16 << 20
 
 
 def signed_documents(docs: DataFrame) -> DataFrame:
@@ -87,31 +87,74 @@ def first_pairs(lists: DataFrame, signatures: DataFrame) -> DataFrame:
             .select("a", (-F.col("best.b")).alias("b")))
 
 
-def remaining_pairs(lists: DataFrame, signatures: DataFrame, groups: DataFrame) -> DataFrame:
-    """Matching pairs that share a list but no group yet; large lists are dealt in blocks."""
+def open_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id``, ``component`` and ``area`` of all sets that may still link two components.
+
+    Components that meet in a list belong to one area. ``main`` marks the members of an area's
+    largest component, which need not be compared with each other.
+    """
     labelled = (lists.join(groups, "id", "left")
                 .select("token", "id", F.coalesce("component", "id").alias("component")))
-    mixed = (labelled.groupBy("token")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-             .where("low < high").select("token", "blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = (labelled.join(mixed, "token").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .join(signatures, "id")
-             .select("token", F.least("own", "other").alias("i"),
-                     F.greatest("own", "other").alias("j"), "id", "component", "signature"))
-
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        ids, group = cell["id"].to_numpy(), cell["component"].to_numpy()
-        table, found = np.stack(cell["signature"].to_numpy()), []
-        for k in range(len(ids) - 1):
-            rest = np.flatnonzero(group[k + 1:] != group[k]) + k + 1
-            alike = rest[(table[rest] == table[k]).sum(axis=1) >= MATCHES]
-            found += [(max(ids[k], i), min(ids[k], i)) for i in ids[alike]]
+    mixed = (labelled.groupBy("token").agg(F.min("component").alias("low"),
+                                           F.max("component").alias("high"))
+             .where("low < high").select("token", "low"))
+    meeting = store(labelled.join(mixed, "token"), "mixed-postings")
+    areas = components(meeting.select(F.col("component").alias("a"), F.col("low").alias("b")))
+    placed = (meeting.select("id", "component").distinct()
+              .join(areas.toDF("component", "area"), "component", "left")
+              .select("id", "component", F.coalesce("area", "component").alias("area")))
+    largest = (placed.groupBy("area", "component").agg(F.count("*").alias("n")).groupBy("area")
+               .agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
+    return placed.join(largest, "area").select(
+        "id", "component", "area", (F.col("component") == F.col("largest")).alias("main"))
+
+
+def remaining_links(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each area, as few as join what belongs together.
+
+    A large area is dealt in blocks of bounded size; every block outside the main component meets all
+    blocks. Each text is sent once per block it meets, never once per pair.
+    """
+    rows = store(rows.join(texts, "id"), "open-texts")
+    blocks = (rows.groupBy("area").agg(*[
+        F.ceil((1 + F.sum(F.when(own, F.octet_length("text")).otherwise(0))) / BLOCK_BYTES)
+        .cast("int").alias(name) for own, name in ((F.col("main"), "mains"),
+                                                   (~F.col("main"), "others"))]))
+
+    def cells(kind: str, count: str, low, high):
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda k: F.struct(
+            F.lit(kind).alias("kind"), low(k).alias("i"), high(k).alias("j")))
+
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("main"), F.col("mains"))
+                 .otherwise(F.col("others"))).cast("int")
+    met = F.when(F.col("main"), cells("main", "others", lambda k: k, lambda k: F.col("own"))) \
+        .otherwise(F.concat(
+            cells("main", "mains", lambda k: F.col("own"), lambda k: k),
+            cells("other", "others", lambda k: F.least(k, "own"), lambda k: F.greatest(k, "own"))))
+    dealt = (rows.join(blocks, "area").withColumn("own", own).withColumn("cell", F.explode(met))
+             .select("area", "cell.kind", "cell.i", "cell.j", "id", "component", "main", "text"))
+
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        ids, label = cell["id"].to_numpy(), cell["component"].to_numpy().copy()
+        sets = [shingle_set(t) for t in cell["text"]]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        known, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        found = []
+        for k in np.flatnonzero(~cell["main"].to_numpy(dtype=bool)):
+            if (label == label[k]).all():
+                continue
+            held = np.zeros(len(known), dtype=bool)
+            held[shingles[starts[k]:starts[k] + sizes[k]]] = True
+            shared = np.add.reduceat(held[shingles], starts, dtype=np.int64)
+            alike = 100 * shared >= percent * (sizes + sizes[k] - shared)
+            for i in np.flatnonzero(alike & (label != label[k])):
+                if label[i] != label[k]:
+                    found.append((ids[k], ids[i]))
+                    label[label == label[i]] = label[k]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    return cells.groupBy("token", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    return dealt.groupBy("area", "kind", "i", "j").applyInPandas(link, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -179,7 +222,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     links = store(confirmed(first_pairs(lists, signatures), texts, percent), "first-links")
     groups = components(links)
-    more = confirmed(remaining_pairs(lists, signatures, groups), texts, percent)
+    more = remaining_links(open_groups(lists, groups), texts, percent)
     groups = components(groups.toDF("a", "b").union(more))
 
     copies = store(sets.where("n > 1").select("print", F.col("id").alias("first_id")), "copies")

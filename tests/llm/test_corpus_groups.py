@@ -45,7 +45,7 @@ def plain_components(texts, percent):
 
 @pytest.mark.parametrize("percent", [85, 95])
 def test_groups_match_all_pairs(spark, percent, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
     texts = made_up_documents()
     docs = spark.createDataFrame([(i, t, "n") for i, t in enumerate(texts)],
                                  "doc_id long, text string, component string").repartition(5)
