@@ -27,9 +27,9 @@ from shelfstar.llm.tables import read_table, store
 SAMPLE_VECTORS = 30_000
 #: Queries whose true neighbours calibrate the number of visits.
 CALIBRATION_QUERIES = 200
-RECALL = 0.97
+RECALL = 0.95
 BRANCHES = 12
-LEAF_ROWS = 400
+LEAF_ROWS = 1500
 #: Rows, and queries, that one task compares at once.
 BLOCK = 20_000
 
@@ -112,21 +112,24 @@ def _matrix(column) -> np.ndarray:
 
 
 def top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
-        k: int) -> list[tuple[int, int, float]]:
-    """For each query the ``k`` rows with the largest inner product, ties to smaller ids."""
+        k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, row ids and scores of the ``k`` largest inner products, ties to smaller ids."""
     found = []
     for start in range(0, len(queries), 256):
-        scores = queries[start:start + 256] @ rows.T
-        scores[query_ids[start:start + 256, None] == ids] = -np.inf
-        for q, own in enumerate(scores):
-            # Matrix products round differently by place; near the cut, all rows are scored anew.
-            cut = np.partition(own, -k)[-k] if len(own) > k else -np.inf
-            near = np.flatnonzero((own >= cut - 1e-9 * abs(cut)) & (own > -np.inf)
-                                  if cut > -np.inf else own > -np.inf)
-            exact = (rows[near] * queries[start + q]).sum(axis=1)
-            for i in np.lexsort((ids[near], -exact))[:k]:
-                found.append((int(query_ids[start + q]), int(ids[near[i]]), float(exact[i])))
-    return found
+        own, names = queries[start:start + 256], query_ids[start:start + 256]
+        scores = own @ rows.T
+        scores[names[:, None] == ids] = -np.inf
+        cut = (np.partition(scores, -k, axis=1)[:, -k] if len(rows) > k
+               else np.full(len(own), -np.inf))
+        cut = np.where(cut > -np.inf, cut - 1e-9 * np.abs(cut), np.finfo(float).min)
+        # Matrix products round differently by place, so what is near the cut is scored anew.
+        q, i = np.nonzero(scores >= cut[:, None])
+        exact = np.einsum("ij,ij->i", own[q], rows[i])
+        order = np.lexsort((ids[i], -exact, q))
+        q, i, exact = q[order], i[order], exact[order]
+        best = np.arange(len(q)) - np.searchsorted(q, q) < k
+        found.append((names[q[best]], ids[i[best]], exact[best]))
+    return tuple(np.concatenate(c) for c in zip(*found))
 
 
 def few_of_equal(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarray:
@@ -159,17 +162,16 @@ def nearest_to_few(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarra
     """Exact neighbours of a bounded number of queries among all vectors."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, list] = {}
+        best = pd.DataFrame(columns=["query_id", "vec_id", "score"])
         for batch in batches:
             if batch.num_rows:
-                for q, i, score in top(queries, query_ids, _matrix(batch.column("vector").to_pylist()),
-                                       batch.column("vec_id").to_numpy(), k):
-                    best.setdefault(q, []).append((-score, i))
-                best = {q: sorted(own)[:k] for q, own in best.items()}
-        yield pa.RecordBatch.from_pylist(
-            [{"query_id": q, "vec_id": i, "score": -s} for q, own in best.items() for s, i in own],
-            schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()),
-                              ("score", pa.float64())]))
+                found = top(queries, query_ids, _matrix(batch.column("vector").to_pylist()),
+                            batch.column("vec_id").to_numpy(), k)
+                best = (pd.concat([pd.DataFrame(dict(zip(best.columns, found))), best])
+                        .sort_values(["score", "vec_id"], ascending=[False, True])
+                        .groupby("query_id").head(k))
+        if len(best):
+            yield pa.RecordBatch.from_pandas(best, preserve_index=False)
 
     return _merged(vectors.select("vec_id", "vector").mapInArrow(compare, _TOP), k)
 
@@ -246,10 +248,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
                 .select("leaf", "row_block", "query_block", "vec_id", "vector"))
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = [] if asked.empty or held.empty else top(
+        found = ([], [], []) if asked.empty or held.empty else top(
             _matrix(asked["vector"]), asked["vec_id"].to_numpy(), _matrix(held["vector"]),
             held["vec_id"].to_numpy(), k)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+        return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], found)))
 
     key = ["leaf", "row_block", "query_block"]
     found = (dealt(visited, "query_block", "row_block").groupBy(key)
