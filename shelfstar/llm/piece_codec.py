@@ -29,7 +29,7 @@ from shelfstar.llm.tables import read_table, text_slices
 
 SPACE = "▁"
 #: Words, and checked pairs, that a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 class PieceEncoder:
@@ -186,12 +186,17 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id",
     return texts.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+@functools.lru_cache(maxsize=2)
+def decoder(model_file: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+
 def decode_ids(ids: Column, model_file: str) -> Column:
     """The text of an array of ids, as the model's own decoder gives it."""
 
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
-        model = encoder(model_file).model
+        model = decoder(model_file)
         return pd.Series([None if x is None else model.decode(x.tolist()) for x in column],
                          dtype=object)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ BRANCHES = 12
 LEAF_ROWS = 1500
 #: Rows, and queries, that one task compares at once.
 BLOCK = 20_000
+#: Neighbouring leaves searched together, so that a query has one partial result for all of them.
+BUNDLE = BLOCK // LEAF_ROWS
 
 
 def usable(vector: Column) -> Column:
@@ -132,6 +135,12 @@ def top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.nd
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def best_of(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` largest scores of each query, ties to smaller ids."""
+    return (found.sort_values(["score", "vec_id"], ascending=[False, True])
+            .groupby("query_id").head(k))
+
+
 def few_of_equal(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarray:
     """Rows left when only the ``keep`` smallest ids of equal vectors stay.
 
@@ -167,9 +176,8 @@ def nearest_to_few(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarra
             if batch.num_rows:
                 found = top(queries, query_ids, _matrix(batch.column("vector").to_pylist()),
                             batch.column("vec_id").to_numpy(), k)
-                best = (pd.concat([pd.DataFrame(dict(zip(best.columns, found))), best])
-                        .sort_values(["score", "vec_id"], ascending=[False, True])
-                        .groupby("query_id").head(k))
+                found = pd.DataFrame(dict(zip(best.columns, found)))
+                best = best_of(pd.concat([found, best]) if len(best) else found, k)
         if len(best):
             yield pa.RecordBatch.from_pandas(best, preserve_index=False)
 
@@ -227,33 +235,53 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
     visits = _calibrated(tree, wanted, rows, k)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("bundle", pa.int32()), ("leaves", pa.list_(pa.int32()))]))
         for batch in batches:
-            leaves = [[leaf for leaf, _ in zip(tree.visits(np.frombuffer(v)), range(visits))]
-                      for v in batch.column("vector").to_pylist()]
-            yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
-
-    visited = wanted.mapInArrow(visit, "vec_id long, vector binary, leaves array<int>").select(
-        "vec_id", "vector", F.explode("leaves").alias("leaf"))
-    # Blocks per leaf: at most one row per leaf, and the tree's size is bounded by its sample.
-    blocks = rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("row_blocks"))
-    asked = visited.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int")
-                                        .alias("query_blocks"))
-    blocks = F.broadcast(blocks.join(asked, "leaf"))
+            found = []
+            for vector in batch.column("vector").to_pylist():
+                bundles: dict[int, list[int]] = {}
+                for leaf in islice(tree.visits(np.frombuffer(vector)), visits):
+                    bundles.setdefault(leaf // BUNDLE, []).append(leaf)
+                found.append([{"bundle": b, "leaves": own} for b, own in bundles.items()])
+            yield batch.append_column("visits", pa.array(found, kind))
+
+    visited = (wanted.mapInArrow(visit, "vec_id long, vector binary, "
+                                 "visits array<struct<bundle:int,leaves:array<int>>>")
+               .select("vec_id", "vector", F.explode("visits").alias("visit"))
+               .select("vec_id", "vector", "visit.*"))
+    rows = rows.select("vec_id", "vector", F.floor(F.col("leaf") / BUNDLE).cast("int")
+                       .alias("bundle"), F.array("leaf").alias("leaves"))
+    # A row per bundle at most, and the tree's size is bounded by its sample.
+    blocks = F.broadcast(
+        rows.groupBy("bundle").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("row_blocks"))
+        .join(visited.groupBy("bundle").agg(F.ceil(F.count("*") / BLOCK).cast("int")
+                                            .alias("query_blocks")), "bundle"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         """One block of its own side for each row, met with every block of the other side."""
-        return (side.join(blocks, "leaf")
+        return (side.join(blocks, "bundle")
                 .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                .select("leaf", "row_block", "query_block", "vec_id", "vector"))
+                .select("bundle", "row_block", "query_block", "vec_id", "vector", "leaves"))
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = ([], [], []) if asked.empty or held.empty else top(
-            _matrix(asked["vector"]), asked["vec_id"].to_numpy(), _matrix(held["vector"]),
-            held["vec_id"].to_numpy(), k)
-        return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], found)))
-
-    key = ["leaf", "row_block", "query_block"]
+        names = ["query_id", "vec_id", "score"]
+        if asked.empty or held.empty:
+            return pd.DataFrame([], columns=names)
+        queries, table = _matrix(asked["vector"]), _matrix(held["vector"])
+        query_ids, ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
+        leaf_of = held["leaves"].str[0].to_numpy()
+        visitors = asked["leaves"].explode().reset_index(drop=True)
+        who = np.repeat(np.arange(len(asked)), asked["leaves"].str.len())
+        found = []
+        for leaf in np.unique(leaf_of):
+            own, here = who[(visitors == leaf).to_numpy()], leaf_of == leaf
+            if len(own):
+                found.append(pd.DataFrame(dict(zip(
+                    names, top(queries[own], query_ids[own], table[here], ids[here], k)))))
+        return best_of(pd.concat(found), k) if found else pd.DataFrame([], columns=names)
+
+    key = ["bundle", "row_block", "query_block"]
     found = (dealt(visited, "query_block", "row_block").groupBy(key)
              .cogroup(dealt(rows, "row_block", "query_block").groupBy(key))
              .applyInPandas(search, _TOP))
