@@ -70,16 +70,15 @@ def _print_ounces(amount: Column) -> Column:
 
 
 def _number(label: Column, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract(label, pattern, group).cast(_EXACT)
+    return F.regexp_extract(label, pattern, group).try_cast(_EXACT)
 
 
 def size_in_ounces(label: Column | str) -> Column:
     """Stage two, over a stage-one label."""
     L = _col(label)
     sixteen = F.lit(16).cast(_EXACT)
-    whole = F.regexp_extract(L, FRACTION_OZ, 2).cast(_EXACT)
-    numerator = F.regexp_extract(L, FRACTION_OZ, 3).cast(_EXACT)
-    denominator = F.regexp_extract(L, FRACTION_OZ, 4).cast(_EXACT)
+    whole, numerator, denominator = (F.regexp_extract(L, FRACTION_OZ, group).try_cast("double")
+                                     for group in (2, 3, 4))
     fraction = F.concat(
         F.regexp_extract(L, FRACTION_OZ, 1),
         _print_ounces(whole + F.try_divide(numerator, denominator)),

@@ -1,9 +1,7 @@
 """Surrogate key lookups: swap natural keys for dimension keys with NULL-safe left joins.
 
-A dimension is broadcast only when its caller has counted its members and found them under a
-fixed bound, and then only its key columns. Otherwise no strategy is forced: adaptive execution
-measures the dimension at runtime, and large dimensions (trade and household at scale) are
-joined by sort-merge, with skewed partitions split.
+No join strategy is forced: adaptive execution measures the dimension's key columns at runtime, ships
+small ones to every task and splits skewed partitions of large ones.
 """
 
 from __future__ import annotations
@@ -15,18 +13,15 @@ from pyspark.sql import functions as F
 
 
 def lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str], key_name: str,
-           dim_keys: Sequence[str] | None = None, broadcast: bool = False) -> DataFrame:
+           dim_keys: Sequence[str] | None = None) -> DataFrame:
     """Attach ``dim.key_name`` to each row of ``df`` by NULL-safe equality of ``keys``
     (``dim_keys`` name them in the dimension when they differ). No match gives NULL.
 
-    ``broadcast`` is for callers that have measured the dimension: only its key columns are
-    shipped, so the fact is not shuffled for the join.
+    Only the dimension's key columns are joined; its measured size decides how.
     """
     dim_keys = list(dim_keys or keys)
     renamed = dim.select(*[F.col(d).alias(f"_k{i}") for i, d in enumerate(dim_keys)],
                          F.col(key_name).alias(f"_{key_name}"))
-    if broadcast:
-        renamed = F.broadcast(renamed)
     cond = F.lit(True)
     for i, k in enumerate(keys):
         cond = cond & df[k].eqNullSafe(renamed[f"_k{i}"])

@@ -199,7 +199,8 @@ def brand_switching(silver: DataFrame, products: DataFrame) -> DataFrame:
     Baskets of a household and commodity are ordered by first day, then basket id. The next
     basket is found within the same day first; the last basket of a day links to the first
     basket of the household's next day with baskets, found over per-day summaries (at most one
-    row per day), so no window spans a household's whole history.
+    row per day), so no window spans a household's whole history. Baskets without a readable day come
+    last.
     """
     bb = basket_brands(silver, products)
     hcd = ["household", "commodity", "day"]
@@ -211,10 +212,14 @@ def brand_switching(silver: DataFrame, products: DataFrame) -> DataFrame:
     )
     day_ends = bb.groupBy(*hcd).agg(
         F.max_by("brand", "basket").alias("_last_brand"))
-    across = Window.partitionBy("household", "commodity").orderBy("day")
+    across = Window.partitionBy("household", "commodity").orderBy(F.col("day").asc_nulls_last())
     prev_day_last = day_ends.select(
-        *hcd, F.lag("_last_brand").over(across).alias("_prev_day_last"))
-    linked = ordered.join(prev_day_last, hcd)
+        *[F.col(c).alias(f"_{c}") for c in hcd],
+        F.lag("_last_brand").over(across).alias("_prev_day_last"))
+    same_day = F.lit(True)
+    for c in hcd:
+        same_day = same_day & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    linked = ordered.join(prev_day_last, same_day)
     from_brand = F.when(F.col("_pos") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
     has_prev = (F.col("_pos") > 1) | F.col("_prev_day_last").isNotNull()
     transitions = linked.where(has_prev).select(

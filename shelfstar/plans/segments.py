@@ -8,7 +8,7 @@ regression aggregates, so each series is reduced map-side and never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.operators.cleaning import SENTINEL_ID
@@ -56,8 +56,12 @@ def household_segments(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def weekly_sales_forecast(star: Star, history_weeks: int = 13, horizon: int = 4) -> DataFrame:
-    """Next ``horizon`` weeks' sales per commodity and store from a linear trend over the last
-    ``history_weeks`` weeks with sales (clipped at zero), next to the recent weekly average."""
+    """Sales per commodity and store for the ``horizon`` weeks after the latest week in the data.
+
+    A linear trend over the last ``history_weeks`` weeks, clipped at zero, next to their average. A
+    week without sales counts as zero from the series' first week on; a series that had no sales in
+    those weeks is left out.
+    """
     prod = star.attributes("product", "product_key", "commodity")
     store = star.attributes("store", "store_key", "store")
     time = star.attributes("time", "time_key", "week")
@@ -66,11 +70,20 @@ def weekly_sales_forecast(star: Star, history_weeks: int = 13, horizon: int = 4)
               .where(F.col("week").isNotNull())
               .groupBy("commodity", "store", "week")
               .agg(F.coalesce(F.sum("dollar_sales"), F.lit(0)).cast("double").alias("sales")))
-    recent = Window.partitionBy("commodity", "store").orderBy(F.col("week").desc())
-    history = weekly.withColumn("_age", F.row_number().over(recent)).where(
-        F.col("_age") <= history_weeks)
+    latest = weekly.agg(F.max("week").alias("last_week"))
+    series = (weekly.groupBy("commodity", "store")
+              .agg(F.min("week").alias("_first"), F.max("week").alias("_last"))
+              .crossJoin(F.broadcast(latest))
+              .where(F.col("_last") > F.col("last_week") - history_weeks)
+              .withColumn("week", F.explode(F.sequence(
+                  F.greatest("_first", F.col("last_week") - (history_weeks - 1)), "last_week"))))
+    history = (series.alias("s").join(
+        weekly.alias("w"), F.expr("s.commodity <=> w.commodity AND s.store <=> w.store "
+                                  "AND s.week = w.week"), "left")
+        .select("s.commodity", "s.store", "s.week", "s.last_week",
+                F.coalesce("w.sales", F.lit(0.0)).alias("sales")))
     fit = history.groupBy("commodity", "store").agg(
-        F.max("week").alias("last_week"),
+        F.max("last_week").alias("last_week"),
         F.count(F.lit(1)).alias("weeks_used"),
         F.regr_slope("sales", "week").alias("slope"),
         F.regr_intercept("sales", "week").alias("intercept"),

@@ -34,7 +34,6 @@ from shelfstar.operators.cleaning import (
     filter_range,
     impute_mean,
 )
-from shelfstar.operators.partitioning import spread_small_input
 from shelfstar.operators.dedup import keep_first_by_key, keep_newest_rows, newest_first
 from shelfstar.schemas import (
     PROMOTION_KEY_COLUMNS,
@@ -71,7 +70,6 @@ def transaction_stages(raw: DataFrame, mean_by: Sequence[str] = ()) -> list[tupl
 
     ``mean_by=("batch_id",)`` cleans each landed batch on its own (means per batch).
     """
-    raw = spread_small_input(raw)
     imputed = impute_mean(raw, by=mean_by)
     numeric = imputed.where(is_number_text("upc"))
     domain = numeric.where(F.col("coupon").isNotNull() & F.col("geography").isin(1, 2))

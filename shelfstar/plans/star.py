@@ -21,7 +21,7 @@ from shelfstar.plans.gold import (
     DIM_TIME,
     DIM_TRADE,
     Dimensions,
-    build_dimension_counted,
+    build_dimension,
     fact_grain,
     household_members,
     product_members,
@@ -31,7 +31,6 @@ from shelfstar.plans.gold import (
 )
 from shelfstar.plans.silver import silver_products, silver_promotions, silver_transactions
 from shelfstar.schemas import SALES_FACT_COLUMNS
-from shelfstar.session import checkpoint_root
 
 # Foreign key -> (dimension, natural key columns of the fact grain).
 FOREIGN_KEYS = {
@@ -43,10 +42,6 @@ FOREIGN_KEYS = {
 }
 MEASURES = ["dollar_sales", "units", "coupon", "basket"]
 
-# Dimensions with at most this many members (counted when their keys are assigned) are
-# broadcast as narrow projections: keys, or the few attributes a report needs.
-BROADCAST_MEMBERS = 500_000
-
 
 class Star:
     """Silver tables, dimensions (built on first use) and the sales fact."""
@@ -56,7 +51,6 @@ class Star:
         self.silver_products = silver_prod
         self.silver_promotions = silver_promo
         self._dims: dict[str, DataFrame] = {}
-        self._members: dict[str, int] = {}
         self._grain: DataFrame | None = None
         self._fact: DataFrame | None = None
 
@@ -64,25 +58,18 @@ class Star:
         if name not in self._dims:
             st, sp, spr = self.silver_transactions, self.silver_products, self.silver_promotions
             builders = {
-                "time": lambda: build_dimension_counted(time_members(st), DIM_TIME),
-                "product": lambda: build_dimension_counted(product_members(sp), DIM_PRODUCT),
-                "household": lambda: build_dimension_counted(household_members(st), DIM_HOUSEHOLD),
-                "store": lambda: build_dimension_counted(store_members(st), DIM_STORE),
-                "trade": lambda: build_dimension_counted(trade_members(spr), DIM_TRADE),
+                "time": lambda: build_dimension(time_members(st), DIM_TIME),
+                "product": lambda: build_dimension(product_members(sp), DIM_PRODUCT),
+                "household": lambda: build_dimension(household_members(st), DIM_HOUSEHOLD),
+                "store": lambda: build_dimension(store_members(st), DIM_STORE),
+                "trade": lambda: build_dimension(trade_members(spr), DIM_TRADE),
             }
-            self._dims[name], self._members[name] = builders[name]()
+            self._dims[name] = builders[name]()
         return self._dims[name]
 
-    def is_small(self, name: str) -> bool:
-        """Whether the dimension's counted members are under the broadcast bound."""
-        self.dim(name)
-        return self._members[name] <= BROADCAST_MEMBERS
-
     def attributes(self, name: str, *columns: str) -> DataFrame:
-        """A narrow projection of a dimension for joining attributes onto fact rows,
-        broadcast when the dimension is counted small."""
-        d = self.dim(name).select(*columns)
-        return F.broadcast(d) if self.is_small(name) else d
+        """A narrow projection of a dimension for joining attributes onto fact rows."""
+        return self.dim(name).select(*columns)
 
     @property
     def dims(self) -> Dimensions:
@@ -99,7 +86,7 @@ class Star:
         out = self.grain()
         for key in keys:
             dim, natural = FOREIGN_KEYS[key]
-            out = lookup(out, self.dim(dim), natural, key, broadcast=self.is_small(dim))
+            out = lookup(out, self.dim(dim), natural, key)
         return out.select("transaction_key", *keys, *MEASURES)
 
     @property
@@ -111,7 +98,6 @@ class Star:
 
 
 def build_star(transactions: DataFrame, products: DataFrame, promotions: DataFrame) -> Star:
-    """The star over all landed rows; silver transactions are materialised once."""
-    checkpoint_root(transactions.sparkSession)
-    st = silver_transactions(transactions).checkpoint(eager=True)
-    return Star(st, silver_products(products), silver_promotions(promotions))
+    """The star over all landed rows. Nothing is copied: each report reads the columns it needs."""
+    return Star(silver_transactions(transactions), silver_products(products),
+                silver_promotions(promotions))

@@ -1,9 +1,9 @@
 """The warehouse refresh: landed batches to silver tables, dimensions and the sales fact.
 
-A refresh applies every landed batch not applied before, and records the applied batch ids
-last, so a refresh that stops part-way is simply run again: replacing rows by key is
-idempotent, so re-applying a batch changes nothing, and a refresh without new batches writes
-nothing.
+A refresh applies every landed batch not applied before. It first records which batches it will
+apply and whether it is a full load, and last that it has finished. A refresh that stops part-way is
+simply run again: it carries out the recorded load once more, in which a batch replaces its own rows,
+and then whatever has landed since. A refresh without new batches writes nothing.
 
 All pending batches are applied in one Spark job per table. Applying batches one at a time in
 ascending batch order and replacing rows by key is the same as keeping, per key, the rows of
@@ -25,7 +25,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.functions.parsing import pad_upc, parse_integer
@@ -45,6 +46,7 @@ from shelfstar.plans.gold import (
     extend_dimension,
     fact_grain,
     household_members,
+    max_key,
     product_members,
     resolve_keys,
     store_members,
@@ -75,6 +77,21 @@ def with_day_block(df: DataFrame) -> DataFrame:
 GOLD_TABLES = ["dim_time", "dim_product", "dim_household", "dim_store", "dim_trade", "sales_fact"]
 
 
+@dataclass
+class Load:
+    """What a refresh set out to do, recorded before it writes anything."""
+
+    number: int
+    full: bool
+    transactions: list[str]
+    products: list[str]
+    promotions: list[str]
+
+
+LOAD_SCHEMA = ("number int, finished boolean, full boolean, transactions array<string>, "
+               "products array<string>, promotions array<string>, last_keys map<string,bigint>")
+
+
 @dataclass
 class RefreshResult:
     transactions_batches: list[str]
@@ -86,6 +103,16 @@ class RefreshResult:
         return bool(self.transactions_batches or self.products_batches or self.promotions_batches)
 
 
+def in_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of a table in the partitions that ``rows`` touch, as a filter on their values.
+
+    There is one value per stored week, and literals let the scan skip all other folders.
+    """
+    values = [r[0] for r in rows.select(column).distinct().collect()]
+    found = F.col(column).isin([v for v in values if v is not None])
+    return table.where(found | F.col(column).isNull() if None in values else found)
+
+
 def promotion_survivors(raw: DataFrame) -> DataFrame:
     """Per (upc, store, week) the newest landed row, cleaned but not yet range-filtered."""
     filled = fill_defaults(raw, PROMOTION_DEFAULTS)
@@ -137,6 +164,35 @@ class Warehouse:
             self.applied_batches(source), "batch_id", "left_anti")
         return sorted(r[0] for r in ids.collect())
 
+    # ------------------------------------------------------------------- loads in progress
+    def _last_load(self, finished: bool) -> Row | None:
+        """The latest started, or finished, load; the log has two rows per refresh."""
+        path = f"{self.root}/_loads"
+        try:
+            log = self.spark.read.schema(LOAD_SCHEMA).parquet(path)
+        except AnalysisException:  # nothing has been loaded yet
+            return None
+        return log.where(F.col("finished") == finished).orderBy(F.desc("number")).first()
+
+    def _record_load(self, load: Load, finished: bool, last_keys: dict[str, int]) -> None:
+        row = (load.number, finished, load.full, load.transactions, load.products,
+               load.promotions, last_keys)
+        (self.spark.createDataFrame([row], LOAD_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_loads"))
+
+    def _open_load(self, pending: RefreshResult) -> Load:
+        """The load that an earlier refresh began and did not finish, else a new one."""
+        started, done = self._last_load(False), self._last_load(True)
+        number = started["number"] if started else 0
+        if started and (done is None or done["number"] < number):
+            return Load(number, started["full"], started["transactions"], started["products"],
+                        started["promotions"])
+        load = Load(number + 1, not self.store.exists("silver", "silver_transactions"),
+                    pending.transactions_batches, pending.products_batches,
+                    pending.promotions_batches)
+        self._record_load(load, False, {})
+        return load
+
     # ------------------------------------------------------------------------- silver
     def refresh_silver_transactions(self, transactions: DataFrame,
                                     upto: str | None = None) -> list[str]:
@@ -150,22 +206,23 @@ class Warehouse:
         return pending
 
     def apply_transactions(self, rows: DataFrame,
-                           mean_by: tuple[str, ...] = ("batch_id",)) -> DataFrame | None:
+                           full: bool = False) -> DataFrame | None:
         """Merge landed transaction batches into silver; returns the touched line keys (None
         when the table was created, every key being new).
 
-        Each batch is cleaned on its own (``mean_by``); a first full load passes ``()`` to clean
-        all landed rows together.
+        Each batch is cleaned on its own. A ``full`` load cleans all landed rows together and writes
+        the whole table. A batch that is applied again replaces its own rows.
         """
-        cleaned = with_day_block(silver_transactions_with_batch(rows, mean_by))
-        if not self.store.exists("silver", "silver_transactions"):
+        cleaned = with_day_block(silver_transactions_with_batch(
+            rows, () if full else ("batch_id",)))
+        if full or not self.store.exists("silver", "silver_transactions"):
             # A first load touches every key: write the table directly.
             self.store.save("silver", "silver_transactions", cleaned, BLOCK)
             return None
         cleaned = cleaned.checkpoint(eager=True)
         current = self.store.read("silver", "silver_transactions")
-        touched = cleaned.select(*BLOCK).distinct()
-        in_blocks = semi_join(current, touched, BLOCK)
+        applied = [r[0] for r in rows.select("batch_id").distinct().collect()]  # one id per run
+        in_blocks = in_partitions(current, cleaned, BLOCK[0]).where(~F.col("batch_id").isin(applied))
         merged = keep_newest_rows(
             in_blocks.unionByName(cleaned.select(*current.columns)),
             TRANSACTION_KEY_COLUMNS, "batch_id").distinct()
@@ -183,29 +240,22 @@ class Warehouse:
             self.store.save("silver", "silver_promotions", valid, ["week"])
             return
         current = self.store.read("silver", "silver_promotions")
-        touched = survivors.select("week").distinct()
-        in_weeks = semi_join(current, touched, ["week"])
+        in_weeks = in_partitions(current, survivors, "week")
         merged = anti_join(in_weeks, survivors, PROMOTION_KEY_COLUMNS).unionByName(
             valid.select(*current.columns))
         self.store.overwrite_partitions("silver", "silver_promotions", merged, ["week"])
 
     # --------------------------------------------------------------------------- gold
-    def _grow(self, spec: DimensionSpec, candidates: DataFrame, update: bool = False) -> DataFrame:
-        """Insert new members (and overwrite attributes when ``update``); returns the new
-        members."""
+    def _grow(self, spec: DimensionSpec, candidates: DataFrame, update: bool = False) -> None:
+        """Insert new members, and overwrite attributes when ``update``."""
         if not self.store.exists("gold", spec.name):
-            dim = build_dimension(candidates, spec)
-            self.store.save("gold", spec.name, dim)
-            return dim
+            self.store.save("gold", spec.name, build_dimension(candidates, spec))
+            return
         existing = self.store.read("gold", spec.name)
-        keys = list(spec.natural_key)
-        fresh = anti_join(candidates, existing, keys).checkpoint(eager=True)
-        if fresh.isEmpty() and not update:
-            return fresh
-        grown = extend_dimension(existing, fresh if not update else candidates, spec,
-                                 update=update).checkpoint(eager=True)
-        self.store.save("gold", spec.name, grown)
-        return anti_join(grown, existing, keys)
+        fresh = anti_join(candidates, existing, list(spec.natural_key)).checkpoint(eager=True)
+        if update or not fresh.isEmpty():
+            grown = extend_dimension(existing, candidates if update else fresh, spec, update=update)
+            self.store.save("gold", spec.name, grown)
 
     def dimensions(self) -> Dimensions:
         r = self.store.read
@@ -219,51 +269,75 @@ class Warehouse:
         the fact. The first refresh is a full load: all landed lines are cleaned together;
         later refreshes clean each new batch on its own."""
         self.store.create_layers()
-        result = RefreshResult(self.pending(transactions, "transactions"),
-                               self.pending(products, "products"),
-                               self.pending(promotions, "promotions"))
-        if not result.applied_anything:
-            return result
+
+        def pending() -> RefreshResult:
+            return RefreshResult(self.pending(transactions, "transactions"),
+                                 self.pending(products, "products"),
+                                 self.pending(promotions, "promotions"))
+
+        waiting = pending()
+        if not waiting.applied_anything:
+            return waiting
+        load = self._open_load(waiting)
+        self._apply(load, transactions, products, promotions)
+        result = RefreshResult(load.transactions, load.products, load.promotions)
+        rest = pending()  # landed after a load that had stopped
+        if rest.applied_anything:
+            more = self.refresh(transactions, products, promotions)
+            result = RefreshResult(*(getattr(result, f) + getattr(more, f) for f in (
+                "transactions_batches", "products_batches", "promotions_batches")))
+        return result
+
+    def _apply(self, load: Load, transactions: DataFrame, products: DataFrame,
+               promotions: DataFrame) -> None:
+        """Carry out one load. Every step can be repeated, so a stopped load is run again whole."""
 
         def batch_rows(df: DataFrame, batches: list[str]) -> DataFrame:
             return df.where(F.col("batch_id").isin(batches))
 
         touched = None
-        if result.transactions_batches:
-            first_load = not self.store.exists("silver", "silver_transactions")
-            touched = self.apply_transactions(
-                batch_rows(transactions, result.transactions_batches),
-                mean_by=() if first_load else ("batch_id",))
+        if load.transactions:
+            touched = self.apply_transactions(batch_rows(transactions, load.transactions), load.full)
             if touched is not None:
                 touched = touched.checkpoint(eager=True)
-        if result.products_batches:
-            self.apply_products(batch_rows(products, result.products_batches))
-        if result.promotions_batches:
-            self.apply_promotions(batch_rows(promotions, result.promotions_batches))
+        if load.products:
+            self.apply_products(batch_rows(products, load.products))
+        if load.promotions:
+            self.apply_promotions(batch_rows(promotions, load.promotions))
 
         silver_txn = self.store.read("silver", "silver_transactions")
-        first_build = not self.store.exists("gold", "sales_fact")
+        first_build = load.full or not self.store.exists("gold", "sales_fact")
         touched_silver = silver_txn if (touched is None or first_build) else semi_join(
             silver_txn, touched, TRANSACTION_KEY_COLUMNS)
         self._grow(DIM_TIME, time_members(touched_silver))
-        new_products = self._grow(DIM_PRODUCT, product_members(
+        self._grow(DIM_PRODUCT, product_members(
             self.store.read("silver", "silver_products")), update=self.update_products)
         self._grow(DIM_HOUSEHOLD, household_members(touched_silver))
         self._grow(DIM_STORE, store_members(touched_silver))
-        new_trade = self._grow(DIM_TRADE, trade_members(self.store.read("silver", "silver_promotions")))
-
-        self._refresh_fact(silver_txn, touched, new_products, new_trade)
-        self.record_applied("transactions", result.transactions_batches)
-        self.record_applied("products", result.products_batches)
-        self.record_applied("promotions", result.promotions_batches)
-        return result
+        self._grow(DIM_TRADE, trade_members(self.store.read("silver", "silver_promotions")))
+
+        if first_build:
+            self.store.save("gold", "sales_fact", self._fact_rows(silver_txn, self.dimensions()), BLOCK)
+        else:
+            # Keys only grow, so members above the last finished load's keys are new to the fact,
+            # whichever attempt inserted them.
+            done = self._last_load(True)
+            last_keys = done["last_keys"] if done else {}
+            new_products, new_trade = (
+                self.store.read("gold", spec.name).where(
+                    F.col(spec.key_name) > last_keys.get(spec.name, 0))
+                for spec in (DIM_PRODUCT, DIM_TRADE))
+            self._refresh_fact(silver_txn, touched, new_products, new_trade)
+        self.record_applied("transactions", load.transactions)
+        self.record_applied("products", load.products)
+        self.record_applied("promotions", load.promotions)
+        self._record_load(load, True, {
+            spec.name: max_key(self.store.read("gold", spec.name), spec)
+            for spec in (DIM_PRODUCT, DIM_TRADE)})
 
     def _refresh_fact(self, silver_txn: DataFrame, touched: DataFrame | None,
                       new_products: DataFrame, new_trade: DataFrame) -> None:
         dims = self.dimensions()
-        if not self.store.exists("gold", "sales_fact"):
-            self.store.save("gold", "sales_fact", self._fact_rows(silver_txn, dims), BLOCK)
-            return
         # Lines to (re)build: those whose keys the new batches touched, and those whose product
         # or promotion member only arrived now (their keys were NULL until this refresh).
         late_product = semi_join(silver_txn, new_products.select("upc"), ["upc"])
@@ -280,7 +354,7 @@ class Warehouse:
         if rows.isEmpty():
             return
         current = self.store.read("gold", "sales_fact")
-        in_blocks = semi_join(current, rows.select(*BLOCK).distinct(), BLOCK)
+        in_blocks = in_partitions(current, rows, BLOCK[0])
         merged = anti_join(in_blocks, rows, ["transaction_key"]).unionByName(
             rows.select(*current.columns))
         self.store.overwrite_partitions("gold", "sales_fact", merged, BLOCK)

@@ -52,10 +52,10 @@ def read_bronze(spark: SparkSession, path: str, schema: StructType,
 def land_batches(df: DataFrame, path: str, partition: str = "batch_id") -> None:
     """Land rows under ``path/<partition>=<value>``; a re-landed value replaces its partition.
 
-    Rows are clustered by the partition column before writing, so each batch is written by
-    as few tasks as its size needs rather than one file per task per batch.
+    Rows are clustered by the partition column before writing, and a large batch is split by its
+    size, so each batch is written by as many tasks as it needs.
     """
-    (df.repartition(partition).write.mode("overwrite")
+    (df.hint("rebalance", F.col(partition)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
      .partitionBy(partition).parquet(path))
@@ -73,7 +73,7 @@ def land_dated(df: DataFrame, path: str, trigger: str = "batch_id",
         "landed_year": F.year(ts), "landed_month": F.month(ts), "landed_day": F.dayofmonth(ts),
     })
     parts = ["landed_year", "landed_month", "landed_day"]
-    (dated.repartition(*parts).write.mode("overwrite")
+    (dated.hint("rebalance", *map(F.col, parts)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 

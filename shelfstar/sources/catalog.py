@@ -115,9 +115,9 @@ class TableStore:
         """Write ``df`` as the whole table (a new version folder) and register it."""
         path = f"{self.table_dir(layer, name)}/v-{uuid.uuid4().hex[:12]}"
         if partition_by:
-            # Cluster rows by partition first: each partition is written by one task instead
-            # of one small file per task per partition.
-            df.repartition(*partition_by).write.mode("errorifexists").partitionBy(
+            # Cluster rows by partition first, splitting large ones by size: few files each, and
+            # no task that writes a whole large partition.
+            df.hint("rebalance", *map(F.col, partition_by)).write.mode("errorifexists").partitionBy(
                 *partition_by).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
@@ -152,7 +152,7 @@ class TableStore:
         location = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}")
                     .where(F.col("col_name") == "Location").first()["data_type"])
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        (rows.repartition(*partition_by).write.mode("errorifexists")
+        (rows.hint("rebalance", *map(F.col, partition_by)).write.mode("errorifexists")
          .partitionBy(*partition_by).parquet(staging))
         staged = self.spark.read.parquet(staging)
         (staged.select(*self.read(layer, name).columns).write.mode("overwrite")

@@ -6,7 +6,7 @@ import datetime as dt
 
 from shelfstar.functions.keys import transaction_key
 from shelfstar.functions.parsing import is_number_text, pad_upc, parse_hhmm, parse_integer, parse_money
-from shelfstar.functions.sizes import size_label, standardized_size
+from shelfstar.functions.sizes import size_in_ounces, size_label, standardized_size
 from shelfstar.functions.text import fix_description, normalize_label, whitelist
 
 SIZE_CASES = [
@@ -97,3 +97,9 @@ def test_transaction_key_writes_nulls_as_empty(spark):
     got = df.select(transaction_key(df.schema)).first()[0]
     want = hashlib.sha256(b"5-1970-01-01 09:05:00-3--77-0000000123").hexdigest()
     assert got == want
+
+
+def test_fractions_keep_their_digits(spark):
+    labels = spark.createDataFrame([("6 1/3 OZ",), ("6 1/2 OZ",)], "label string")
+    found = [r[0] for r in labels.select(size_in_ounces(F.col("label")).alias("size")).collect()]
+    assert found == ["6.333333333333333 OZ", "6.5 OZ"]

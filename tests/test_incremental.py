@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfstar.jobs import common
@@ -95,3 +96,40 @@ def test_warehouse_in_two_refreshes_matches_full_fact(spark, tiny):
     # A refresh without new batches changes nothing.
     assert not wh.refresh(txn, prod, promo).applied_anything
     assert fact.count() == fact.select("transaction_key").distinct().count()
+
+
+class Stopped(Exception):
+    pass
+
+
+def _tables(wh):
+    """Row sets of silver and fact, the fact with its product code instead of the key."""
+    fact = wh.sales_fact().join(wh.dimensions().product.select("product_key", "upc"),
+                                "product_key", "left")
+    return (_rows(wh.silver_transactions()),
+            _rows(fact, ["transaction_key", "dollar_sales", "units", "basket", "upc"]))
+
+
+@pytest.mark.parametrize("stop_at", ["apply_products", "_refresh_fact"])
+def test_a_stopped_refresh_is_resumed(spark, tiny, monkeypatch, stop_at):
+    txn, prod, promo = (common.transactions(spark, tiny), common.products(spark, tiny),
+                        common.promotions(spark, tiny))
+    first = txn.agg(F.min("batch_id")).first()[0]
+    early = (txn.where(F.col("batch_id") <= first),
+             prod.where(F.regexp_replace("batch_id", "^full_load_", "") <= first),
+             promo.where(F.col("batch_id") <= first))
+    found = []
+    for stops in (False, True):
+        wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), prefix=f"t_{stop_at}_{stops}_")
+        loads = [(txn, prod, promo)] if stop_at == "apply_products" else [early, (txn, prod, promo)]
+        for load in loads[:-1]:
+            wh.refresh(*load)
+        if stops:
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                def stop(*args):
+                    raise Stopped
+                patch.setattr(wh, stop_at, stop)
+                wh.refresh(*loads[-1])
+        wh.refresh(*loads[-1])
+        found.append(_tables(wh))
+    assert found[0] == found[1]

@@ -100,3 +100,15 @@ def test_tables_are_found_again_by_a_new_catalog(spark, tiny):
     again = TableStore(spark, root, prefix="t_again_")
     assert again.exists("silver", "things")
     assert sorted(tuple(r) for r in again.read("silver", "things").collect()) == [(1, "a"), (2, "c")]
+
+
+def test_a_large_batch_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "uuid() AS code", "'b' AS batch_id")
+        bronze.land_batches(rows, str(tmp_path / "landed"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "landed" / "batch_id=b").glob("*.parquet"))) > 1

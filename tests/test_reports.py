@@ -54,16 +54,14 @@ def test_household_segments_cover_every_household_once(spark, tiny):
     assert all(r.segment for r in rows)
 
 
-def test_forecast_follows_an_exact_trend(star):
-    out = segments.weekly_sales_forecast(star).collect()
-    assert out and all(r.forecast_dollar_sales >= 0 for r in out)
+def test_forecast_starts_after_the_latest_week(star):
+    weeks = star.fact_with("time_key").join(star.attributes("time", "time_key", "week"), "time_key")
+    last = weeks.agg({"week": "max"}).first()[0]
     by_series = defaultdict(list)
-    for r in out:
-        by_series[(r.commodity, r.store)].append(r)
-    for rows in by_series.values():
-        rows.sort(key=lambda r: r.horizon)
-        assert [r.horizon for r in rows] == [1, 2, 3, 4]
-        assert [r.forecast_week - rows[0].forecast_week for r in rows] == [0, 1, 2, 3]
+    for r in segments.weekly_sales_forecast(star).collect():
+        assert r.forecast_dollar_sales >= 0 and r.forecast_week == last + r.horizon
+        by_series[(r.commodity, r.store)].append(r.horizon)
+    assert by_series and all(sorted(h) == [1, 2, 3, 4] for h in by_series.values())
 
 
 def test_basket_size_shares_sum_to_one(spark, tiny):
