@@ -97,7 +97,9 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    # One line said twice is no fault in a short text.
+    Rule("repeated_lines", lambda m: (m["n_dup_lines"] > 2)
+         & (100 * m["n_dup_lines"] > 30 * m["n_lines"])),
     Rule("word_length", lambda m: (m["word_chars"] < 2 * m["n_words"])
          | (m["word_chars"] > 20 * m["n_words"])),
 )
