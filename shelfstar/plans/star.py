@@ -11,7 +11,6 @@ builds) the time and trade dimensions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfstar.operators.lookups import lookup
 from shelfstar.plans.gold import (
@@ -31,6 +30,7 @@ from shelfstar.plans.gold import (
 )
 from shelfstar.plans.silver import silver_products, silver_promotions, silver_transactions
 from shelfstar.schemas import SALES_FACT_COLUMNS
+from shelfstar.session import work_dir
 
 # Foreign key -> (dimension, natural key columns of the fact grain).
 FOREIGN_KEYS = {
@@ -50,12 +50,23 @@ class Star:
         self.silver_transactions = silver_txn
         self.silver_products = silver_prod
         self.silver_promotions = silver_promo
+        self._written = False
         self._dims: dict[str, DataFrame] = {}
         self._grain: DataFrame | None = None
         self._fact: DataFrame | None = None
 
+    def _write_lines(self) -> None:
+        """Write the silver lines once, as columns, for a star that reads them more than once."""
+        if not self._written:
+            lines, self._written = self.silver_transactions, True
+            path = work_dir(lines.sparkSession, "star-lines")
+            lines.write.parquet(path)
+            self.silver_transactions = lines.sparkSession.read.schema(lines.schema).parquet(path)
+
     def dim(self, name: str) -> DataFrame:
         if name not in self._dims:
+            if name in ("time", "household", "store"):  # members come from the lines themselves
+                self._write_lines()
             st, sp, spr = self.silver_transactions, self.silver_products, self.silver_promotions
             builders = {
                 "time": lambda: build_dimension(time_members(st), DIM_TIME),
@@ -83,6 +94,8 @@ class Star:
 
     def fact_with(self, *keys: str) -> DataFrame:
         """Fact rows (transaction key, measures) with only the requested foreign keys."""
+        for key in keys:  # before the lines are read, since dimensions may write them
+            self.dim(FOREIGN_KEYS[key][0])
         out = self.grain()
         for key in keys:
             dim, natural = FOREIGN_KEYS[key]
@@ -98,6 +111,7 @@ class Star:
 
 
 def build_star(transactions: DataFrame, products: DataFrame, promotions: DataFrame) -> Star:
-    """The star over all landed rows. Nothing is copied: each report reads the columns it needs."""
+    """The star over all landed rows. Lines are copied only where a report also numbers
+    members found in them; it then reads the columns it needs."""
     return Star(silver_transactions(transactions), silver_products(products),
                 silver_promotions(promotions))
