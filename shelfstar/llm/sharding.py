@@ -29,6 +29,11 @@ def shard_by_size(docs: DataFrame, shards: int, id_col: str = "doc_id",
     sized = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
                         F.crc32(text).alias("text_crc32"))
+    return place_in_shards(sized, shards)
+
+
+def place_in_shards(sized: DataFrame, shards: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows of ``doc_id``, ``size`` (above 0) and ``text_crc32``."""
     order = ["doc_id", "size", "text_crc32"]
     # Written once: the ranges come from a sample and must be the same for totals and documents.
     ranged = store(sized.repartitionByRange(*order).withColumn("part", F.spark_partition_id()),
@@ -43,10 +48,11 @@ def shard_by_size(docs: DataFrame, shards: int, id_col: str = "doc_id",
                             F.count("*").over(within).alias("row"))
               .join(F.broadcast(parts), "part"))
     middle = 2 * (F.col("bytes_before") + F.col("through")) - F.col("size")
+    # Whole-number division: a rounded quotient would put the last documents in a shard too many.
     sharded = placed.select(
         *order, (F.col("rows_before") + F.col("row")).alias("row"),
-        F.floor(middle.cast("decimal(38,0)") * shards / (2 * F.col("total"))).cast("int")
-        .alias("shard"))
+        F.call_function("div", middle.cast("decimal(38,0)") * shards, 2 * F.col("total"))
+        .cast("int").alias("shard"))
     first = sharded.groupBy("shard").agg(F.min("row").alias("first_row"))
     return (sharded.join(F.broadcast(first), "shard")
             .select(*order, "shard", (F.col("row") - F.col("first_row")).alias("slot")))
