@@ -236,9 +236,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest id stays."""
-    dropped = near_duplicates(docs, percent).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without near copies: of each group, the one with the smallest id stays.
+
+    Of rows that repeat an id and its text, one stays. Rows without id all stay.
+    """
+    dropped = near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct()
+    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = (docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+                .where("n > 1").select("doc_id"))
+    return rest.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        rest.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+        .dropDuplicates(["doc_id", "text"]))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

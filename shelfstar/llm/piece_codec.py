@@ -3,8 +3,9 @@
 A sequence of pieces is the encoding of a text exactly when each piece, and each pair of adjacent
 pieces, merges back to itself. The encoder therefore walks a text from left to right, always trying
 the longest piece that starts there (found by an Aho-Corasick automaton), then the shorter ones with
-the same beginning; it checks each against the piece before, and steps back when none fits. Every prefix has a single valid encoding, so a
-position that failed once never needs another visit; a bitfield remembers those positions.
+the same beginning; it checks each against the piece before, and steps back when none fits. Every
+prefix has a single valid encoding, so a position that failed once never needs another visit; a
+bitfield remembers those positions.
 
 Where no piece holds a space after another character, nothing merges across words. Texts are cut
 there, so words repeat and each distinct one is encoded once per worker.

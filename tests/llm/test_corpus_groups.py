@@ -53,6 +53,16 @@ def test_groups_match_all_pairs(spark, percent, monkeypatch):
     assert [tuple(r) for r in found] == plain_components(texts, percent)
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(3, text), (3, text), (5, text + " more"), (7, "other"), (7, "another"), (8, None),
+            (8, None), (None, text), (None, text)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n string")
+    left = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in left), key=str) == sorted(
+        [(3, text), (7, "other"), (7, "another"), (8, None), (None, text), (None, text)], key=str)
+
+
 def test_groups_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).count() == 0
