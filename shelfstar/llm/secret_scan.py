@@ -46,7 +46,9 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # With the key itself, where its end mark follows.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                        r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
