@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from re import _constants as op
 from re import _parser as regex_parser
@@ -57,6 +57,8 @@ RULES = (
 
 #: Strings followed at once while a query is derived; beyond this, they are cut to their trigrams.
 MAX_STRINGS = 24
+#: Characters of a class that are followed one by one; a larger class ends the strings before it.
+MAX_CHOICES = 8
 
 # A query is a set of alternatives, each a set of trigrams that must all occur.
 Query = frozenset[frozenset[str]]
@@ -67,6 +69,12 @@ def _trigrams(text: str) -> frozenset[str]:
     return frozenset(text[i:i + 3] for i in range(len(text) - 2))
 
 
+def _weakest(query: Iterable[frozenset[str]]) -> list[frozenset[str]]:
+    """The alternatives without those that ask for more than another one does."""
+    distinct = set(query)
+    return [q for q in distinct if not any(other < q for other in distinct)]
+
+
 def _strings(item) -> list[str] | None:
     """All strings that a part of an expression can match, if they are few."""
     kind, value = item
@@ -81,7 +89,7 @@ def _strings(item) -> list[str] | None:
                 found.update(chr(c).lower() for c in range(v[0], v[1] + 1))
             else:
                 return None
-        return sorted(found) if len(found) <= 4 else None
+        return sorted(found) if len(found) <= MAX_CHOICES else None
     if kind is op.MAX_REPEAT and value[1] <= 2:
         low, high, inner = value
         once = _sequence_strings(inner)
@@ -119,7 +127,7 @@ def trigram_query(pattern: str) -> Query:
 
     def close() -> None:
         nonlocal query, open_strings
-        query = [q | _trigrams(s) for q in query for s in open_strings]
+        query = _weakest(q | _trigrams(s) for q in query for s in open_strings)
         open_strings = [""]
 
     for item in regex_parser.parse(pattern):
