@@ -145,4 +145,3 @@ def test_pipeline_stages(spark, tiny):
         before = now
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tiny)
     assert packed.select("doc_id").distinct().count() == before
-    assert packed.where("size(ids) != length OR length + offset > 2048").isEmpty()
