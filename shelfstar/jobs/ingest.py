@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from shelfstar.jobs.common import load_marks, products, promotions, transactions
-from shelfstar.plans.ingest import BronzeLayout, ingest_run as run_ingest
+from shelfstar.plans.ingest import BronzeLayout, ingest_run as run_ingest, land_product_snapshot
 from shelfstar.schemas import (
     BRONZE_PRODUCTS,
     BRONZE_PROMOTIONS,
@@ -25,7 +25,6 @@ from shelfstar.sources import bronze
 from shelfstar.sources.extract import (
     above_mark,
     batch_time_text,
-    full_load_batch,
     with_batch,
 )
 from shelfstar.sources.marks import (
@@ -78,10 +77,12 @@ def _product_snapshot_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def products_full_extract(spark: SparkSession, root: str, batch: str = DEFAULT_BATCH) -> DataFrame:
-    """Snapshot the whole source product table into a new bronze batch, with no cursor."""
-    path = work_dir(spark, "bronze_products")
-    bronze.land_batches(with_batch(_product_snapshot_source(spark, root), full_load_batch(batch)), path)
-    return bronze.read_bronze(spark, path, BRONZE_PRODUCTS)
+    """Snapshot the whole source product table into a new bronze batch, with no cursor, and record
+    the load start as the products mark."""
+    layout = BronzeLayout(work_dir(spark, "bronze_products"))
+    land_product_snapshot(_product_snapshot_source(spark, root), watermark_read(spark, root), layout,
+                          batch)
+    return bronze.read_bronze(spark, layout.products, BRONZE_PRODUCTS)
 
 
 def watermark_read(spark: SparkSession, root: str) -> DataFrame:

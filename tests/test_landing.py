@@ -6,8 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shelfstar.jobs import common
+from shelfstar.jobs import common, ingest
 from shelfstar.plans import silver
+from shelfstar.plans.ingest import BronzeLayout, land_product_snapshot
 from shelfstar.plans.warehouse import Warehouse
 from shelfstar.schemas import BRONZE_TRANSACTIONS, TXN_SOURCE_COLUMNS
 from shelfstar.sources import bronze
@@ -57,6 +58,16 @@ def test_marks_never_move_back_and_commit_replaces(spark):
     assert tuple(read_marks(spark, path).first()) == ("100", "t2", "10")
 
 
+def test_a_product_snapshot_records_its_mark(spark, tiny, tmp_path):
+    layout = BronzeLayout(str(tmp_path))
+    marks = spark.createDataFrame([("7", "0", "1")],
+                                  "last_day string, last_full_load string, last_week string")
+    source = common.products(spark, tiny).drop("batch_id")
+    land_product_snapshot(source, marks, layout, "20260112021411")
+    assert tuple(read_marks(spark, layout.marks).first()) == ("7", "2026-01-12 02:14:11", "1")
+    assert ingest.products_full_extract(spark, tiny).count() > 0
+
+
 def _land_in_two_steps(spark, txn, path):
     batches = sorted(r[0] for r in txn.select("batch_id").distinct().collect())
     cut = batches[len(batches) // 2]
