@@ -2,7 +2,7 @@
 
 Baskets are shopping trips: the distinct products of a basket are bounded by the product
 catalogue, so per-basket collections stay small however many lines a basket has. Frequent
-itemsets use Spark's distributed FP-Growth, which never enumerates all item pairs of a basket.
+itemsets are counted size by size, from frequent products only.
 Household sequences (brand switching) are ordered per household in two levels (within a day,
 then across the household's days) so a household with a very long history is not one huge
 window partition.
@@ -10,6 +10,8 @@ window partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,11 +129,29 @@ def basket_item_sets(silver: DataFrame) -> DataFrame:
     return pairs.groupBy("basket").agg(F.collect_list("upc").alias("items")).checkpoint(eager=True)
 
 
-def _fp_growth(baskets: DataFrame, min_support: float) -> DataFrame:
-    from pyspark.ml.fpm import FPGrowth
+def frequent_sets(baskets: DataFrame, threshold: int, max_size: int) -> DataFrame:
+    """``items`` (sorted) and ``baskets``: all sets of up to ``max_size`` products that at least
+    ``threshold`` baskets hold.
 
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    return model.freqItemsets
+    Sets are counted by size. Only frequent products take part, and a set grows only where its
+    first products are themselves a frequent set, always by a later product of the same basket.
+    """
+    sold = baskets.select("basket", F.explode("items").alias("item"))
+    common = (sold.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= threshold)
+              .select("item").checkpoint(eager=True))
+    grown = sold.join(common, "item", "left_semi").groupBy("basket").agg(
+        F.array_sort(F.collect_list("item")).alias("rest")).select(
+        F.array().cast("array<string>").alias("items"), "rest")
+    found = None
+    for _ in range(max_size):
+        grown = grown.select("items", "rest", F.posexplode("rest").alias("place", "item")).select(
+            F.concat("items", F.array("item")).alias("items"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"))
+        level = (grown.groupBy("items").agg(F.count("*").alias("baskets"))
+                 .where(F.col("baskets") >= threshold).checkpoint(eager=True))
+        found = level if found is None else found.unionByName(level)
+        grown = grown.join(level, "items", "left_semi")
+    return found
 
 
 def frequent_itemsets(silver: DataFrame, min_support: float = 0.002, max_size: int = 3) -> DataFrame:
@@ -139,34 +159,24 @@ def frequent_itemsets(silver: DataFrame, min_support: float = 0.002, max_size: i
     baskets, with its basket count and support."""
     baskets = basket_item_sets(silver)
     n = baskets.count()
-    found = _fp_growth(baskets, min_support)
-    return found.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("baskets"),
-    ).where(F.col("size") <= max_size).withColumn(
+    found = frequent_sets(baskets, math.ceil(min_support * n), max_size)
+    return found.select("items", F.size("items").alias("size"), "baskets").withColumn(
         "support", F.col("baskets").cast("double") / F.lit(float(n) if n else None))
 
 
 def product_pair_affinity(silver: DataFrame, min_baskets: int = 10) -> DataFrame:
     """Pairs of products bought together in at least ``min_baskets`` baskets, with support,
-    confidence and lift. Every product of such a pair is itself in at least that many baskets,
-    so mining starts from those products only."""
+    confidence and lift."""
     baskets = basket_item_sets(silver)
     n = baskets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame(
-            [], "upc_a string, upc_b string, pair_baskets bigint, baskets_a bigint, "
-                "baskets_b bigint, support double, confidence double, lift double")
-    # Slightly below min_baskets / n, so the miner's ceil(support x n) is exactly min_baskets.
-    found = _fp_growth(baskets, (min_baskets - 0.5) / n).where(F.col("freq") >= min_baskets)
+    found = frequent_sets(baskets, min_baskets, 2)
     singles = found.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("upc"), F.col("freq").alias("n"))
+        F.col("items")[0].alias("upc"), F.col("baskets").alias("n"))
     pairs = found.where(F.size("items") == 2).select(
-        F.array_min("items").alias("upc_a"), F.array_max("items").alias("upc_b"),
-        F.col("freq").cast("bigint").alias("pair_baskets"))
-    a = singles.select(F.col("upc").alias("upc_a"), F.col("n").cast("bigint").alias("baskets_a"))
-    b = singles.select(F.col("upc").alias("upc_b"), F.col("n").cast("bigint").alias("baskets_b"))
+        F.col("items")[0].alias("upc_a"), F.col("items")[1].alias("upc_b"),
+        F.col("baskets").alias("pair_baskets"))
+    a = singles.select(F.col("upc").alias("upc_a"), F.col("n").alias("baskets_a"))
+    b = singles.select(F.col("upc").alias("upc_b"), F.col("n").alias("baskets_b"))
     total = F.lit(float(n))
     return pairs.join(a, "upc_a").join(b, "upc_b").select(
         "upc_a", "upc_b", "pair_baskets", "baskets_a", "baskets_b",
