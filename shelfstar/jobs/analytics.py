@@ -52,6 +52,11 @@ def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
     return analytics.promotion_lift(star(spark, root))
 
 
+def promotion_halo(spark: SparkSession, root: str) -> DataFrame:
+    """Per commodity, what unpromoted products sell in baskets that also hold a promoted one."""
+    return analytics.promotion_halo(star(spark, root))
+
+
 def store_weekly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Weekly sales, baskets and shoppers per store."""
     return analytics.store_weekly_sales(star(spark, root))

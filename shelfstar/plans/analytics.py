@@ -210,6 +210,34 @@ def promotion_lift(star: Star, by: str = "commodity") -> DataFrame:
     return out.withColumn("lift", F.try_divide(F.col("promo_avg_units"), F.col("base_avg_units")))
 
 
+def promotion_halo(star: Star, by: str = "commodity") -> DataFrame:
+    """Sales of unpromoted products in baskets that also hold a product promoted in that store and week.
+
+    A product counts as promoted in a basket if any of its lines there is. Lines without a known product
+    can make a basket promoted, but are not sales of any ``by`` value. Lines without a basket are left out.
+    """
+    facts = star.fact_with("product_key", "trade_key").where(F.col("basket") != SENTINEL_ID)
+    bought = facts.groupBy("basket", "product_key").agg(
+        F.bool_or(F.col("trade_key").isNotNull()).alias("promoted"),
+        F.count("*").alias("lines"), F.sum("units").alias("units"),
+        _money_sum().alias("dollar_sales"))
+    # One row per product of a basket, so a basket's rows are bounded by the catalogue.
+    halo = F.bool_or("promoted").over(Window.partitionBy("basket"))
+    plain = (bought.withColumn("halo", halo).where(~F.col("promoted"))
+             .join(star.attributes("product", "product_key", by), "product_key"))
+
+    def in_halo(c: str) -> Column:
+        return F.when(F.col("halo"), F.col(c))
+
+    sales = F.coalesce(F.sum(in_halo("dollar_sales")), F.lit(0)).cast(MONEY_TOTAL)
+    return plain.groupBy(by).agg(
+        F.count_distinct(in_halo("basket")).alias("halo_baskets"),
+        F.coalesce(F.sum(in_halo("lines")), F.lit(0)).alias("halo_lines"),
+        F.coalesce(F.sum(in_halo("units")), F.lit(0)).cast("bigint").alias("halo_units"),
+        sales.alias("halo_dollar_sales"),
+        _ratio(sales, F.sum("dollar_sales")).alias("halo_share"))
+
+
 # ------------------------------------------------------------------------ store and time
 
 def store_weekly_sales(star: Star) -> DataFrame:

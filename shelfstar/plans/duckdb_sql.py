@@ -384,6 +384,19 @@ SELECT commodity, count(*) FILTER (WHERE trade_key IS NOT NULL) AS promo_lines,
            / nullif(avg(units) FILTER (WHERE trade_key IS NULL), 0) AS lift
 FROM fp GROUP BY commodity"""
 
+PROMOTION_HALO_SQL = f"""{_STAR}{_FP},
+promoted AS (SELECT DISTINCT basket, product_key FROM sales_fact WHERE trade_key IS NOT NULL),
+plain AS (SELECT fp.*, basket IN (SELECT basket FROM promoted WHERE basket IS NOT NULL) AS halo FROM fp
+          WHERE basket <> -1 AND NOT EXISTS (SELECT 1 FROM promoted p WHERE p.basket = fp.basket
+                                             AND p.product_key = fp.product_key))
+SELECT commodity, count(DISTINCT basket) FILTER (WHERE halo) AS halo_baskets,
+       count(*) FILTER (WHERE halo) AS halo_lines,
+       CAST(coalesce(sum(units) FILTER (WHERE halo), 0) AS BIGINT) AS halo_units,
+       CAST(coalesce(sum(dollar_sales) FILTER (WHERE halo), 0) AS DECIMAL(22,2)) AS halo_dollar_sales,
+       CAST(coalesce(sum(dollar_sales) FILTER (WHERE halo), 0) AS DOUBLE)
+           / nullif(CAST(sum(dollar_sales) AS DOUBLE), 0) AS halo_share
+FROM plain GROUP BY commodity"""
+
 TOP_PRODUCTS_BY_COMMODITY_SQL = f"""{_STAR}{_FP},
 per AS (SELECT product_key, commodity, upc, brand,
                coalesce(CAST(sum(dollar_sales) AS DECIMAL(22,2)), 0) AS dollar_sales,
@@ -784,6 +797,7 @@ CHECKS: dict[str, str] = {
     "sales_trend": SALES_TREND_SQL,
     "promotion_sales_by_feature_display": PROMOTION_SALES_BY_FEATURE_DISPLAY_SQL,
     "promotion_lift": PROMOTION_LIFT_SQL,
+    "promotion_halo": PROMOTION_HALO_SQL,
     "top_products_by_commodity": TOP_PRODUCTS_BY_COMMODITY_SQL,
     "time_of_day_profile": TIME_OF_DAY_PROFILE_SQL,
     "sales_rollup": SALES_ROLLUP_SQL,

@@ -85,6 +85,7 @@ STAR_REPORTS = {
     "sales_trend": lambda a, s: a.sales_trend(s),
     "promotion_sales_by_feature_display": lambda a, s: a.promotion_sales_by_feature_display(s),
     "promotion_lift": lambda a, s: a.promotion_lift(s),
+    "promotion_halo": lambda a, s: a.promotion_halo(s),
     "top_products_by_commodity": lambda a, s: a.top_products(s),
     "time_of_day_profile": lambda a, s: a.time_of_day_profile(s),
     "sales_rollup": lambda a, s: a.sales_rollup(s),
