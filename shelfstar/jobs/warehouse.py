@@ -6,16 +6,25 @@ folder and return the table read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.jobs.common import products, promotions, star, transactions
 from shelfstar.operators.merge import anti_join
 from shelfstar.plans import gold, incremental, silver
 from shelfstar.plans.gold import DimensionSpec
+from shelfstar.plans.ingest import BronzeLayout, land_new_runs
 from shelfstar.plans.warehouse import Warehouse, with_day_block
-from shelfstar.schemas import SALES_FACT_COLUMNS, SILVER_TRANSACTION_COLUMNS, TRANSACTION_KEY_COLUMNS
+from shelfstar.schemas import (
+    BRONZE_PRODUCTS,
+    BRONZE_PROMOTIONS,
+    BRONZE_TRANSACTIONS,
+    SALES_FACT_COLUMNS,
+    SILVER_TRANSACTION_COLUMNS,
+    TRANSACTION_KEY_COLUMNS,
+)
 from shelfstar.session import catalog_prefix, work_dir
+from shelfstar.sources.bronze import read_bronze
 from shelfstar.sources.catalog import TableStore
 
 
@@ -40,30 +49,37 @@ def _write_dimension(store: TableStore, spec: DimensionSpec, members: DataFrame)
 
 def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Clean all landed transaction lines into the silver transactions table (partitioned by
-    7-day blocks of day) and read it back."""
-    store = _store(spark, "silver_transactions")
-    cleaned = with_day_block(silver.silver_transactions(transactions(spark, root)))
+    7-day blocks of day), store what the build found beside it, and read the table back."""
+    store, raw, seen = _store(spark, "silver_transactions"), transactions(spark, root), Observation()
+    cleaned = with_day_block(silver.silver_transactions(raw, seen=seen))
     store.load_or_merge("silver", "silver_transactions", cleaned, TRANSACTION_KEY_COLUMNS,
                         ["day_block"])
-    return store.read("silver", "silver_transactions").select(*SILVER_TRANSACTION_COLUMNS)
+    built = store.read("silver", "silver_transactions").select(*SILVER_TRANSACTION_COLUMNS)
+    store.save("silver", "silver_transactions_report",
+               silver.build_report(raw, built, silver.transaction_filters(), seen))
+    return built
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
-    """Clean all product snapshots into one current row per UPC and read the table back."""
-    store = _store(spark, "silver_products")
-    store.load_or_merge("silver", "silver_products", silver.silver_products(products(spark, root)),
-                        ["upc"])
-    return store.read("silver", "silver_products")
+    """Clean all product snapshots into one current row per UPC, store what the build found beside the
+    table, and read it back."""
+    store, raw = _store(spark, "silver_products"), products(spark, root)
+    store.load_or_merge("silver", "silver_products", silver.silver_products(raw), ["upc"])
+    built = store.read("silver", "silver_products")
+    store.save("silver", "silver_products_report", silver.build_report(raw, built))
+    return built
 
 
 def silver_promotions(spark: SparkSession, root: str) -> DataFrame:
-    """Clean all landed promotions into one row per (upc, store, week) and read it back."""
-    store = _store(spark, "silver_promotions")
-    store.load_or_merge("silver", "silver_promotions",
-                        silver.silver_promotions(promotions(spark, root)),
+    """Clean all landed promotions into one row per (upc, store, week), store what the build found beside
+    the table, and read it back."""
+    store, raw, seen = _store(spark, "silver_promotions"), promotions(spark, root), Observation()
+    store.load_or_merge("silver", "silver_promotions", silver.silver_promotions(raw, seen),
                         ["upc", "store", "week"], ["week"])
-    t = store.read("silver", "silver_promotions")
-    return t.select("upc", "store", "week", "feature_desc", "display_desc", "geography")
+    built = store.read("silver", "silver_promotions").select(
+        "upc", "store", "week", "feature_desc", "display_desc", "geography")
+    store.save("silver", "silver_promotions_report", silver.build_report(raw, built, seen=seen))
+    return built
 
 
 # ------------------------------------------------------------------------- dimensions
@@ -171,9 +187,14 @@ def sales_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """A first full refresh over every landed batch: silver, dimensions, fact; one row count
-    per table."""
+    """A first full refresh: land every batch and commit the marks, then build silver, dimensions and
+    fact from the landed batches; one row count per table."""
     folder = work_dir(spark, "warehouse")
+    bronze = BronzeLayout(f"{folder}/bronze")
+    land_new_runs(spark, transactions(spark, root), promotions(spark, root), products(spark, root),
+                  bronze)
     wh = Warehouse(spark, folder, prefix=catalog_prefix(folder))
-    wh.refresh(transactions(spark, root), products(spark, root), promotions(spark, root))
+    wh.refresh(read_bronze(spark, bronze.transactions, BRONZE_TRANSACTIONS),
+               read_bronze(spark, bronze.products, BRONZE_PRODUCTS),
+               read_bronze(spark, bronze.promotions, BRONZE_PROMOTIONS))
     return wh.row_counts()

@@ -34,6 +34,13 @@ def null_profile_long(df: DataFrame, table_name: str) -> DataFrame:
         F.col("null_count").cast("bigint").alias("null_count"))
 
 
+def measures(df: DataFrame, counts: dict[tuple[str, str], Column]) -> DataFrame:
+    """Counts taken in one pass over ``df``, as rows of ``measure``, ``item`` and ``value``."""
+    found = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(i).alias("item"),
+                               c.cast("bigint").alias("value")) for (m, i), c in counts.items()])
+    return df.agg(found.alias("found")).select(F.inline("found"))
+
+
 def key_length_check(df: DataFrame, table_name: str, column: str = "upc",
                      length: int = 10) -> DataFrame:
     """Rows of the table, and non-NULL keys whose length is not ``length``. Reports only."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfstar.functions.parsing import (
@@ -35,6 +35,7 @@ from shelfstar.operators.cleaning import (
     impute_mean,
 )
 from shelfstar.operators.dedup import keep_first_by_key, keep_newest_rows, newest_first
+from shelfstar.operators.quality import measures
 from shelfstar.schemas import (
     PROMOTION_KEY_COLUMNS,
     SILVER_TRANSACTION_COLUMNS,
@@ -65,14 +66,21 @@ def _typed_lines(imputed: DataFrame) -> DataFrame:
     )
 
 
+def transaction_filters() -> dict[str, Column]:
+    """The row filters of the silver transactions build, each including the ones before it."""
+    numeric = is_number_text("upc")
+    return {"numeric_upc": numeric,
+            "domain": numeric & F.col("coupon").isNotNull() & F.col("geography").isin(1, 2)}
+
+
 def transaction_stages(raw: DataFrame, mean_by: Sequence[str] = ()) -> list[tuple[str, DataFrame]]:
     """The silver transactions build as named stages, for auditing row counts.
 
     ``mean_by=("batch_id",)`` cleans each landed batch on its own (means per batch).
     """
     imputed = impute_mean(raw, by=mean_by)
-    numeric = imputed.where(is_number_text("upc"))
-    domain = numeric.where(F.col("coupon").isNotNull() & F.col("geography").isin(1, 2))
+    kept = transaction_filters()
+    numeric, domain = imputed.where(kept["numeric_upc"]), imputed.where(kept["domain"])
     typed = _typed_lines(domain)
     newest = keep_newest_rows(typed, TRANSACTION_KEY_COLUMNS, "batch_id")
     deduped = newest.select(*SILVER_TRANSACTION_COLUMNS).distinct()
@@ -91,14 +99,17 @@ def typed_lines(raw: DataFrame, mean_by: Sequence[str] = ()) -> DataFrame:
     return _typed_lines(dict(transaction_stages(raw, mean_by))["domain"])
 
 
-def silver_transactions(raw: DataFrame, mean_by: Sequence[str] = ()) -> DataFrame:
+def silver_transactions(raw: DataFrame, mean_by: Sequence[str] = (),
+                        seen: Observation | None = None) -> DataFrame:
     """Clean landed transaction lines into the silver transactions table.
 
     Means for imputation are taken over the whole input (or per ``mean_by`` group), before any
     row is dropped. For each line key (day, time, store, household, basket, upc), NULL-safe,
-    only rows of its newest batch stay, then identical rows collapse to one.
+    only rows of its newest batch stay, then identical rows collapse to one. ``seen`` counts the rows
+    before they collapse as ``newest_batch``.
     """
-    return transaction_stages(raw, mean_by)[-1][1]
+    newest = _counted(dict(transaction_stages(raw, mean_by))["newest_batch"], seen)
+    return newest.select(*SILVER_TRANSACTION_COLUMNS).distinct()
 
 
 def silver_transactions_with_batch(raw: DataFrame, mean_by: Sequence[str] = ("batch_id",)) -> DataFrame:
@@ -109,19 +120,19 @@ def silver_transactions_with_batch(raw: DataFrame, mean_by: Sequence[str] = ("ba
 
 def row_count_audit(raw: DataFrame, mean_by: Sequence[str] = ()) -> DataFrame:
     """Rows before, after and removed at each cleaning step of the silver transactions build."""
-    counts = None
-    for i, (step, df) in enumerate(transaction_stages(raw, mean_by), start=1):
-        c = df.agg(F.count(F.lit(1)).alias("rows_after")).select(
-            F.lit(i).alias("step_no"), F.lit(step).alias("step"), "rows_after")
-        counts = c if counts is None else counts.unionByName(c)
-    from pyspark.sql import Window
-    w = Window.orderBy("step_no")
-    return counts.select(
-        F.col("step_no").cast("int"), "step",
-        F.coalesce(F.lag("rows_after").over(w), F.col("rows_after")).alias("rows_before"),
-        "rows_after",
-    ).select("step_no", "step", "rows_before", "rows_after",
-             (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
+    filters = transaction_filters()
+    filtered = measures(raw, {("1", "input"): F.count("*"),
+                              ("2", "numeric_upc"): F.count_if(filters["numeric_upc"]),
+                              ("3", "domain"): F.count_if(filters["domain"])})
+    copies = (dict(transaction_stages(raw, mean_by))["newest_batch"]
+              .groupBy(*SILVER_TRANSACTION_COLUMNS).agg(F.count("*").alias("n")))
+    kept = measures(copies, {("4", "newest_batch"): F.coalesce(F.sum("n"), F.lit(0)),
+                             ("5", "dedupe"): F.count("*")})
+    before = F.lag("value", 1).over(Window.orderBy("measure"))  # five rows
+    return filtered.unionByName(kept).select(
+        F.col("measure").cast("int").alias("step_no"), F.col("item").alias("step"),
+        F.coalesce(before, "value").alias("rows_before"), F.col("value").alias("rows_after"),
+        (F.coalesce(before, "value") - F.col("value")).alias("rows_removed"))
 
 
 # --------------------------------------------------------------------------------- products
@@ -160,8 +171,8 @@ def silver_products(raw: DataFrame) -> DataFrame:
 PROMOTION_TIE_BREAK = ["feature_desc", "display_desc", "geography"]
 
 
-def silver_promotions(raw: DataFrame) -> DataFrame:
-    """One cleaned promotion row per (upc, store, week), chosen before range filtering."""
+def promotion_survivors(raw: DataFrame) -> DataFrame:
+    """Per (upc, store, week) the newest landed row, cleaned but not yet range-filtered."""
     filled = fill_defaults(raw, PROMOTION_DEFAULTS)
     typed = filled.select(
         pad_upc(F.trim(F.col("upc"))).alias("upc"),
@@ -170,10 +181,45 @@ def silver_promotions(raw: DataFrame) -> DataFrame:
     )
     survivors = keep_first_by_key(typed, PROMOTION_KEY_COLUMNS,
                                   newest_first("batch_id", PROMOTION_TIE_BREAK))
-    normalized = survivors.select(
+    return survivors.select(
         "upc", "store", "week",
         normalize_label("feature_desc").alias("feature_desc"),
         normalize_label("display_desc").alias("display_desc"),
-        "geography",
+        "geography", "batch_id",
     )
-    return filter_range(normalized)
+
+
+def silver_promotions(raw: DataFrame, seen: Observation | None = None) -> DataFrame:
+    """One cleaned promotion row per (upc, store, week), chosen before range filtering.
+
+    ``seen`` counts the rows before range filtering as ``newest_batch``.
+    """
+    survivors = _counted(promotion_survivors(raw), seen)
+    return filter_range(survivors).drop("batch_id")
+
+
+# ------------------------------------------------------------------------------ build reports
+
+def _counted(df: DataFrame, seen: Observation | None) -> DataFrame:
+    return df if seen is None else df.observe(seen, F.count("*").alias("newest_batch"))
+
+
+def build_report(raw: DataFrame, built: DataFrame, steps: dict[str, Column] | None = None,
+                 seen: Observation | None = None) -> DataFrame:
+    """What a silver build found, as rows of ``measure``, ``item`` and ``value``.
+
+    * ``nulls``: NULL values of each landed column, before cleaning;
+    * ``rows``: rows landed, left by each filter of ``steps``, left when each key keeps its newest batch
+      (counted while the table was written, if ``seen`` is given) and stored;
+    * ``odd_length``: stored product codes that are not ten characters long.
+
+    Tasks that ran again after an executor was lost may be counted twice in ``newest_batch``.
+    """
+    found = measures(raw, {("nulls", c): F.count_if(F.col(c).isNull()) for c in raw.columns}
+                     | {("rows", "input"): F.count("*")}
+                     | {("rows", step): F.count_if(kept) for step, kept in (steps or {}).items()})
+    if seen is not None:
+        found = found.unionByName(raw.sparkSession.createDataFrame(
+            [("rows", "newest_batch", seen.get["newest_batch"])], found.schema))
+    return found.unionByName(measures(built, {
+        ("rows", "stored"): F.count("*"), ("odd_length", "upc"): F.count_if(F.length("upc") != 10)}))

@@ -29,10 +29,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.functions.parsing import pad_upc, parse_integer
-from shelfstar.functions.text import normalize_label
-from shelfstar.operators.cleaning import PROMOTION_DEFAULTS, fill_defaults, filter_range
-from shelfstar.operators.dedup import keep_first_by_key, keep_newest_rows, newest_first
+from shelfstar.operators.cleaning import filter_range
+from shelfstar.operators.dedup import keep_newest_rows
 from shelfstar.operators.merge import anti_join, semi_join
 from shelfstar.plans.gold import (
     DIM_HOUSEHOLD,
@@ -54,7 +52,7 @@ from shelfstar.plans.gold import (
     trade_members,
 )
 from shelfstar.plans.silver import (
-    PROMOTION_TIE_BREAK,
+    promotion_survivors,
     silver_products,
     silver_transactions_with_batch,
 )
@@ -67,6 +65,7 @@ from shelfstar.schemas import (
 from shelfstar.sources.catalog import TableStore
 
 SILVER_TABLES = ["silver_transactions", "silver_products", "silver_promotions"]
+GOLD_TABLES = ["dim_time", "dim_product", "dim_household", "dim_store", "dim_trade", "sales_fact"]
 BLOCK = ["day_block"]
 
 
@@ -74,7 +73,6 @@ def with_day_block(df: DataFrame) -> DataFrame:
     """Add the 7-day block of ``day`` (NULL for a NULL day), the partition column of the
     line-level tables; being a function of ``day`` it is a function of the line key."""
     return df.withColumn("day_block", F.expr("(day - 1) div 7").cast("int"))
-GOLD_TABLES = ["dim_time", "dim_product", "dim_household", "dim_store", "dim_trade", "sales_fact"]
 
 
 @dataclass
@@ -113,21 +111,6 @@ def in_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return table.where(found | F.col(column).isNull() if None in values else found)
 
 
-def promotion_survivors(raw: DataFrame) -> DataFrame:
-    """Per (upc, store, week) the newest landed row, cleaned but not yet range-filtered."""
-    filled = fill_defaults(raw, PROMOTION_DEFAULTS)
-    typed = filled.select(
-        pad_upc(F.trim(F.col("upc"))).alias("upc"), parse_integer("store").alias("store"),
-        "week", "feature_desc", "display_desc", "geography", "batch_id")
-    survivors = keep_first_by_key(typed, PROMOTION_KEY_COLUMNS,
-                                  newest_first("batch_id", PROMOTION_TIE_BREAK))
-    return survivors.select(
-        "upc", "store", "week",
-        normalize_label("feature_desc").alias("feature_desc"),
-        normalize_label("display_desc").alias("display_desc"),
-        "geography", "batch_id")
-
-
 class Warehouse:
     """Silver and gold tables under ``root``, registered in the catalog as
     ``<prefix>silver.<table>`` and ``<prefix>gold.<table>``."""

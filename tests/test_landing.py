@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfstar.jobs import common, ingest
 from shelfstar.plans import silver
-from shelfstar.plans.ingest import BronzeLayout, land_product_snapshot
+from shelfstar.plans.ingest import BronzeLayout, land_new_runs, land_product_snapshot
 from shelfstar.plans.warehouse import Warehouse
 from shelfstar.schemas import BRONZE_TRANSACTIONS, TXN_SOURCE_COLUMNS
 from shelfstar.sources import bronze
@@ -68,6 +69,26 @@ def test_a_product_snapshot_records_its_mark(spark, tiny, tmp_path):
     assert ingest.products_full_extract(spark, tiny).count() > 0
 
 
+def test_marks_change_only_after_all_copies(spark, tiny, tmp_path):
+    txn, promo, prod = (f(spark, tiny) for f in (common.transactions, common.promotions, common.products))
+    layout = BronzeLayout(str(tmp_path))
+    runs = sorted(r[0] for r in txn.select("batch_id").distinct().collect())
+    first = txn.where(F.col("batch_id") <= runs[0])
+    assert land_new_runs(spark, first, promo.where(F.col("batch_id") <= runs[0]),
+                         prod.where(F.col("batch_id") <= f"full_load_{runs[0]}"), layout) == runs[0]
+    marks = tuple(read_marks(spark, layout.marks).first())
+    assert marks[0] == str(first.agg(F.max(F.expr("try_cast(day AS int)"))).first()[0])
+
+    broken = promo.withColumn("store", F.raise_error(F.lit("the source went away")).cast("string"))
+    with pytest.raises(Exception, match="the source went away"):
+        land_new_runs(spark, txn, broken, prod, layout)
+    assert tuple(read_marks(spark, layout.marks).first()) == marks
+
+    assert land_new_runs(spark, txn, promo, prod, layout) == runs[-1]
+    assert land_new_runs(spark, txn, promo, prod, layout) is None
+    assert _rows(bronze.read_bronze(spark, layout.transactions, BRONZE_TRANSACTIONS)) == _rows(txn)
+
+
 def _land_in_two_steps(spark, txn, path):
     batches = sorted(r[0] for r in txn.select("batch_id").distinct().collect())
     cut = batches[len(batches) // 2]

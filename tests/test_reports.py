@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfstar.jobs import common, ingest, warehouse
 from shelfstar.plans import analytics, baskets, segments, silver
+from shelfstar.plans.star import Star
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +96,36 @@ def test_warehouse_refresh_counts_match_queries(spark, tiny):
         common.transactions(spark, tiny)).count()
     assert counts["sales_fact"] == common.star(spark, tiny).fact.count()
     assert len(counts) == 9
+
+
+def test_promotion_halo_by_hand(spark):
+    # Made-up baskets: A is promoted, B never; X is promoted but not a known product.
+    lines = [("A", 1, "4.00"), ("B", 1, "2.00"), ("B", 2, "3.00"), ("X", 3, "1.00"), ("B", 3, "5.00"),
+             ("A", -1, "9.00"), ("B", -1, "9.00")]
+    sold = spark.createDataFrame(lines, "upc string, basket bigint, sales string").selectExpr(
+        "upc", "CAST(sales AS decimal(12,2)) AS dollar_sales", "1 AS units",
+        "timestamp_ntz'1970-01-01 09:05:00' AS time_of_transaction", "1 AS geography", "5 AS week",
+        "7L AS household", "3L AS store", "basket", "30 AS day", "0 AS coupon")
+    known = spark.createDataFrame(
+        [("A", "", "pasta", "", "", ""), ("B", "", "syrups", "", "", "")],
+        "upc string, product_description string, commodity string, brand string, product_size string, "
+        "product_size_standardized string")
+    promoted = spark.createDataFrame(
+        [("A", 3, 5, "", "", 1), ("X", 3, 5, "", "", 1), ("B", 3, 6, "", "", 1)],
+        "upc string, store bigint, week int, feature_desc string, display_desc string, geography int")
+    got = [tuple(r) for r in analytics.promotion_halo(Star(sold, known, promoted)).collect()]
+    assert got == [("syrups", 2, 2, 2, Decimal("7.00"), 0.7)]
+
+
+def test_silver_builds_store_what_they_found(spark, tiny):
+    raw, seen = common.transactions(spark, tiny), Observation()
+    built = silver.silver_transactions(raw, seen=seen)
+    stored = built.collect()
+    report = {(r.measure, r.item): r.value for r in silver.build_report(
+        raw, built, silver.transaction_filters(), seen).collect()}
+    audit = {r.step: r.rows_after for r in silver.row_count_audit(raw).collect()}
+    assert {k: report["rows", k] for k in ("input", "numeric_upc", "domain", "newest_batch")} == {
+        k: v for k, v in audit.items() if k != "dedupe"}
+    assert report["rows", "stored"] == audit["dedupe"] == len(stored)
+    assert report["nulls", "household"] == raw.where("household IS NULL").count()
+    assert warehouse.silver_promotions(spark, tiny).count() > 0
