@@ -5,8 +5,10 @@ conversation and comparing neighbouring outputs shows what each turn adds. A tem
 what it wrote before, when a turn is added, is found the same way and reported, because no stable
 span exists then.
 
-Conversations can be longer than memory. The prefix is therefore rendered over the last
-``WINDOW`` turns; that what a turn adds does not depend on older ones is checked at every step.
+Whole prefixes take memory for the conversation and time that grows with its square. A template whose
+output for a turn does not depend on the turns before can be declared ``turn_local``: its prefixes are
+rendered over the last ``WINDOW`` turns only, so conversations can be longer than memory, and at every
+step it is checked that one turn less gives the same.
 """
 
 from __future__ import annotations
@@ -45,6 +47,12 @@ class Placed(NamedTuple):
 Template = Callable[[list[Turn]], str]
 
 
+def turn_local(template: Template) -> Template:
+    """Declare that what a turn adds to the output does not depend on the turns before it."""
+    template.turn_local = True
+    return template
+
+
 def escape(text: str) -> str:
     """Make control strings harmless: ``<|`` gets a backslash, ``<\\|`` one more, and so on."""
     return re.sub(r"<(\\*)\|", r"<\1\\|", text)
@@ -54,6 +62,7 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+@turn_local
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: role and text of every turn between start and end marks."""
     return "".join(f"{START}{escape(role).replace(chr(10), ' ')}\n{escape(text)}{END}\n"
@@ -72,10 +81,11 @@ def place_turn(template: Template, before: list[Turn], turn: Turn) -> Placed:
 
 
 def place_turns(template: Template, turns: Iterator[Turn]) -> Iterator[Placed]:
-    before: deque[Turn] = deque(maxlen=WINDOW)
+    local = getattr(template, "turn_local", False)
+    before: deque[Turn] = deque(maxlen=WINDOW if local else None)
     for turn in turns:
         found = place_turn(template, list(before), turn)
-        if len(before) > 1 and place_turn(template, list(before)[1:], turn) != found:
+        if local and len(before) > 1 and place_turn(template, list(before)[1:], turn) != found:
             found = found._replace(rewrites=True)
         yield found
         before.append(turn)
@@ -112,7 +122,8 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
     ``text_start`` and ``text_end`` are the place of the turn's own text in ``formatted``; ``loss``
     is true for assistant turns. Turns are ordered by ``turn`` (nulls first), then role and
     text; repeated rows are repeated turns. Null roles and texts are empty. Rows of one conversation
-    stream through one task in order and are never held together.
+    stream through one task in order; they are held together only for templates that are not declared
+    ``turn_local``.
     """
 
     def rows(found: Iterator[dict]) -> Iterator[dict]:

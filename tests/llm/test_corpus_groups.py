@@ -133,6 +133,21 @@ def test_rewriting_templates_are_found():
     assert [p.rewrites for p in chat_format.place_turns(counted, iter(turns))][1:] == [True] * 3
 
 
+def test_templates_see_the_whole_conversation():
+    turns = [Turn("assistant" if i % 2 else "user", f"text {i}") for i in range(9)]  # made up
+
+    def numbered(turns):
+        assert turns[0].role == "user"
+        return "".join(f"{i}. {t.text}\n" for i, t in enumerate(turns))
+
+    places = list(chat_format.place_turns(numbered, iter(turns)))
+    assert "".join(p.added for p in places) == numbered(turns)
+    assert not any(p.rewrites for p in places)
+    last_six = lambda turns: "".join(f"{t.text}\n" for t in turns[-6:])
+    assert [p.rewrites for p in chat_format.place_turns(last_six, iter(turns))] == [False] * 6 + [
+        True] * 3
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pipeline_stages(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
