@@ -8,6 +8,10 @@ their places by their rank within their length, so the work on the corpus stays
 A filling is searched by branch and bound: items are tried from the longest down, so fillings that
 another one dominates are not built, and a branch ends when it can't waste less than the best
 filling so far. The first descent is the best-fit choice and serves as incumbent.
+
+The plan made of these fillings is in turn the incumbent of a search over whole plans. While it has more
+sequences than its tokens need, ever more of its last sequences are opened again, and other fillings are
+tried for them until their documents fit one sequence less.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +35,8 @@ CAPACITY = 2048
 END_ID = 0
 #: Branches looked at for one filling. Fewer waste more room; every document is packed anyway.
 BRANCHES = 300
+#: Branches looked at each time that sequences are opened again, and for a whole plan.
+REOPENED_BRANCHES, PLAN_BRANCHES = 5_000, 100_000
 
 
 def best_filling(counts: np.ndarray, room: int) -> list[tuple[int, int]]:
@@ -58,6 +65,103 @@ def best_filling(counts: np.ndarray, room: int) -> list[tuple[int, int]]:
     return best
 
 
+def fillings(counts: np.ndarray, room: int, waste: int,
+             steps: Iterator[int]) -> Iterator[dict[int, int]]:
+    """All fillings of ``room`` that waste at most ``waste`` and leave out no document that still fits.
+
+    Those with longer documents come first. Ends early when ``steps`` does.
+    """
+    lengths = [n for n in np.flatnonzero(counts[:room + 1]).tolist()[::-1] if n]
+    held = [int(counts[n]) for n in lengths]
+    reach = np.cumsum([n * k for n, k in zip(lengths[::-1], held[::-1])])[::-1].tolist()
+    chosen: dict[int, int] = {}
+
+    def search(room: int, start: int) -> Iterator[dict[int, int]]:
+        for i in range(start, len(lengths)):
+            if room - reach[i] > waste:
+                break
+            for n in range(min(held[i], room // lengths[i]), 0, -1):
+                if next(steps, None) is None:
+                    return
+                chosen[lengths[i]] = n
+                yield from search(room - n * lengths[i], i + 1)
+                del chosen[lengths[i]]
+        if room <= waste:
+            left = (n for n, k in zip(lengths[::-1], held[::-1]) if k > chosen.get(n, 0))
+            if next(left, room + 1) > room:
+                yield dict(chosen)
+
+    return search(room, 0)
+
+
+def refill(counts: np.ndarray, sequences: int,
+           steps: Iterator[int]) -> list[dict[int, int]] | None:
+    """Fillings that place all documents in ``sequences`` sequences, if the search finds some."""
+    capacity = len(counts) - 1
+    waste = sequences * capacity - int(counts @ np.arange(capacity + 1))
+    if waste < 0:
+        return None
+
+    def place(filling: dict[int, int], sign: int) -> None:
+        nonlocal waste
+        for length, n in filling.items():
+            counts[length] -= sign * n
+        waste -= sign * (capacity - sum(length * n for length, n in filling.items()))
+
+    def choices() -> Iterator[dict[int, int]]:
+        """Fillings for the longest open document, which some sequence must hold."""
+        longest = int(np.flatnonzero(counts)[-1])
+        counts[longest] -= 1
+        others = fillings(counts, capacity - longest, waste, steps)
+        counts[longest] += 1
+        return ({**other, longest: other.get(longest, 0) + 1} for other in others)
+
+    plan: list[dict[int, int]] = []
+    open_, failed = [choices()], set()
+    while open_:
+        filling = next(open_[-1], None) if next(steps, None) is not None else None
+        if filling is None:
+            failed.add(hash((waste, counts.tobytes())))
+            open_.pop()
+            if plan:
+                place(plan.pop(), -1)
+            continue
+        place(filling, 1)
+        if not counts.any():
+            return [*plan, filling]
+        if hash((waste, counts.tobytes())) in failed:
+            place(filling, -1)
+        else:
+            plan.append(filling)
+            open_.append(choices())
+    return None
+
+
+def fewer_sequences(plan: list[tuple[dict[int, int], int]],
+                    capacity: int) -> list[tuple[dict[int, int], int]]:
+    """The plan (fillings, and how often each is used), with fewer sequences where that is found."""
+    used = sum(times for _, times in plan)
+    tokens = sum(length * n * times for filling, times in plan for length, n in filling.items())
+    steps, reopened = iter(range(PLAN_BRANCHES)), 2
+    while used > -(-tokens // capacity) and reopened < 2 * used:
+        kept, counts = plan[:], np.zeros(capacity + 1, dtype=np.int64)
+        missing = last = min(reopened, used)
+        while missing:
+            filling, times = kept.pop()
+            taken = min(times, missing)
+            for length, n in filling.items():
+                counts[length] += n * taken
+            if times > taken:
+                kept.append((filling, times - taken))
+            missing -= taken
+        found = refill(counts, last - 1, islice(steps, REOPENED_BRANCHES))
+        if found is None:
+            reopened *= 2
+        else:
+            plan, used = kept + [(filling, 1) for filling in found], used - last + len(found)
+    return plan
+
+
 def plan_sequences(counts: np.ndarray) -> pd.DataFrame:
     """Fill sequences of ``len(counts) - 1`` tokens; ``counts[n]`` documents have n tokens.
 
@@ -65,22 +169,24 @@ def plan_sequences(counts: np.ndarray) -> pd.DataFrame:
     every one of ``times`` sequences from ``sequence`` on, from ``offset`` on.
     """
     counts, taken = counts.copy(), np.zeros_like(counts)
-    capacity, sequence, rows = len(counts) - 1, 0, []
+    capacity, sequence, plan, rows = len(counts) - 1, 0, [], []
     for longest in range(capacity, 0, -1):
         while counts[longest]:
             counts[longest] -= 1
             filling = dict(best_filling(counts, capacity - longest))
             counts[longest] += 1
             filling[longest] = filling.get(longest, 0) + 1
-            lengths, each = np.array(sorted(filling.items())).T
-            times = int((counts[lengths] // each).min())
-            offset = 0
-            for length, n in zip(lengths.tolist(), each.tolist()):
-                rows.append((length, int(taken[length]), n, times, sequence, offset))
-                taken[length] += n * times
+            times = min(int(counts[length]) // n for length, n in filling.items())
+            for length, n in filling.items():
                 counts[length] -= n * times
-                offset += n * length
-            sequence += times
+            plan.append((filling, times))
+    for filling, times in fewer_sequences(plan, capacity):
+        offset = 0
+        for length, n in sorted(filling.items()):
+            rows.append((length, int(taken[length]), n, times, sequence, offset))
+            taken[length] += n * times
+            offset += n * length
+        sequence += times
     return pd.DataFrame(rows, columns=["length", "first", "each", "times", "sequence", "offset"])
 
 
