@@ -1,9 +1,10 @@
 """Near-duplicate documents from an inverted join on MinHash coordinates.
 
-Every distinct shingle set is posted under each pair of coordinate and value of its signature. Sets
-that are similar enough share at least ``MATCHES`` coordinates, so they share one of the few rarest
-postings of each (the prefix); frequent postings, such as those of a passage that thousands of
-documents quote, are skipped unless a set consists of little else.
+Texts are told apart by their shingle sets, not by ``doc_id``, which may be repeated. Every distinct
+shingle set is posted under each pair of coordinate and value of its signature. Sets that are similar
+enough share at least ``MATCHES`` coordinates, so they share one of the few rarest postings of each
+(the prefix); frequent postings, such as those of a passage that thousands of documents quote, are
+skipped unless a set consists of little else.
 
 The remaining lists can still hold large groups of near copies. They are not expanded into pairs:
 
@@ -35,24 +36,31 @@ PREFIX = COORDINATES - MATCHES + 1
 BLOCK_BYTES = 16 << 20
 
 
+def text_hash():
+    """Tells apart the texts of rows that repeat an id."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def signed_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``print`` of the shingle set, and its ``signature``."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, a 128-bit ``print`` of the shingle set, and its
+    ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             sets = [shingle_set(t) for t in rows.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(map(len, sets), pa.int64()),
+                [rows.column("doc_id"), rows.column("text_hash"),
+                 pa.array(map(len, sets), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets],
                           pa.binary()),
                  pa.array([signature(s).view(np.int32) if len(s) else None for s in sets],
                           pa.list_(pa.int32()))],
-                ["doc_id", "n_shingles", "print", "signature"])
+                ["doc_id", "text_hash", "n_shingles", "print", "signature"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(
-        sign, "doc_id long, n_shingles long, print binary, signature array<int>")
+                        F.col("text").cast("string").alias("text"), text_hash().alias("text_hash"))
+    return texts.mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, print binary, "
+                                  "signature array<int>")
 
 
 def prefix_lists(sets: DataFrame) -> DataFrame:
@@ -202,51 +210,69 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
-
-    Documents are linked when their sets of five-word shingles share at least ``percent`` hundredths
-    of their union. A component is named by its smallest ``doc_id``, and that document is kept.
-    Documents without words, and rows without id, are linked with nothing and kept. Rows that repeat
-    an id stay together.
-    """
+def grouped_texts(docs: DataFrame, percent: int) -> DataFrame:
+    """``near_duplicates`` with the ``text_hash`` of every row."""
     signed = store(signed_documents(docs), "signatures")
+    own = F.struct("doc_id", "text_hash")
     sets = store(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print")
-                 .agg(F.min("doc_id").alias("id"), F.count("*").alias("n"),
-                      F.first("signature").alias("signature")), "shingle-sets")
+                 .agg(F.min(own).alias("first"), F.count("*").alias("n"),
+                      F.first("signature").alias("signature"))
+                 .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
     lists = store(prefix_lists(sets), "postings")
     compared = lists.select("id").distinct()
-    signatures = store(sets.join(compared, "id").select("id", "signature"), "compared-signatures")
-    texts = store(docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-                  .join(signatures.select("id"), "id").dropDuplicates(["id"]), "compared-texts")
+    signatures = store(sets.join(compared, "id").select("id", "first", "signature"),
+                       "compared-signatures")
+    texts = store(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                              text_hash().alias("text_hash"))
+                  .join(signatures.select("id", "first.*"), ["doc_id", "text_hash"])
+                  .select("id", "text").dropDuplicates(["id"]), "compared-texts")
 
     links = store(confirmed(first_pairs(lists, signatures), texts, percent), "first-links")
     groups = components(links)
     more = remaining_links(open_groups(lists, groups), texts, percent)
     groups = components(groups.toDF("a", "b").union(more))
 
-    copies = store(sets.where("n > 1").select("print", F.col("id").alias("first_id")), "copies")
-    first = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id"))
-    named = (signed.select("doc_id", "n_shingles", "print").join(copies, "print", "left")
-             .select("doc_id", "n_shingles", first.alias("id")))
-    component = F.coalesce("component", "id")
-    return named.join(groups, "id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    # A group is named by the first of its documents; its smallest set number says nothing of them.
+    members = (groups.union(groups.select("component", "component").distinct())
+               .join(signatures.select("id", "first"), "id"))
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
+    led = members.join(leaders, "component").select("id", "leader")
+    shared = store(sets.join(led, "id", "left").where("n > 1 OR leader IS NOT NULL")
+                   .select("print", F.coalesce("leader", "first").alias("leader")), "leaders")
+    leader = F.coalesce("leader", own)
+    return signed.drop("signature").join(shared, "print", "left").select(
+        "doc_id", "text_hash", "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), leader["doc_id"]).alias("component_id"),
+        (F.col("doc_id").isNull() | (leader == own)).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
+
+    Documents are linked when their sets of five-word shingles share at least ``percent`` hundredths
+    of their union. A component is named by its smallest ``doc_id``, and that document is kept.
+    Documents without words, and rows without id, are linked with nothing and kept. Where an id is
+    repeated with different texts, each text is a document of its own.
+    """
+    return grouped_texts(docs, percent).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest id stays.
 
-    Of rows that repeat an id and its text, one stays. Rows without id all stay.
+    Of rows that repeat an id and its text, one stays. Rows without id all stay. Where an id is
+    repeated with different texts, only those that copy another text go.
     """
-    dropped = near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct()
-    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = store(grouped_texts(docs, percent).where("NOT kept")
+                    .select("doc_id", F.col("text_hash").alias("_text_hash")).distinct(), "dropped")
     repeated = (docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
                 .where("n > 1").select("doc_id"))
-    return rest.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        rest.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-        .dropDuplicates(["doc_id", "text"]))
+    single = (docs.join(repeated, "doc_id", "left_anti")
+              .join(dropped.select("doc_id"), "doc_id", "left_anti"))
+    several = (docs.join(repeated, "doc_id", "left_semi").withColumn("_text_hash", text_hash())
+               .join(dropped, ["doc_id", "_text_hash"], "left_anti"))
+    return single.select(*docs.columns).unionByName(
+        several.select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

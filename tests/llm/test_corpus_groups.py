@@ -63,6 +63,17 @@ def test_one_document_of_each_group_stays(spark):
         [(3, text), (7, "other"), (7, "another"), (8, None), (None, text), (None, text)], key=str)
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    one, two, three = (" ".join(f"{k}{i}" for i in range(80)) for k in ("one", "two", "three"))
+    rows = [(3, one), (7, one + " more"), (7, "a text without any copy"), (5, two), (5, three),
+            (6, two + " more"), (8, three + " more"), (9, one + " again"), (9, one + " and again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, left)) == sorted([rows[0], rows[2], rows[3], rows[4]])
+    same_id = docs.where("doc_id = 9")
+    assert near_duplicates.drop_near_duplicates(same_id).count() == 1
+
+
 def test_groups_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).count() == 0
