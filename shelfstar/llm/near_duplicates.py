@@ -29,8 +29,8 @@ from shelfstar.llm.shingles import COORDINATES, shingle_set, signature, similar
 from shelfstar.llm.tables import read_table, store, text_slices
 
 #: Coordinates that a pair must share to be compared. At a similarity of 0.8, 51 of 64 are
-#: expected, and fewer than 38 occur once in a hundred thousand pairs.
-MATCHES = 38
+#: expected, and fewer than 36 occur in 4 of a million pairs.
+MATCHES = 36
 PREFIX = COORDINATES - MATCHES + 1
 #: Text bytes in one block of an area whose components are compared.
 BLOCK_BYTES = 16 << 20

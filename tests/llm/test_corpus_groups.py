@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -74,6 +75,11 @@ def test_texts_that_share_an_id_are_told_apart(spark):
     assert near_duplicates.drop_near_duplicates(same_id).count() == 1
 
 
+def test_few_similar_pairs_are_missed():
+    missed = sum(math.comb(64, k) * 0.8**k * 0.2**(64 - k) for k in range(near_duplicates.MATCHES))
+    assert near_duplicates.COORDINATES == 64 and missed < 1e-5
+
+
 def test_groups_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).count() == 0
