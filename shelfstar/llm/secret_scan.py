@@ -66,7 +66,8 @@ ANY: Query = frozenset([frozenset()])
 
 
 def _trigrams(text: str) -> frozenset[str]:
-    return frozenset(text[i:i + 3] for i in range(len(text) - 2))
+    """The trigrams that an index can hold: those of ASCII characters."""
+    return frozenset(t for i in range(len(text) - 2) if (t := text[i:i + 3]).isascii())
 
 
 def _weakest(query: Iterable[frozenset[str]]) -> list[frozenset[str]]:
@@ -149,8 +150,7 @@ def _compiled(rules: tuple[Rule, ...]) -> tuple[list[re.Pattern], list[Query], n
     queries = [trigram_query(r.pattern) for r in rules]
     wanted = np.zeros(1 << 24, dtype=bool)
     for trigram in {t for q in queries for every in q for t in every}:
-        if trigram.isascii():
-            wanted[int.from_bytes(trigram.encode())] = True
+        wanted[int.from_bytes(trigram.encode())] = True
     return [re.compile(r.pattern, r.flags) for r in rules], queries, wanted
 
 
