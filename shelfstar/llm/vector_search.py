@@ -157,7 +157,7 @@ def few_of_equal(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarray:
 _TOP = "query_id long, vec_id long, score double"
 
 
-def _merged(found: DataFrame, k: int) -> DataFrame:
+def merged(found: DataFrame, k: int) -> DataFrame:
     """The ``k`` best of each query's partial results."""
     best = F.slice(F.array_sort(F.collect_list(F.struct(
         (-F.col("score")).alias("order"), F.col("vec_id"), F.col("score")))), 1, k)
@@ -181,7 +181,7 @@ def nearest_to_few(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarra
         if len(best):
             yield pa.RecordBatch.from_pandas(best, preserve_index=False)
 
-    return _merged(vectors.select("vec_id", "vector").mapInArrow(compare, _TOP), k)
+    return merged(vectors.select("vec_id", "vector").mapInArrow(compare, _TOP), k)
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
@@ -285,7 +285,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
     found = (dealt(visited, "query_block", "row_block").groupBy(key)
              .cogroup(dealt(rows, "row_block", "query_block").groupBy(key))
              .applyInPandas(search, _TOP))
-    return _merged(found, k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    return merged(found, k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
 def _calibrated(tree: Tree, wanted: DataFrame, rows: DataFrame, k: int) -> int:
