@@ -162,7 +162,9 @@ def remaining_links(rows: DataFrame, texts: DataFrame, percent: int) -> DataFram
                     label[label == label[i]] = label[k]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    return dealt.groupBy("area", "kind", "i", "j").applyInPandas(link, "a long, b long")
+    # Else the blocks of an area would stay where the join on it has put them, in one task.
+    cell = ["area", "kind", "i", "j"]
+    return dealt.repartition(*cell).groupBy(*cell).applyInPandas(link, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:

@@ -14,6 +14,8 @@ there, so words repeat and each distinct one is encoded once per worker.
 from __future__ import annotations
 
 import functools
+import hashlib
+import math
 import os
 from array import array
 from collections.abc import Iterator
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 from shelfstar.llm.tables import read_table, text_slices
 
 SPACE = "▁"
-#: Words, and checked pairs, that a worker remembers.
-REMEMBERED = 400_000
+#: Words, and checked pairs, that a worker remembers: about 60 MB.
+REMEMBERED = 200_000
 
 
 class PieceEncoder:
@@ -56,29 +58,68 @@ class PieceEncoder:
         self.spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.prefixes: dict[str, int] = {}
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
-
-    def merge(self, text: str) -> list[str]:
-        """Merge characters, best score first and leftmost among equals."""
-        parts = list(text)
-        while True:
+        self.edges: dict[str, tuple[list, list] | None] = {}
+        self.pairs: dict[str, bool] = {}
+
+    def merged_edges(self, piece: str) -> tuple[list, list] | None:
+        """How the last and the first part of ``piece`` grow while its characters are merged, best
+        score first and leftmost among equals; None if they don't end as one piece.
+
+        Every part comes with the lowest score that must merge before it grows on.
+        """
+        parts = list(piece)
+        last, first, low_last, low_first = [], [], math.inf, math.inf
+        while len(parts) > 1:
             best, at = None, -1
             for i in range(len(parts) - 1):
                 score = self.scores.get(parts[i] + parts[i + 1])
                 if score is not None and (best is None or score > best):
                     best, at = score, i
             if at < 0:
-                return parts
+                return None
+            low_last, low_first = min(low_last, best), min(low_first, best)
+            if at == len(parts) - 2:
+                last.append((parts[-1], low_last))
+                low_last = math.inf
+            if at == 0:
+                first.append((parts[0], low_first))
+                low_first = math.inf
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return [*last, (piece, -math.inf)], [*first, (piece, -math.inf)]
+
+    def edges_of(self, piece: str) -> tuple[list, list] | None:
+        try:
+            return self.edges[piece]
+        except KeyError:
+            found = self.merged_edges(piece)
+            if piece in self.ids:
+                self.edges[piece] = found
+            return found
 
     def fits(self, before: str, piece: str) -> bool:
-        """Whether the two pieces stay as they are when their characters are merged anew."""
-        known = self.pairs.get((before, piece))
-        if known is None:
-            known = self.merge(before + piece) == ([before, piece] if before else [piece])
-            if len(self.pairs) < REMEMBERED:
-                self.pairs[before, piece] = known
-        return known
+        """Whether the two pieces stay as they are when their characters are merged anew.
+
+        They do unless a part at the end of the one and a part at the start of the other merge before
+        either of them grows. Of equal scores, the leftmost merges first.
+        """
+        right = self.edges_of(piece)
+        if not before or right is None:
+            return right is not None
+        left, right = self.edges_of(before)[0], right[1]
+        i = j = 0
+        (a, low_a), (b, low_b) = left[0], right[0]
+        while True:
+            score = self.scores.get(a + b)
+            if score is not None and score > low_a and score >= low_b:
+                return False
+            if low_a >= low_b:
+                i += 1
+                if i == len(left):
+                    return True
+                a, low_a = left[i]
+            else:
+                j += 1
+                b, low_b = right[j]
 
     def longest(self, text: str, at: int) -> int:
         """End of the longest piece that starts at ``at``; a character in no piece stands alone."""
@@ -96,7 +137,7 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``, in which spaces are already marked."""
-        n = len(text)
+        n, known = len(text), self.pairs
         failed = bytearray(n // 8 + 1)
         pieces: list[str] = []
         before, at = "", 0
@@ -104,8 +145,15 @@ class PieceEncoder:
         while at < n:
             while end > at:
                 piece = text[at:end]
-                if not failed[end >> 3] >> (end & 7) & 1 and self.fits(before, piece):
-                    break
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    pair = before + "\n" + piece
+                    fits = known.get(pair)
+                    if fits is None:
+                        fits = self.fits(before, piece)
+                        if len(known) < REMEMBERED:
+                            known[pair] = fits
+                    if fits:
+                        break
                 end = at + self.shorter(piece)
             if end > at:
                 pieces.append(piece)
@@ -165,6 +213,20 @@ def encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
+def encoded(batches: Iterator[pa.RecordBatch],
+            model_file: str) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Document ids, and the token ids of their texts, a few megabytes of text at a time."""
+    own = encoder(model_file)
+    for rows in text_slices(batches):
+        yield rows.column("doc_id"), [own.encode(t) if t else b""
+                                      for t in rows.column("text").to_pylist()]
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                       F.col(text_col).cast("string").alias("text"))
+
+
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (all ids of the whole text; a null or empty text has none).
@@ -174,17 +236,13 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id",
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(model_file)
-        for rows in text_slices(batches):
-            found = [own.encode(t) if t else b"" for t in rows.column("text").to_pylist()]
+        for doc_ids, found in encoded(batches, model_file):
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(
                 np.frombuffer(b"".join(found), dtype=np.int32)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([doc_ids, ids], ["doc_id", "ids"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return _texts(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 @functools.lru_cache(maxsize=2)
@@ -204,11 +262,33 @@ def decode_ids(ids: Column, model_file: str) -> Column:
     return decode(ids)
 
 
+def round_trips(docs: DataFrame, model_file: str) -> DataFrame:
+    """Token count, digest of the ids and digest of the decoded text of every document.
+
+    Each text is encoded and decoded in one pass, so its ids never leave the task.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = decoder(model_file)
+        written = list(map(str, range(model.get_piece_size())))
+        for doc_ids, found in encoded(batches, model_file):
+            columns = [[], [], []]
+            for own in found:
+                ids = array("i", own).tolist()
+                columns[0].append(len(ids))
+                for column, text in ((columns[1], ",".join(map(written.__getitem__, ids))),
+                                     (columns[2], model.decode(ids))):
+                    column.append(hashlib.sha256(text.encode()).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string())
+                                                              for c in columns[1:])],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return _texts(docs, "doc_id", "text").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Token count, digest of the ids and digest of the decoded text of every document."""
-    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_documents(read_table(spark, folder, "documents"), model_file)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), model_file), 256).alias("decoded_sha256"))
+    """``round_trips`` of the ``documents`` table."""
+    return round_trips(read_table(spark, folder, "documents"),
+                       os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

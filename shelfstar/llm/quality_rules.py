@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from shelfstar.llm.tables import read_table, store
 
 #: Rows on which the rules are timed. Only their order depends on the sample.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
+REPEATS = 2
 WINDOW = 8
 
 
@@ -107,16 +108,30 @@ RULES = (
 
 def ordered_rules(docs: DataFrame, rules: Sequence[Rule] = RULES,
                   text_col: str = "text") -> list[Rule]:
-    """The rules by rejections per second on ``SAMPLE_ROWS`` documents, best first."""
-    sample = store(docs.select(F.col(text_col).cast("string").alias("text")).limit(SAMPLE_ROWS),
-                   "quality-sample")
-    own = measures(F.col("text"), words(F.col("text")))
+    """The rules by rejections per second on about ``SAMPLE_ROWS`` documents, best first.
+
+    The sample comes from all parts of the table. Every rule runs ``REPEATS`` times, the first of which
+    also compiles it; its cost is the shortest time, less that of reading the words alone.
+    """
+    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
+    text = F.col(text_col).cast("string")
+    sample = store(docs.select(text.alias("text"), words(text).alias("words"))
+                   .sample(share, seed=5).coalesce(1), "quality-sample")
+
+    def run(value: Column) -> tuple[float, float]:
+        times = []
+        for _ in range(REPEATS):
+            began = time.perf_counter()
+            share = sample.agg(F.avg(value.cast("int")), F.sum(F.size("words"))).first()[0] or 0.0
+            times.append(time.perf_counter() - began)
+        return share, min(times)
+
+    own = measures(F.col("text"), F.col("words"))
+    _, reading = run(F.length("text") < 0)
     rate = {}
     for rule in rules:
-        rejected = sample.agg(F.avg(rule.fails(own).cast("int")))
-        began = time.perf_counter()
-        share = rejected.first()[0] or 0.0
-        rate[rule] = share / (time.perf_counter() - began)
+        share, seconds = run(rule.fails(own))
+        rate[rule] = share / max(1e-3, seconds - reading)
     return sorted(rules, key=lambda r: -rate[r])
 
 
@@ -131,8 +146,9 @@ def rejected_by(rules: Sequence[Rule], own: Mapping[str, Column]) -> Column:
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents that no rule rejects, with all their columns; repeated rows stay."""
-    own = measures(F.col("text"), words(F.col("text")))
-    return docs.where(rejected_by(ordered_rules(docs, rules), own).isNull())
+    ordered = ordered_rules(docs, rules)
+    return docs.where(_let(words(F.col("text")), lambda own: rejected_by(
+        ordered, measures(F.col("text"), own))).isNull())
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +162,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     base_failed = F.lit(False)
     for rule in BASE_RULES:
         base_failed = base_failed | rule.fails(own)
-    rejected = rejected_by(rules, own)
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                            "n_repeat_words", base_failed.alias("base_failed"),
-                           rejected.isNull().alias("kept"), rejected.alias("rejected_by"))
+                           rejected_by(rules, own).isNull().alias("kept"),
+                           rejected_by(RULES, own).alias("rejected_by"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.llm.tables import read_table, store
 
-#: Vectors on which the tree is fitted; all vectors are indexed.
+#: Vectors, give or take a few hundredths, on which the tree is fitted; all vectors are indexed.
 SAMPLE_VECTORS = 30_000
 #: Queries whose true neighbours calibrate the number of visits.
 CALIBRATION_QUERIES = 200
@@ -166,6 +166,12 @@ def merged(found: DataFrame, k: int) -> DataFrame:
             .select("query_id", (F.col("rank") + 1).alias("rank"), "row.vec_id", "row.score"))
 
 
+def sampled(vectors: DataFrame, total: int) -> DataFrame:
+    """About ``SAMPLE_VECTORS`` rows from everywhere in the table, chosen by a hash of their ids."""
+    share = int(min(1.0, SAMPLE_VECTORS / total) * (1 << 32))
+    return vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 32)) < share)
+
+
 def nearest_to_few(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray,
                    k: int) -> DataFrame:
     """Exact neighbours of a bounded number of queries among all vectors."""
@@ -206,9 +212,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
     size, total, length = lengths
     good = good.where(F.size("vector") == size)
 
-    part = min(1.0, 1.2 * SAMPLE_VECTORS / total)
-    sample = np.array([r[0] for r in good.sample(part, seed=7).limit(SAMPLE_VECTORS)
-                       .select("vector").collect()] or [good.first()["vector"]])
+    sample = np.array([r[0] for r in sampled(good, total).select("vector").collect()]
+                      or [good.first()["vector"]])
     tree = Tree(sample, max(1, total // LEAF_ROWS), length)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
