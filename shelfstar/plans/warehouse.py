@@ -15,17 +15,19 @@ the newest batch, so the set of pending batches is handled at once:
 * silver products: one current row per UPC, newest snapshot first;
 * silver promotions (partitioned by ``week``): per (upc, store, week) the newest survivor wins,
   and a key whose newest survivor is out of range has no row;
-* dimensions grow insert-only, new members numbered after the current maximum key;
+* dimensions grow insert-only, new members numbered after the current maximum key and stored as a
+  partition of their own;
 * the fact (also partitioned by ``day_block``) is upserted on ``transaction_key`` for the
   touched line keys, plus the lines whose product or promotion member arrived in this refresh,
-  rewriting only the blocks holding them.
+  rewriting only the blocks holding them. Two small tables name the blocks in which lines wait for a
+  product or promotion, so a refresh reads no older lines unless such a member arrives.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,10 @@ from shelfstar.plans.gold import (
     Dimensions,
     DimensionSpec,
     build_dimension,
-    extend_dimension,
     fact_grain,
     household_members,
     max_key,
+    overwrite_attributes,
     product_members,
     resolve_keys,
     store_members,
@@ -62,7 +64,8 @@ from shelfstar.schemas import (
     SILVER_TRANSACTION_COLUMNS,
     TRANSACTION_KEY_COLUMNS,
 )
-from shelfstar.sources.catalog import TableStore
+from shelfstar.sources.catalog import TableStore, in_partitions
+from shelfstar.sources.present import read_if_present
 
 SILVER_TABLES = ["silver_transactions", "silver_products", "silver_promotions"]
 GOLD_TABLES = ["dim_time", "dim_product", "dim_household", "dim_store", "dim_trade", "sales_fact"]
@@ -87,7 +90,7 @@ class Load:
 
 
 LOAD_SCHEMA = ("number int, finished boolean, full boolean, transactions array<string>, "
-               "products array<string>, promotions array<string>, last_keys map<string,bigint>")
+               "products array<string>, promotions array<string>")
 
 
 @dataclass
@@ -101,14 +104,9 @@ class RefreshResult:
         return bool(self.transactions_batches or self.products_batches or self.promotions_batches)
 
 
-def in_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of a table in the partitions that ``rows`` touch, as a filter on their values.
-
-    There is one value per stored week, and literals let the scan skip all other folders.
-    """
-    values = [r[0] for r in rows.select(column).distinct().collect()]
-    found = F.col(column).isin([v for v in values if v is not None])
-    return table.where(found | F.col(column).isNull() if None in values else found)
+def blocks_of(lines: DataFrame) -> list[tuple]:
+    """The blocks that lines lie in: at most one per stored week."""
+    return [tuple(r) for r in lines.select(*BLOCK).distinct().collect()]
 
 
 class Warehouse:
@@ -129,9 +127,8 @@ class Warehouse:
 
     def applied_batches(self, source: str) -> DataFrame:
         schema = "source string, batch_id string"
-        try:
-            log = self.spark.read.schema(schema).parquet(self._log_path)
-        except Exception:
+        log = read_if_present(lambda: self.spark.read.schema(schema).parquet(self._log_path))
+        if log is None:
             log = self.spark.createDataFrame([], schema)
         return log.where(F.col("source") == source).select("batch_id")
 
@@ -150,16 +147,15 @@ class Warehouse:
     # ------------------------------------------------------------------- loads in progress
     def _last_load(self, finished: bool) -> Row | None:
         """The latest started, or finished, load; the log has two rows per refresh."""
-        path = f"{self.root}/_loads"
-        try:
-            log = self.spark.read.schema(LOAD_SCHEMA).parquet(path)
-        except AnalysisException:  # nothing has been loaded yet
+        log = read_if_present(lambda: self.spark.read.schema(LOAD_SCHEMA).parquet(
+            f"{self.root}/_loads"))
+        if log is None:  # nothing has been loaded yet
             return None
         return log.where(F.col("finished") == finished).orderBy(F.desc("number")).first()
 
-    def _record_load(self, load: Load, finished: bool, last_keys: dict[str, int]) -> None:
+    def _record_load(self, load: Load, finished: bool) -> None:
         row = (load.number, finished, load.full, load.transactions, load.products,
-               load.promotions, last_keys)
+               load.promotions)
         (self.spark.createDataFrame([row], LOAD_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_loads"))
 
@@ -173,7 +169,7 @@ class Warehouse:
         load = Load(number + 1, not self.store.exists("silver", "silver_transactions"),
                     pending.transactions_batches, pending.products_batches,
                     pending.promotions_batches)
-        self._record_load(load, False, {})
+        self._record_load(load, False)
         return load
 
     # ------------------------------------------------------------------------- silver
@@ -205,11 +201,12 @@ class Warehouse:
         cleaned = cleaned.checkpoint(eager=True)
         current = self.store.read("silver", "silver_transactions")
         applied = [r[0] for r in rows.select("batch_id").distinct().collect()]  # one id per run
-        in_blocks = in_partitions(current, cleaned, BLOCK[0]).where(~F.col("batch_id").isin(applied))
+        blocks = blocks_of(cleaned)
+        in_blocks = in_partitions(current, blocks, BLOCK).where(~F.col("batch_id").isin(applied))
         merged = keep_newest_rows(
             in_blocks.unionByName(cleaned.select(*current.columns)),
             TRANSACTION_KEY_COLUMNS, "batch_id").distinct()
-        self.store.overwrite_partitions("silver", "silver_transactions", merged, BLOCK)
+        self.store.replace_partitions("silver", "silver_transactions", merged, BLOCK, blocks)
         return cleaned.select(*TRANSACTION_KEY_COLUMNS).distinct()
 
     def apply_products(self, rows: DataFrame) -> None:
@@ -223,28 +220,44 @@ class Warehouse:
             self.store.save("silver", "silver_promotions", valid, ["week"])
             return
         current = self.store.read("silver", "silver_promotions")
-        in_weeks = in_partitions(current, survivors, "week")
-        merged = anti_join(in_weeks, survivors, PROMOTION_KEY_COLUMNS).unionByName(
+        weeks = [tuple(r) for r in survivors.select("week").distinct().collect()]
+        merged = anti_join(in_partitions(current, weeks, ["week"]), survivors, PROMOTION_KEY_COLUMNS).unionByName(
             valid.select(*current.columns))
-        self.store.overwrite_partitions("silver", "silver_promotions", merged, ["week"])
+        self.store.replace_partitions("silver", "silver_promotions", merged, ["week"], weeks)
 
     # --------------------------------------------------------------------------- gold
-    def _grow(self, spec: DimensionSpec, candidates: DataFrame, update: bool = False) -> None:
+    def _add(self, name: str, rows: DataFrame, load: int) -> None:
+        """Make ``rows`` what a load adds to a gold table: a partition of its own, so that a load that
+        is run again replaces it."""
+        rows = rows.withColumn("added", F.lit(load))
+        if self.store.exists("gold", name):
+            self.store.replace_partitions("gold", name, rows, ["added"], [(load,)])
+        else:
+            self.store.save("gold", name, rows, ["added"])
+
+    def _grow(self, spec: DimensionSpec, candidates: DataFrame, load: int,
+              update: bool = False) -> None:
         """Insert new members, and overwrite attributes when ``update``."""
         if not self.store.exists("gold", spec.name):
-            self.store.save("gold", spec.name, build_dimension(candidates, spec))
+            self._add(spec.name, build_dimension(candidates, spec), load)
             return
-        existing = self.store.read("gold", spec.name)
+        existing = self.store.read("gold", spec.name).where(F.col("added") != load)
         fresh = anti_join(candidates, existing, list(spec.natural_key)).checkpoint(eager=True)
-        if update or not fresh.isEmpty():
-            grown = extend_dimension(existing, candidates if update else fresh, spec, update=update)
-            self.store.save("gold", spec.name, grown)
+        if update:
+            kept = overwrite_attributes(existing.drop("added"), candidates, spec)
+            kept = kept.join(existing.select(spec.key_name, "added"), spec.key_name)
+            grown = build_dimension(fresh, spec, max_key(existing, spec))
+            self.store.save("gold", spec.name, kept.unionByName(
+                grown.withColumn("added", F.lit(load))), ["added"])
+        elif not fresh.isEmpty():
+            self._add(spec.name, build_dimension(fresh, spec, max_key(existing, spec)), load)
+
+    def dimension(self, spec: DimensionSpec) -> DataFrame:
+        return self.store.read("gold", spec.name).drop("added")
 
     def dimensions(self) -> Dimensions:
-        r = self.store.read
-        return Dimensions(r("gold", "dim_time"), r("gold", "dim_product"),
-                          r("gold", "dim_household"), r("gold", "dim_store"),
-                          r("gold", "dim_trade"))
+        return Dimensions(*map(self.dimension, (DIM_TIME, DIM_PRODUCT, DIM_HOUSEHOLD, DIM_STORE,
+                                                DIM_TRADE)))
 
     def refresh(self, transactions: DataFrame, products: DataFrame,
                 promotions: DataFrame) -> RefreshResult:
@@ -288,65 +301,80 @@ class Warehouse:
         if load.promotions:
             self.apply_promotions(batch_rows(promotions, load.promotions))
 
-        silver_txn = self.store.read("silver", "silver_transactions")
+        lines = self.store.read("silver", "silver_transactions")
         first_build = load.full or not self.store.exists("gold", "sales_fact")
-        touched_silver = silver_txn if (touched is None or first_build) else semi_join(
-            silver_txn, touched, TRANSACTION_KEY_COLUMNS)
-        self._grow(DIM_TIME, time_members(touched_silver))
-        self._grow(DIM_PRODUCT, product_members(
-            self.store.read("silver", "silver_products")), update=self.update_products)
-        self._grow(DIM_HOUSEHOLD, household_members(touched_silver))
-        self._grow(DIM_STORE, store_members(touched_silver))
-        self._grow(DIM_TRADE, trade_members(self.store.read("silver", "silver_promotions")))
+        if first_build:
+            new = lines
+        elif touched is None:  # no new transactions
+            new = None
+        else:
+            new = semi_join(in_partitions(lines, blocks_of(with_day_block(touched)), BLOCK), touched,
+                            TRANSACTION_KEY_COLUMNS)
+        if new is not None:
+            self._grow(DIM_TIME, time_members(new), load.number)
+            self._grow(DIM_HOUSEHOLD, household_members(new), load.number)
+            self._grow(DIM_STORE, store_members(new), load.number)
+        if load.products or first_build:
+            self._grow(DIM_PRODUCT, product_members(self.store.read("silver", "silver_products")),
+                       load.number, update=self.update_products)
+        if load.promotions or first_build:
+            self._grow(DIM_TRADE, trade_members(self.store.read("silver", "silver_promotions")),
+                       load.number)
 
         if first_build:
-            self.store.save("gold", "sales_fact", self._fact_rows(silver_txn, self.dimensions()), BLOCK)
+            rows = self._fact_rows(lines).checkpoint(eager=True)
+            self.store.save("gold", "sales_fact", rows.drop("upc", "week"), BLOCK)
+            self._note_waiting(rows, load.number)
         else:
-            # Keys only grow, so members above the last finished load's keys are new to the fact,
-            # whichever attempt inserted them.
-            done = self._last_load(True)
-            last_keys = done["last_keys"] if done else {}
-            new_products, new_trade = (
-                self.store.read("gold", spec.name).where(
-                    F.col(spec.key_name) > last_keys.get(spec.name, 0))
-                for spec in (DIM_PRODUCT, DIM_TRADE))
-            self._refresh_fact(silver_txn, touched, new_products, new_trade)
+            self._refresh_fact(lines, touched, load.number)
         self.record_applied("transactions", load.transactions)
         self.record_applied("products", load.products)
         self.record_applied("promotions", load.promotions)
-        self._record_load(load, True, {
-            spec.name: max_key(self.store.read("gold", spec.name), spec)
-            for spec in (DIM_PRODUCT, DIM_TRADE)})
-
-    def _refresh_fact(self, silver_txn: DataFrame, touched: DataFrame | None,
-                      new_products: DataFrame, new_trade: DataFrame) -> None:
-        dims = self.dimensions()
-        # Lines to (re)build: those whose keys the new batches touched, and those whose product
-        # or promotion member only arrived now (their keys were NULL until this refresh).
-        late_product = semi_join(silver_txn, new_products.select("upc"), ["upc"])
-        late_trade = semi_join(silver_txn, new_trade.select(*PROMOTION_KEY_COLUMNS),
-                               PROMOTION_KEY_COLUMNS)
-        parts = [late_product, late_trade]
-        if touched is not None:
-            parts.append(semi_join(silver_txn, touched, TRANSACTION_KEY_COLUMNS))
-        affected_keys = parts[0].select(*TRANSACTION_KEY_COLUMNS)
-        for p in parts[1:]:
-            affected_keys = affected_keys.unionByName(p.select(*TRANSACTION_KEY_COLUMNS))
-        affected = semi_join(silver_txn, affected_keys.distinct(), TRANSACTION_KEY_COLUMNS)
-        rows = self._fact_rows(affected, dims).checkpoint(eager=True)
-        if rows.isEmpty():
+        self._record_load(load, True)
+
+    def _note_waiting(self, rows: DataFrame, load: int) -> None:
+        """Remember where lines wait for a member: the blocks of each unknown product, and those of each
+        week that has lines without promotion."""
+        self._add("waiting_products", rows.where("product_key IS NULL").select("upc", *BLOCK)
+                  .distinct(), load)
+        self._add("waiting_weeks", rows.where("trade_key IS NULL").select("week", *BLOCK)
+                  .distinct(), load)
+
+    def _late_lines(self, lines: DataFrame, load: int) -> list[DataFrame]:
+        """Keys of the lines whose product or promotion came with this load, read only from the blocks
+        where such lines wait."""
+        found = []
+        for spec, waiting, column in ((DIM_PRODUCT, "waiting_products", "upc"),
+                                      (DIM_TRADE, "waiting_weeks", "week")):
+            members = self.store.read("gold", spec.name).where(F.col("added") == load).select(
+                *spec.natural_key)
+            blocks = blocks_of(semi_join(self.store.read("gold", waiting), members.select(column)
+                                         .distinct(), [column]))
+            if blocks:
+                found.append(semi_join(in_partitions(lines, blocks, BLOCK), members,
+                                       list(spec.natural_key)).select(*TRANSACTION_KEY_COLUMNS))
+        return found
+
+    def _refresh_fact(self, lines: DataFrame, touched: DataFrame | None, load: int) -> None:
+        """Build the fact rows of all lines that the new batches touched or whose member arrived."""
+        parts = self._late_lines(lines, load) + ([] if touched is None else [touched])
+        if not parts:
             return
-        current = self.store.read("gold", "sales_fact")
-        in_blocks = in_partitions(current, rows, BLOCK[0])
-        merged = anti_join(in_blocks, rows, ["transaction_key"]).unionByName(
+        keys = reduce(DataFrame.unionByName, parts).distinct().checkpoint(eager=True)
+        blocks = blocks_of(with_day_block(keys))
+        rows = self._fact_rows(semi_join(in_partitions(lines, blocks, BLOCK), keys,
+                                         TRANSACTION_KEY_COLUMNS)).checkpoint(eager=True)
+        current = in_partitions(self.store.read("gold", "sales_fact"), blocks, BLOCK)
+        merged = anti_join(current, rows, ["transaction_key"]).unionByName(
             rows.select(*current.columns))
-        self.store.overwrite_partitions("gold", "sales_fact", merged, BLOCK)
-
-    @staticmethod
-    def _fact_rows(silver_rows: DataFrame, dims: Dimensions) -> DataFrame:
-        """Fact rows with their block (the fact grain keeps ``day``, which fixes the block)."""
-        grain = with_day_block(fact_grain(silver_rows))
-        return resolve_keys(grain, dims, carry=BLOCK)
+        self.store.replace_partitions("gold", "sales_fact", merged, BLOCK, blocks)
+        self._note_waiting(rows, load)
+
+    def _fact_rows(self, lines: DataFrame) -> DataFrame:
+        """Fact rows with their product code, week and block (the fact grain keeps ``day``, which fixes
+        the block)."""
+        return resolve_keys(with_day_block(fact_grain(lines)), self.dimensions(),
+                            carry=["upc", "week", *BLOCK])
 
     # -------------------------------------------------------------------------- reads
     def silver_transactions(self) -> DataFrame:

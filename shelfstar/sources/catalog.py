@@ -5,24 +5,57 @@ destroys it. Every write therefore goes to a new folder:
 
 * unpartitioned tables are written whole as a new version, then the catalog entry is pointed
   at it (``ALTER TABLE ... SET LOCATION``);
-* partitioned tables (the large ones) stage only the partitions an upsert touches, then move
-  them in with dynamic partition overwrite, so an incremental run rewrites a few weeks rather
-  than the whole history.
+* of partitioned tables (the large ones), only the partitions that a change touches are written,
+  once each, and the catalog then points every one of them at its new files. An incremental run
+  rewrites a few weeks rather than the whole history, and a run that stops part-way leaves each
+  partition as it was or as it should be, never in between.
 
-Each committed version is also recorded as an append-only pointer next to the table, so a later
-session (with a catalog that does not persist) finds and registers the current version again.
+Each commit is also recorded next to the table, so a later session (with a catalog that does not
+persist) finds and registers the table again. Partition columns hold whole numbers.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.operators.merge import anti_join, semi_join
+from shelfstar.operators.merge import anti_join
+from shelfstar.sources.present import read_if_present
+
+
+#: How Spark names the folder of a partition without value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+COMMIT = ("seq string, path string, columns string, partition_by array<string>, "
+          "moved map<string,string>")
+
+
+def declared(df: DataFrame) -> str:
+    """The columns of ``df`` as a table definition lists them."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def partition_name(columns: Sequence[str], values: Sequence) -> str:
+    return "/".join(f"{c}={'null' if v is None else v}" for c, v in zip(columns, values))
+
+
+def in_partitions(table: DataFrame, touched: Sequence[Sequence],
+                  partition_by: Sequence[str]) -> DataFrame:
+    """The rows of the ``touched`` partitions, by literals, so that the scan skips all other folders."""
+    wanted = F.lit(False)
+    for values in touched:
+        wanted = wanted | reduce(and_, (F.col(c).eqNullSafe(F.lit(v))
+                                        for c, v in zip(partition_by, values)))
+    if len(partition_by) == 1:  # the same, in a form that catalogs can filter by
+        column, values = F.col(partition_by[0]), [v for v, in touched]
+        wanted = column.isin([v for v in values if v is not None])
+        wanted = wanted | column.isNull() if None in values else wanted
+    return table.where(wanted)
 
 
 class TableStore:
@@ -51,40 +84,44 @@ class TableStore:
 
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table exists; a table committed by an earlier session but unknown to
-        this session's catalog is registered again from its version pointer."""
+        this session's catalog is registered again from the record of its commits."""
         if self.spark.catalog.tableExists(self.qualified(layer, name)):
             return True
-        current = self._current_version(layer, name)
-        if current is None:
+        committed = self._committed(layer, name)
+        if committed is None:
             return False
-        path, partition_by = current
+        version, moved = committed
         self.create_layers([layer])
-        self._register(layer, name, path, partition_by)
+        self._register(layer, name, version["path"], version["columns"], version["partition_by"])
+        self._point(self.qualified(layer, name), moved)
         return True
 
-    # ------------------------------------------------------------------ version pointers
-    def _pointer_dir(self, layer: str, name: str) -> str:
+    # ------------------------------------------------------------------ record of commits
+    def _commits_dir(self, layer: str, name: str) -> str:
         return f"{self.table_dir(layer, name)}/_versions"
 
-    def _record_version(self, layer: str, name: str, path: str,
-                        partition_by: Sequence[str]) -> None:
-        """Append the committed version as one small record; records are never rewritten, so
-        the latest committed one is the table's current version."""
-        seq = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        row = [(seq, path, ",".join(partition_by))]
-        (self.spark.createDataFrame(row, "seq string, path string, partition_by string")
-         .coalesce(1).write.mode("append").json(self._pointer_dir(layer, name)))
-
-    def _current_version(self, layer: str, name: str) -> tuple[str, list[str]] | None:
-        try:
-            rows = (self.spark.read.schema("seq string, path string, partition_by string")
-                    .json(self._pointer_dir(layer, name))
-                    .orderBy(F.col("seq").desc()).limit(1).collect())
-        except Exception:
-            return None
-        if not rows:
+    def _record(self, layer: str, name: str, path: str, columns: str, partition_by: Sequence[str],
+                moved: Mapping[str, str] | None = None) -> None:
+        """Append one small record: a whole version, or the partitions that ``moved`` (an empty
+        folder: dropped)."""
+        row = (f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", path, columns, list(partition_by),
+               moved)
+        (self.spark.createDataFrame([row], COMMIT).coalesce(1)
+         .write.mode("append").json(self._commits_dir(layer, name)))
+
+    def _committed(self, layer: str, name: str) -> tuple[Row, dict[str, str]] | None:
+        """The record of the latest whole version, and what has moved since."""
+        records = read_if_present(lambda: self.spark.read.schema(COMMIT).json(
+            self._commits_dir(layer, name)))
+        # One record for each write of the table.
+        rows = records.orderBy("seq").collect() if records is not None else []
+        whole = [i for i, r in enumerate(rows) if r["moved"] is None]
+        if not whole:
             return None
-        return rows[0]["path"], [c for c in (rows[0]["partition_by"] or "").split(",") if c]
+        moved: dict[str, str] = {}
+        for r in rows[whole[-1] + 1:]:
+            moved |= r["moved"]
+        return rows[whole[-1]], moved
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
@@ -100,16 +137,45 @@ class TableStore:
         return self.spark.read.format(fmt).load(path)
 
     # ------------------------------------------------------------------------- writes
-    def _register(self, layer: str, name: str, path: str, partition_by: Sequence[str]) -> None:
+    def _register(self, layer: str, name: str, path: str, columns: str,
+                  partition_by: Sequence[str]) -> None:
         q = self.qualified(layer, name)
-        if self.exists(layer, name):
-            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
+        if not self.spark.catalog.tableExists(q):
+            parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self.spark.sql(f"CREATE TABLE {q} ({columns}) USING parquet {parts} LOCATION '{path}'")
+            if partition_by:
+                self.spark.catalog.recoverPartitions(q)
         else:
-            self.spark.catalog.createTable(q, path=path, source="parquet")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(q)
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
+            if partition_by:
+                written = self._written(path, self.read(layer, name), partition_by)
+                self._point(q, dict.fromkeys(self._partitions(q), "") | written)
         self.spark.catalog.refreshTable(q)
 
+    def _partitions(self, table: str) -> list[str]:
+        """The partitions that the catalog knows, as ``week=5``; few, such as one a week."""
+        return [r[0].replace(NO_VALUE, "null")
+                for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+    def _written(self, path: str, like: DataFrame, partition_by: Sequence[str]) -> dict[str, str]:
+        """The partitions that a folder of new files holds, with their own folders."""
+        values = (self.spark.read.schema(like.schema).parquet(path).select(*partition_by)
+                  .distinct().collect())
+        return {partition_name(partition_by, row): path + "/" + partition_name(
+            partition_by, row).replace("=null", f"={NO_VALUE}") for row in values}
+
+    def _point(self, table: str, folders: Mapping[str, str]) -> None:
+        """Let the catalog read partitions from other folders; without a folder, drop them."""
+        known = set(self._partitions(table)) if folders else set()
+        for partition, folder in folders.items():
+            spec = f"PARTITION ({partition.replace('/', ', ')})"
+            if folder and partition in known:
+                self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}'")
+            elif folder:
+                self.spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{folder}'")
+            elif partition in known:
+                self.spark.sql(f"ALTER TABLE {table} DROP {spec}")
+
     def save(self, layer: str, name: str, df: DataFrame,
              partition_by: Sequence[str] = ()) -> None:
         """Write ``df`` as the whole table (a new version folder) and register it."""
@@ -121,8 +187,8 @@ class TableStore:
                 *partition_by).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
-        self._register(layer, name, path, partition_by)
-        self._record_version(layer, name, path, partition_by)
+        self._register(layer, name, path, declared(df), partition_by)
+        self._record(layer, name, path, declared(df), partition_by)
 
     def upsert(self, layer: str, name: str, source: DataFrame, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> None:
@@ -140,26 +206,25 @@ class TableStore:
             merged = anti_join(current, source, keys).unionByName(source.select(*current.columns))
             self.save(layer, name, merged)
             return
-        touched = source.select(*partition_by).distinct()
-        in_touched = semi_join(current, touched, partition_by)
-        merged = anti_join(in_touched, source, keys).unionByName(source.select(*current.columns))
-        self.overwrite_partitions(layer, name, merged, partition_by)
-
-    def overwrite_partitions(self, layer: str, name: str, rows: DataFrame,
-                             partition_by: Sequence[str]) -> None:
-        """Replace the partitions present in ``rows`` (staged first, then moved in)."""
+        touched = source.select(*partition_by).distinct().collect()  # few, such as one a week
+        merged = anti_join(in_partitions(current, touched, partition_by), source,
+                           keys).unionByName(source.select(*current.columns))
+        self.replace_partitions(layer, name, merged, partition_by, touched)
+
+    def replace_partitions(self, layer: str, name: str, rows: DataFrame,
+                           partition_by: Sequence[str], touched: Sequence[Sequence]) -> None:
+        """Make ``rows`` the whole content of the ``touched`` partitions (one value for each partition
+        column); those without rows disappear."""
+        table = self.read(layer, name)
+        path = f"{self.table_dir(layer, name)}/p-{uuid.uuid4().hex[:12]}"
+        (rows.select(*table.columns).hint("rebalance", *map(F.col, partition_by))
+         .write.mode("errorifexists").partitionBy(*partition_by).parquet(path))
+        moved = {partition_name(partition_by, values): "" for values in touched}
+        moved |= self._written(path, table, partition_by)
         q = self.qualified(layer, name)
-        location = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}")
-                    .where(F.col("col_name") == "Location").first()["data_type"])
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        (rows.hint("rebalance", *map(F.col, partition_by)).write.mode("errorifexists")
-         .partitionBy(*partition_by).parquet(staging))
-        staged = self.spark.read.parquet(staging)
-        (staged.select(*self.read(layer, name).columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-         .parquet(location))
-        self.spark.catalog.recoverPartitions(q)
+        self._point(q, moved)
         self.spark.catalog.refreshTable(q)
+        self._record(layer, name, path, declared(table), partition_by, moved)
 
     def load_or_merge(self, layer: str, name: str, df: DataFrame, keys: Sequence[str],
                       partition_by: Sequence[str] = (), skip_empty: bool = True) -> bool:

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from shelfstar.functions.keys import line_fingerprint
 from shelfstar.functions.parsing import is_number_text, parse_integer, parse_money
 from shelfstar.plans.warehouse import Warehouse
 from shelfstar.schemas import BRONZE_TRANSACTIONS, TXN_SOURCE_COLUMNS
+from shelfstar.sources.present import read_if_present
 
 
 def bronze_transaction_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -37,14 +37,18 @@ def refresh_silver_from_stream(spark: SparkSession, bronze_path: str, warehouse:
                                checkpoint: str) -> None:
     """Apply bronze batches not seen before to the warehouse's silver transactions table.
 
-    Every micro-batch holds whole files; batches are cleaned on their own and merged by line
-    key, the newest batch winning, which is idempotent when a micro-batch is replayed.
+    The stream tells which batches have new files. Each of them is then read whole from the bronze
+    folder, also the files that an earlier run has seen: a batch is cleaned as one, and replaces all
+    rows it had before. So the table is the same however the files of a batch arrive, and a replayed
+    micro-batch changes nothing.
     """
     warehouse.store.create_layers()
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if not batch.isEmpty():
-            warehouse.apply_transactions(batch)
+        seen = [r[0] for r in batch.select("batch_id").distinct().collect()]  # one id per run
+        if seen:
+            landed = spark.read.schema(BRONZE_TRANSACTIONS).parquet(bronze_path)
+            warehouse.apply_transactions(landed.where(F.col("batch_id").isin(seen)))
 
     _run(bronze_transaction_stream(spark, bronze_path).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint))
@@ -103,12 +107,10 @@ def stream_first_landings(spark: SparkSession, bronze_path: str, output: str,
         # Lines are compared by their fingerprint: one non-NULL key instead of eleven
         # NULL-safe columns.
         fresh = batch.withColumn("line", line_fingerprint(TXN_SOURCE_COLUMNS))
-        try:
-            earlier = (batch.sparkSession.read.parquet(output)
-                       .where(F.col("epoch") < epoch_id).select("line"))
-            fresh = fresh.join(earlier, "line", "left_anti")
-        except AnalysisException:
-            pass
+        earlier = read_if_present(lambda: batch.sparkSession.read.parquet(output))
+        if earlier is not None:
+            fresh = fresh.join(earlier.where(F.col("epoch") < epoch_id).select("line"), "line",
+                               "left_anti")
         (fresh.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(output))
 
