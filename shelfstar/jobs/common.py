@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.plans.star import Star, build_star
+from shelfstar.plans.warehouse import maintained_warehouse
 from shelfstar.sources.bronze import read_landed
 
 
@@ -25,5 +26,9 @@ def load_marks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star(spark: SparkSession, root: str) -> Star:
-    """The star schema over all landed rows of ``root``."""
+    """The star schema of ``root``: that of its maintained warehouse where there is one, else built from
+    all landed rows."""
+    warehouse = maintained_warehouse(spark, root)
+    if warehouse.store.exists("gold", "sales_fact"):
+        return warehouse.star()
     return build_star(transactions(spark, root), products(spark, root), promotions(spark, root))

@@ -65,10 +65,11 @@ def household_penetration(star: Star, by: str = "commodity", approximate: bool =
         return F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)
 
     known = F.when(_known_household(), F.col("household"))
-    all_rows = with_household(star.fact_with("household_key"), star)
-    total = all_rows.agg(distinct_households(known).alias("total_households"))
-    by_value = with_household(with_product(star, by, keys=["household_key"]), star).groupBy(by).agg(
-        distinct_households(known).alias("buying_households"))
+    # One pass: households are first reduced to the products they bought, then counted twice.
+    bought = star.sales("household").select(known.alias("household"), "upc").distinct()
+    total = bought.agg(distinct_households(F.col("household")).alias("total_households"))
+    by_value = bought.join(star.silver_products.select(*dict.fromkeys(["upc", by])), "upc").groupBy(
+        by).agg(distinct_households(F.col("household")).alias("buying_households"))
     prefix = "approx_" if approximate else ""
     # The total is a single row, so broadcasting it is bounded.
     return by_value.crossJoin(F.broadcast(total)).select(
@@ -83,7 +84,7 @@ def household_penetration(star: Star, by: str = "commodity", approximate: bool =
 
 def coupon_effectiveness(star: Star, by: str = "commodity") -> DataFrame:
     """Coupon use per ``by`` value, and units and sales per line with and without a coupon."""
-    f = with_product(star, by)
+    f = star.sales(product=[by])
     coupon = F.col("coupon") == 1
     plain = F.col("coupon") == 0
     return f.groupBy(by).agg(
@@ -103,8 +104,7 @@ def coupon_effectiveness(star: Star, by: str = "commodity") -> DataFrame:
 def brand_loyalty(star: Star, threshold: float = 0.5) -> DataFrame:
     """Per commodity and brand: buyers, and buyers giving it at least ``threshold`` of their
     commodity spend. Spend totals are aggregated first, so no window spans a household."""
-    f = with_household(with_product(star, "commodity", "brand", keys=["household_key"]),
-                       star).where(_known_household())
+    f = star.sales("household", product=["commodity", "brand"]).where(_known_household())
     brand_spend = f.groupBy("household", "commodity", "brand").agg(
         F.sum("dollar_sales").alias("brand_spend"))
     commodity_spend = brand_spend.groupBy("household", "commodity").agg(
@@ -129,7 +129,7 @@ def commodity_cross_shopping(star: Star) -> DataFrame:
     Each household contributes its distinct commodities (a handful, bounded by the category
     list), so pairing them per household stays small whatever the household's row count.
     """
-    hc = (with_household(with_product(star, "commodity", keys=["household_key"]), star)
+    hc = (star.sales("household", product=["commodity"])
           .where(_known_household())
           .select("household", "commodity").distinct())
     buyers = hc.groupBy("commodity").agg(F.count(F.lit(1)).alias("buyers_a"))
@@ -159,7 +159,7 @@ def _with_time(df: DataFrame, star: Star, *attrs: str) -> DataFrame:
 def sales_trend(star: Star, by: str = "commodity") -> DataFrame:
     """Weekly sales, units and baskets per ``by`` value, with the change from the previous
     week that had sales. A NULL week is its own row without a previous week."""
-    f = _with_time(with_product(star, by, keys=["time_key"]), star, "week")
+    f = star.sales("week", product=[by])
     weekly = f.groupBy(by, "week").agg(
         _money_sum().alias("dollar_sales"),
         F.sum("units").cast("bigint").alias("units"),
@@ -242,10 +242,7 @@ def promotion_halo(star: Star, by: str = "commodity") -> DataFrame:
 
 def store_weekly_sales(star: Star) -> DataFrame:
     """Weekly sales, baskets and shoppers per store (natural ids; -1 and NULL are values)."""
-    store = star.attributes("store", "store_key", "store")
-    facts = star.fact_with("store_key", "time_key", "household_key")
-    f = with_household(_with_time(facts.join(store, "store_key", "left"), star, "week"), star)
-    return f.groupBy("store", "week").agg(
+    return star.sales("store", "week", "household").groupBy("store", "week").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(F.when(F.col("basket") != SENTINEL_ID, F.col("basket"))).alias("baskets"),
         F.count_distinct(F.when(_known_household(), F.col("household"))).alias("households"),
@@ -257,7 +254,7 @@ def store_weekly_sales(star: Star) -> DataFrame:
 
 def time_of_day_profile(star: Star, by: str = "commodity") -> DataFrame:
     """Sales per ``by`` value and hour of day, with each hour's share of the value's sales."""
-    f = _with_time(with_product(star, by, keys=["time_key"]), star, "time_of_transaction")
+    f = star.sales("time_of_transaction", product=[by])
     hourly = f.groupBy(by, F.hour("time_of_transaction").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), _money_sum().alias("dollar_sales"))
     total = F.sum("dollar_sales").over(Window.partitionBy(by))
@@ -268,8 +265,7 @@ def time_of_day_profile(star: Star, by: str = "commodity") -> DataFrame:
 
 def top_products(star: Star, k: int = 10, by: str = "commodity") -> DataFrame:
     """The ``k`` best-selling products by dollar sales per ``by`` value (ties by upc)."""
-    f = with_product(star, by, "upc", "brand")
-    per_product = f.groupBy("product_key", by, "upc", "brand").agg(
+    per_product = star.sales(product=[by, "brand"]).groupBy(by, "upc", "brand").agg(
         F.coalesce(_money_sum(), F.lit(0).cast(MONEY_TOTAL)).alias("dollar_sales"),
         F.sum("units").cast("bigint").alias("units"))
     w = Window.partitionBy(by).orderBy(F.col("dollar_sales").desc(), F.col("upc").asc_nulls_last())

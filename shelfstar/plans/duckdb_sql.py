@@ -774,7 +774,37 @@ WHERE o.upc IS NULL OR c.upc IS NULL
    OR c.commodity IS DISTINCT FROM o.commodity OR c.brand IS DISTINCT FROM o.brand
    OR c.product_size IS DISTINCT FROM o.product_size"""
 
+COUPON_TRIAL_REPEAT_SQL = f"""{_STAR}{_FP},
+bought AS (SELECT household, commodity, brand, day, coupon FROM fph JOIN dim_time USING (time_key)
+           WHERE household <> -1 AND day IS NOT NULL),
+trial AS (SELECT household, commodity, brand, min(day) AS first_day FROM bought GROUP BY ALL),
+kind AS (SELECT t.household, t.commodity, t.brand,
+                bool_or(b.coupon = 1 AND b.day = first_day) AS with_coupon,
+                bool_or(b.coupon = 0 AND b.day > first_day) AS repeats
+         FROM trial t JOIN bought b USING (household, commodity, brand) GROUP BY ALL)
+SELECT commodity, brand, count(*) FILTER (with_coupon) AS coupon_trials,
+       count(*) FILTER (with_coupon AND repeats) AS coupon_repeats,
+       coupon_repeats / nullif(coupon_trials, 0) AS coupon_repeat_rate,
+       count(*) FILTER (NOT with_coupon) AS plain_trials,
+       count(*) FILTER (NOT with_coupon AND repeats) AS plain_repeats,
+       plain_repeats / nullif(plain_trials, 0) AS plain_repeat_rate
+FROM kind GROUP BY commodity, brand"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""WITH {_TYPED_LINES.strip()},
+bought AS (SELECT DISTINCT household, upc FROM silver_txn WHERE household <> -1),
+buyers AS (SELECT upc, count(*) AS n FROM bought GROUP BY upc),
+alike AS (SELECT a.upc, b.upc AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS similarity
+          FROM bought a JOIN bought b ON a.household = b.household AND a.upc <> b.upc
+          JOIN buyers x ON x.upc = a.upc JOIN buyers y ON y.upc = b.upc GROUP BY a.upc, b.upc),
+scores AS (SELECT household, other AS upc, round(sum(similarity), 6) AS score
+           FROM bought JOIN alike USING (upc) GROUP BY household, other)
+SELECT household, CAST(row_number() OVER (PARTITION BY household ORDER BY score DESC, upc) AS INTEGER)
+       AS rank, upc, score
+FROM scores ANTI JOIN bought USING (household, upc) WHERE score > 0 QUALIFY rank <= 10"""
+
 CHECKS: dict[str, str] = {
+    "coupon_trial_repeat": COUPON_TRIAL_REPEAT_SQL,
+    "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,
     "silver_promotions": SILVER_PROMOTIONS_SQL,

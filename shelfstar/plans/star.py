@@ -10,6 +10,8 @@ builds) the time and trade dimensions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfstar.operators.lookups import lookup
@@ -46,12 +48,14 @@ MEASURES = ["dollar_sales", "units", "coupon", "basket"]
 class Star:
     """Silver tables, dimensions (built on first use) and the sales fact."""
 
-    def __init__(self, silver_txn: DataFrame, silver_prod: DataFrame, silver_promo: DataFrame):
+    def __init__(self, silver_txn: DataFrame, silver_prod: DataFrame, silver_promo: DataFrame,
+                 stored: dict[str, DataFrame] | None = None):
+        """``stored`` holds dimensions that a warehouse keeps; its lines are read as they are."""
         self.silver_transactions = silver_txn
         self.silver_products = silver_prod
         self.silver_promotions = silver_promo
-        self._written = False
-        self._dims: dict[str, DataFrame] = {}
+        self._written = stored is not None
+        self._dims: dict[str, DataFrame] = dict(stored or {})
         self._grain: DataFrame | None = None
         self._fact: DataFrame | None = None
 
@@ -92,6 +96,15 @@ class Star:
             self._grain = fact_grain(self.silver_transactions)
         return self._grain
 
+    def sales(self, *columns: str, product: Sequence[str] = ()) -> DataFrame:
+        """Fact rows with the natural ``columns`` of their members instead of keys, so no member is
+        numbered or looked up. With ``product`` attributes, only rows whose product is known."""
+        rows = self.grain().select("transaction_key", *dict.fromkeys([*columns, "upc"]), *MEASURES)
+        if not product:
+            return rows
+        attributes = dict.fromkeys(["upc", *product])
+        return rows.join(self.silver_products.select(*attributes), "upc")
+
     def fact_with(self, *keys: str) -> DataFrame:
         """Fact rows (transaction key, measures) with only the requested foreign keys."""
         for key in keys:  # before the lines are read, since dimensions may write them

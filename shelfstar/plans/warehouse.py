@@ -58,12 +58,14 @@ from shelfstar.plans.silver import (
     silver_products,
     silver_transactions_with_batch,
 )
+from shelfstar.plans.star import Star
 from shelfstar.schemas import (
     PROMOTION_KEY_COLUMNS,
     SALES_FACT_COLUMNS,
     SILVER_TRANSACTION_COLUMNS,
     TRANSACTION_KEY_COLUMNS,
 )
+from shelfstar.session import catalog_prefix
 from shelfstar.sources.catalog import TableStore, in_partitions
 from shelfstar.sources.present import read_if_present
 
@@ -383,6 +385,12 @@ class Warehouse:
     def sales_fact(self) -> DataFrame:
         return self.store.read("gold", "sales_fact").select(*SALES_FACT_COLUMNS)
 
+    def star(self) -> Star:
+        """The stored tables, for reports that then read no landed rows."""
+        dims = self.dimensions()
+        return Star(self.silver_transactions(), self.store.read("silver", "silver_products"),
+                    self.store.read("silver", "silver_promotions"), stored=vars(dims))
+
     def row_counts(self) -> DataFrame:
         """One row per table: (table_name, row_count), from the stored tables."""
         counts = None
@@ -392,3 +400,8 @@ class Warehouse:
                     F.lit(name).alias("table_name"), "row_count")
                 counts = c if counts is None else counts.unionByName(c)
         return counts
+
+
+def maintained_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse kept beside the landed tables of ``folder``, whether or not it has been built."""
+    return Warehouse(spark, f"{folder.rstrip('/')}/warehouse", catalog_prefix(folder))
