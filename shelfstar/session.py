@@ -2,8 +2,8 @@
 
 Intermediate folders (checkpoints, staged table versions, stream checkpoints) live under the
 shared checkpoint folder the cluster names in ``spark.checkpoint.dir``. When a session has none
-(a laptop or a test), one is set under the session's warehouse folder, never under a
-machine-local temporary folder.
+(a laptop or a test), one is set under the session's warehouse folder. On a cluster that folder may be
+local to one machine, so a missing setting is an error there.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(root)
         return sc.getCheckpointDir() or root
