@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from shelfstar.jobs.common import load_marks, products, promotions, transactions
-from shelfstar.plans.ingest import BronzeLayout, ingest_run as run_ingest, land_product_snapshot
+from shelfstar.plans.ingest import BronzeLayout, ingest_run as run_ingest
+from shelfstar.plans.ingest import land_product_snapshot, land_skipped
 from shelfstar.schemas import (
     BRONZE_PRODUCTS,
     BRONZE_PROMOTIONS,
@@ -60,6 +61,18 @@ def transactions_incremental_extract(spark: SparkSession, root: str, mark_run: s
     return bronze.read_bronze(spark, path, BRONZE_TRANSACTIONS).where(F.col("batch_id") == batch)
 
 
+def transactions_backfill(spark: SparkSession, root: str, mark_run: str | None = None,
+                          batch: str = DEFAULT_BATCH) -> DataFrame:
+    """Land the source lines that the runs up to ``mark_run`` skipped: those that arrived after their day
+    was committed, or have no readable day."""
+    run = mark_run or load_marks(spark, root).agg(F.min("run_id")).first()[0]
+    lines = transactions(spark, root)
+    path = work_dir(spark, "bronze_backfill")
+    land_skipped(lines.select(*TXN_SOURCE_COLUMNS), lines.where(F.col("batch_id") <= run),
+                 _mark_value(_marks_row(spark, root, run)["last_day"]), path, batch)
+    return bronze.read_bronze(spark, path, BRONZE_TRANSACTIONS).where(F.col("batch_id") == batch)
+
+
 def promotions_incremental_extract(spark: SparkSession, root: str, mark_run: str | None = None,
                                    batch: str = DEFAULT_BATCH) -> DataFrame:
     """Copy source promotions whose week is above the committed week mark into a new batch."""

@@ -6,12 +6,15 @@ folder and return the table read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.jobs.common import products, promotions, star, transactions
 from shelfstar.operators.merge import anti_join
 from shelfstar.plans import gold, incremental, silver
+from shelfstar.plans.erasure import erase_households
 from shelfstar.plans.gold import DimensionSpec
 from shelfstar.plans.ingest import BronzeLayout, land_new_runs
 from shelfstar.plans.warehouse import Warehouse, with_day_block
@@ -60,6 +63,14 @@ def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     return built
 
 
+def transactions_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Set aside the landed lines that cleaning drops or strips of a value, in a table of their own, so
+    that they can be repaired at the source."""
+    store = _store(spark, "transactions_quarantine")
+    store.save("silver", "transactions_quarantine", silver.faulty_lines(transactions(spark, root)))
+    return store.read("silver", "transactions_quarantine")
+
+
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
     """Clean all product snapshots into one current row per UPC, store what the build found beside the
     table, and read it back."""
@@ -186,10 +197,9 @@ def sales_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     return wh.sales_fact()
 
 
-def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """A first full refresh: land every batch and commit the marks, then build silver, dimensions and
-    fact from the landed batches; one row count per table."""
-    folder = work_dir(spark, "warehouse")
+def _landed_warehouse(spark: SparkSession, root: str, name: str) -> tuple[Warehouse, BronzeLayout]:
+    """Land every batch and commit the marks, then build silver, dimensions and fact from them."""
+    folder = work_dir(spark, name)
     bronze = BronzeLayout(f"{folder}/bronze")
     land_new_runs(spark, transactions(spark, root), promotions(spark, root), products(spark, root),
                   bronze)
@@ -197,4 +207,21 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh.refresh(read_bronze(spark, bronze.transactions, BRONZE_TRANSACTIONS),
                read_bronze(spark, bronze.products, BRONZE_PRODUCTS),
                read_bronze(spark, bronze.promotions, BRONZE_PROMOTIONS))
-    return wh.row_counts()
+    return wh, bronze
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """A first full refresh from the landed batches; one row count per table."""
+    return _landed_warehouse(spark, root, "warehouse")[0].row_counts()
+
+
+def household_erasure(spark: SparkSession, root: str,
+                      households: Sequence[int] | None = None) -> DataFrame:
+    """Build a warehouse and erase households (default: the one with the smallest id) from its landed
+    lines, silver, dimension and fact; rows before, removed and left for each table."""
+    wh, bronze = _landed_warehouse(spark, root, "erasure")
+    if households is None:
+        smallest = wh.silver_transactions().where("household <> -1").agg(F.min("household")).first()[0]
+        households = [] if smallest is None else [smallest]
+    asked = spark.createDataFrame([(h,) for h in households], "household bigint")
+    return erase_households(wh, bronze.transactions, asked).report

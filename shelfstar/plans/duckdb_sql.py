@@ -544,6 +544,26 @@ SELECT upc, TRY_CAST(trim(dollar_sales) AS DECIMAL(12,2)) AS dollar_sales, units
        CAST(coupon AS INTEGER) AS coupon, batch_id
 FROM txn_lines"""
 
+TRANSACTIONS_QUARANTINE_SQL = f"""
+WITH raw AS (SELECT *, row_number() OVER () AS n FROM txn_lines),
+typed AS ({ENFORCE_TYPES_SQL.replace("batch_id", "n").replace("FROM txn_lines", "FROM raw")}),
+found AS (
+  SELECT r.* EXCLUDE (n), list_filter([
+    CASE WHEN r.basket IS NOT NULL AND t.basket IS NULL THEN 'basket' END,
+    CASE WHEN r.coupon IS NULL THEN 'coupon' END,
+    CASE WHEN r.day IS NOT NULL AND t.day IS NULL THEN 'day' END,
+    CASE WHEN r.dollar_sales IS NOT NULL AND t.dollar_sales IS NULL THEN 'dollar_sales' END,
+    CASE WHEN r.geography IS NULL OR r.geography NOT IN (1, 2) THEN 'geography' END,
+    CASE WHEN r.household IS NOT NULL AND t.household IS NULL THEN 'household' END,
+    CASE WHEN r.store IS NOT NULL AND t.store IS NULL THEN 'store' END,
+    CASE WHEN r.time_of_transaction IS NOT NULL AND t.time_of_transaction IS NULL
+         THEN 'time_of_transaction' END,
+    CASE WHEN NOT coalesce(regexp_full_match(trim(r.upc), '{_NUMBER}'), false) THEN 'upc' END
+  ], lambda x: x IS NOT NULL) AS problems
+  FROM raw r JOIN typed t USING (n))
+SELECT *, list_has_any(problems, ['upc', 'coupon', 'geography']) AS dropped
+FROM found WHERE len(problems) > 0"""
+
 IMPUTE_MEAN_SQL = f"""
 WITH {_TYPED_LINES.strip().split('lines AS (')[0].rstrip().rstrip(',')}
 SELECT t.upc,
@@ -667,6 +687,14 @@ SELECT upc, dollar_sales, units, time_of_transaction, geography, week, household
 FROM txn_lines, first_marks
 WHERE regexp_full_match(trim(day), '[+-]?[0-9]+') AND TRY_CAST(trim(day) AS BIGINT) > d"""
 
+TRANSACTIONS_BACKFILL_SQL = f"""WITH {_FIRST_MARKS},
+source AS (SELECT * EXCLUDE (batch_id) FROM txn_lines),
+landed AS (SELECT DISTINCT * EXCLUDE (batch_id) FROM txn_lines
+           WHERE batch_id <= (SELECT min(run_id) FROM load_marks))
+SELECT s.*, '20990101000000' AS batch_id FROM source s, first_marks
+WHERE NOT coalesce(regexp_full_match(trim(day), '[+-]?[0-9]+') AND TRY_CAST(trim(day) AS BIGINT) > d, false)
+  AND NOT EXISTS (SELECT 1 FROM landed l WHERE hash(l) = hash(s) AND l IS NOT DISTINCT FROM s)"""
+
 PROMOTIONS_INCREMENTAL_EXTRACT_SQL = f"""WITH {_FIRST_MARKS}
 SELECT upc, store, week, feature_desc, display_desc, geography, '20990101000000' AS batch_id
 FROM promo_lookup, first_marks WHERE week > w"""
@@ -861,6 +889,8 @@ CHECKS: dict[str, str] = {
     "star_query": STAR_QUERY_SQL,
     "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
     "transactions_incremental_extract": TRANSACTIONS_INCREMENTAL_EXTRACT_SQL,
+    "transactions_backfill": TRANSACTIONS_BACKFILL_SQL,
+    "transactions_quarantine": TRANSACTIONS_QUARANTINE_SQL,
     "promotions_incremental_extract": PROMOTIONS_INCREMENTAL_EXTRACT_SQL,
     "products_full_extract": PRODUCTS_FULL_EXTRACT_SQL,
     "watermark_read": WATERMARK_READ_SQL,

@@ -23,6 +23,7 @@ from shelfstar.functions.parsing import (
     pad_upc,
     parse_hhmm,
     parse_integer,
+    parse_money,
 )
 from shelfstar.functions.sizes import standardized_size
 from shelfstar.functions.text import fix_description, normalize_label, whitelist
@@ -73,6 +74,26 @@ def transaction_filters() -> dict[str, Column]:
             "domain": numeric & F.col("coupon").isNotNull() & F.col("geography").isin(1, 2)}
 
 
+def faulty_lines(raw: DataFrame) -> DataFrame:
+    """The landed lines that cleaning drops or strips of a value, unchanged, with the columns at fault.
+
+    ``problems`` names those columns in ascending order; ``dropped`` tells lines that silver lacks from
+    those that it keeps without the value. A value that is missing at the source is no fault, except in
+    the coupon flag, the geography and the product code, which every line needs.
+    """
+    unreadable = {"basket": parse_integer("basket"), "day": parse_integer("day", "int"),
+                  "dollar_sales": parse_money("dollar_sales"),
+                  "household": parse_integer("household"), "store": parse_integer("store"),
+                  "time_of_transaction": parse_hhmm("time_of_transaction")}
+    faults = {name: F.col(name).isNotNull() & value.isNull() for name, value in unreadable.items()}
+    needed = {"coupon": F.col("coupon").isNull(), "upc": ~is_number_text("upc"),
+              "geography": ~F.coalesce(F.col("geography").isin(1, 2), F.lit(False))}
+    named = [F.when(fault, F.lit(name)) for name, fault in sorted((faults | needed).items())]
+    found = raw.withColumn("problems", F.array_compact(F.array(*named))).where(F.size("problems") > 0)
+    return found.withColumn("dropped", F.arrays_overlap(
+        "problems", F.array(*map(F.lit, sorted(needed)))))
+
+
 def transaction_stages(raw: DataFrame, mean_by: Sequence[str] = ()) -> list[tuple[str, DataFrame]]:
     """The silver transactions build as named stages, for auditing row counts.
 

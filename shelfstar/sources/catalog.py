@@ -58,6 +58,12 @@ def in_partitions(table: DataFrame, touched: Sequence[Sequence],
     return table.where(wanted)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()), named
+
+
 class TableStore:
     """Tables under ``root``, grouped in layers (catalog schemas) such as silver and gold."""
 
@@ -65,6 +71,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._made: set[str] = set()  # names of the folders that this store has written
 
     # ------------------------------------------------------------------ names and layout
     def schema(self, layer: str) -> str:
@@ -176,10 +183,15 @@ class TableStore:
             elif partition in known:
                 self.spark.sql(f"ALTER TABLE {table} DROP {spec}")
 
+    def _new_folder(self, layer: str, name: str, kind: str) -> str:
+        folder = f"{kind}-{uuid.uuid4().hex[:12]}"
+        self._made.add(folder)
+        return f"{self.table_dir(layer, name)}/{folder}"
+
     def save(self, layer: str, name: str, df: DataFrame,
              partition_by: Sequence[str] = ()) -> None:
         """Write ``df`` as the whole table (a new version folder) and register it."""
-        path = f"{self.table_dir(layer, name)}/v-{uuid.uuid4().hex[:12]}"
+        path = self._new_folder(layer, name, "v")
         if partition_by:
             # Cluster rows by partition first, splitting large ones by size: few files each, and
             # no task that writes a whole large partition.
@@ -216,7 +228,7 @@ class TableStore:
         """Make ``rows`` the whole content of the ``touched`` partitions (one value for each partition
         column); those without rows disappear."""
         table = self.read(layer, name)
-        path = f"{self.table_dir(layer, name)}/p-{uuid.uuid4().hex[:12]}"
+        path = self._new_folder(layer, name, "p")
         (rows.select(*table.columns).hint("rebalance", *map(F.col, partition_by))
          .write.mode("errorifexists").partitionBy(*partition_by).parquet(path))
         moved = {partition_name(partition_by, values): "" for values in touched}
@@ -226,6 +238,33 @@ class TableStore:
         self.spark.catalog.refreshTable(q)
         self._record(layer, name, path, declared(table), partition_by, moved)
 
+    def drop_older_copies(self, layer: str, name: str, partition_by: Sequence[str]) -> list[str]:
+        """Delete the partition files that the table no longer reads, also those of writes that stopped.
+
+        Only files that this store wrote are deleted. The folders that earlier sessions left are
+        returned, for the owner of the storage to delete. Queries still reading an older copy fail.
+        """
+        version, moved = self._committed(layer, name)
+        current = self._written(version["path"], self.read(layer, name), partition_by) | moved
+        depth = len(partition_by) + 1
+
+        def place(folder: str) -> str:
+            return "/".join(folder.split("/")[-depth:])
+
+        used, left = {place(folder) for folder in current.values()}, []
+        files, pattern = file_system(
+            self.spark, f"{self.table_dir(layer, name)}/[vp]-*" + "/*=*" * len(partition_by))
+        stopped = file_system(self.spark, f"{self.table_dir(layer, name)}/[vp]-*/_temporary")[1]
+        for found in [*files.globStatus(pattern), *files.globStatus(stopped)]:
+            folder = found.getPath().toString()
+            if place(folder) in used:
+                continue
+            if self._made & set(folder.split("/")):
+                files.delete(found.getPath(), True)
+            else:
+                left.append(folder)
+        return sorted(left)
+
     def load_or_merge(self, layer: str, name: str, df: DataFrame, keys: Sequence[str],
                       partition_by: Sequence[str] = (), skip_empty: bool = True) -> bool:
         """Create the table if absent, otherwise upsert; skip the write for empty input.

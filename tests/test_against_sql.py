@@ -150,6 +150,8 @@ def _landing_jobs():
     from shelfstar.jobs import ingest, streams, warehouse
     return {
         "transactions_incremental_extract": ingest.transactions_incremental_extract,
+        "transactions_backfill": ingest.transactions_backfill,
+        "transactions_quarantine": warehouse.transactions_quarantine,
         "promotions_incremental_extract": ingest.promotions_incremental_extract,
         "products_full_extract": ingest.products_full_extract,
         "watermark_read": ingest.watermark_read,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.jobs import common, ingest
 from shelfstar.plans import silver
-from shelfstar.plans.ingest import BronzeLayout, land_new_runs, land_product_snapshot
+from shelfstar.plans.ingest import BronzeLayout, land_batch, land_new_runs, land_product_snapshot
 from shelfstar.plans.warehouse import Warehouse
 from shelfstar.schemas import BRONZE_TRANSACTIONS, TXN_SOURCE_COLUMNS
 from shelfstar.sources import bronze
@@ -144,3 +144,12 @@ def test_a_large_batch_is_written_by_several_tasks(spark, tmp_path):
     finally:
         spark.conf.set(size, before)
     assert len(list((tmp_path / "landed" / "batch_id=b").glob("*.parquet"))) > 1
+
+
+def test_landing_a_batch_again_without_rows_empties_it(spark, tmp_path):
+    lines = spark.createDataFrame([("1", 3), ("2", 4)], "upc string, week int")
+    for batch, rows in (("20260101000000", lines), ("20260102000000", lines),
+                        ("20260101000000", lines.limit(0))):
+        land_batch(rows, f"{tmp_path}/t", batch)
+    back = spark.read.schema("upc string, week int, batch_id string").parquet(f"{tmp_path}/t")
+    assert _rows(back) == [("1", 3, "20260102000000"), ("2", 4, "20260102000000")]
