@@ -802,6 +802,16 @@ WHERE o.upc IS NULL OR c.upc IS NULL
    OR c.commodity IS DISTINCT FROM o.commodity OR c.brand IS DISTINCT FROM o.brand
    OR c.product_size IS DISTINCT FROM o.product_size"""
 
+REPLENISHMENT_DUE_SQL = f"""{_STAR},
+bought AS (SELECT DISTINCT t.household, p.commodity, t.day FROM silver_txn t
+           JOIN silver_products p ON p.upc = t.upc WHERE t.household <> -1 AND t.day IS NOT NULL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY household, commodity ORDER BY day) AS gap
+         FROM bought)
+SELECT household, commodity, count(*) AS purchases, max(day) AS last_day,
+       CAST(median(gap) AS DOUBLE) AS usual_interval, max(day) + median(gap) AS due_day,
+       (SELECT max(day) FROM bought) - max(day) - median(gap) AS days_overdue
+FROM gaps GROUP BY household, commodity HAVING count(*) > 1"""
+
 COUPON_TRIAL_REPEAT_SQL = f"""{_STAR}{_FP},
 bought AS (SELECT household, commodity, brand, day, coupon FROM fph JOIN dim_time USING (time_key)
            WHERE household <> -1 AND day IS NOT NULL),
@@ -831,6 +841,7 @@ SELECT household, CAST(row_number() OVER (PARTITION BY household ORDER BY score
 FROM scores ANTI JOIN bought USING (household, upc) WHERE score > 0 QUALIFY rank <= 10"""
 
 CHECKS: dict[str, str] = {
+    "replenishment_due": REPLENISHMENT_DUE_SQL,
     "coupon_trial_repeat": COUPON_TRIAL_REPEAT_SQL,
     "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,

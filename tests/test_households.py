@@ -85,3 +85,7 @@ def test_reports_read_a_maintained_warehouse(spark, tiny, tmp_path):
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
     assert all(file.startswith(f"file://{tmp_path}/warehouse/silver") for file in found.inputFiles())
     assert analytics.promotion_lift(spark, str(tmp_path)).count() == len(wanted)
+
+
+def test_replenishment_due(spark, tiny):
+    assert_same_rows(segments.replenishment_due(spark, tiny), duckdb_sql.REPLENISHMENT_DUE_SQL, tiny)
