@@ -8,8 +8,6 @@ column missing from some batch file reads as NULL, and nothing is inferred.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,13 +61,6 @@ def land_batches(df: DataFrame, path: str, partition: str = "batch_id") -> None:
      .partitionBy(partition).parquet(path))
 
 
-def land_empty(like: DataFrame, path: str, values: Sequence[str], partition: str = "batch_id") -> None:
-    """Replace landed batches by ones without rows, which ``land_batches`` leaves as they are."""
-    for value in values:
-        (like.drop(partition).limit(0).write.mode("overwrite")
-         .option("compression", "snappy").parquet(f"{path}/{partition}={value}"))
-
-
 def land_dated(df: DataFrame, path: str, trigger: str = "batch_id",
                trigger_format: str = "yyyyMMddHHmmss") -> None:
     """Land rows under ``path/landed_year=/landed_month=/landed_day=`` of the trigger time.
