@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.jobs.common import star
-from shelfstar.plans import analytics
+from shelfstar.plans import analytics, shelves
 
 
 def household_penetration(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +98,13 @@ def fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose foreign keys found no member, per foreign key."""
     return analytics.orphan_fact_keys(star(spark, root))
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, how units sold respond to its regular price within the same store."""
+    return shelves.price_elasticity(star(spark, root))
+
+
+def suspected_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    """Products that a store stopped selling for longer than chance explains, and the units missed."""
+    return shelves.suspected_stockouts(star(spark, root).silver_transactions)

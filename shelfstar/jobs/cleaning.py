@@ -15,7 +15,7 @@ from shelfstar.functions.sizes import size_in_ounces, size_label
 from shelfstar.functions.text import fix_description, normalize_label
 from shelfstar.jobs.common import products, promotions, transactions
 from shelfstar.operators import cleaning, dedup, quality
-from shelfstar.plans import silver
+from shelfstar.plans import repair, silver
 from shelfstar.schemas import TRANSACTION_KEY_COLUMNS, TXN_SOURCE_COLUMNS
 
 
@@ -157,3 +157,8 @@ def distinct_value_sample(spark: SparkSession, root: str) -> DataFrame:
     """A few distinct values of key cleaned product attributes."""
     return quality.distinct_sample(silver.silver_products(products(spark, root)),
                                    ["commodity", "brand", "product_size_standardized"], 5)
+
+
+def transactions_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Typed lines with the values put back that their text or their basket still tells."""
+    return repair.repaired_lines(transactions(spark, root), silver.silver_products(products(spark, root)))

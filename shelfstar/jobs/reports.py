@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.jobs.common import load_marks, products, transactions
-from shelfstar.plans import reports
+from shelfstar.plans import reports, silver
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
@@ -26,3 +26,9 @@ def product_history(spark: SparkSession, root: str) -> DataFrame:
 def product_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Products added, removed or changed between consecutive snapshots."""
     return reports.product_snapshot_diff(products(spark, root))
+
+
+def brand_sales_as_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per commodity and brand under the labels products carried when sold, and under today's."""
+    return reports.brand_sales_as_sold(silver.silver_transactions(transactions(spark, root)),
+                                       products(spark, root), load_marks(spark, root))

@@ -840,7 +840,94 @@ SELECT household, CAST(row_number() OVER (PARTITION BY household ORDER BY score
        AS rank, upc, score
 FROM scores ANTI JOIN bought USING (household, upc) WHERE score > 0 QUALIFY rank <= 10"""
 
+PRICE_ELASTICITY_SQL = f"""{_STAR}{_FP},
+week_sales AS (SELECT upc, store, week, sum(units) AS quantity,
+                      round(CAST(sum(dollar_sales) AS DOUBLE) / sum(units) + 1e-9, 2) AS price
+               FROM fp JOIN dim_store USING (store_key) JOIN dim_time USING (time_key)
+               WHERE coupon = 0 AND trade_key IS NULL AND dollar_sales > 0 AND units > 0
+                 AND store <> -1 AND week IS NOT NULL GROUP BY upc, store, week),
+logs AS (SELECT upc, store, price, ln(price) AS x, ln(quantity) AS y FROM week_sales WHERE price > 0),
+centred AS (SELECT upc, store, x - avg(x) OVER s AS x, y - avg(y) OVER s AS y,
+                   min(price) OVER s < max(price) OVER s AS varies
+            FROM logs WINDOW s AS (PARTITION BY upc, store)),
+slopes AS (SELECT upc, count(*) AS observations, count(DISTINCT store) AS stores,
+                  CASE WHEN bool_or(varies) THEN sum(x * y) / sum(x * x) END AS slope, sum(x * x) AS spread
+           FROM centred GROUP BY upc),
+misses AS (SELECT upc, sum((y - slope * x) ** 2) AS missed FROM centred JOIN slopes USING (upc) GROUP BY upc)
+SELECT upc, observations, stores, round(slope, 4) AS elasticity,
+       CASE WHEN slope IS NOT NULL AND observations - stores > 1
+            THEN round(sqrt(missed / (observations - stores - 1) / spread), 4) END AS std_error
+FROM slopes JOIN misses USING (upc)"""
+
+SUSPECTED_STOCKOUTS_SQL = f"""WITH {_TYPED_LINES.strip()},
+lines_known AS (SELECT * FROM silver_txn WHERE store <> -1 AND week IS NOT NULL),
+open_weeks AS (SELECT DISTINCT store, week FROM lines_known),
+since AS (SELECT store, upc, min(week) AS first_week, sum(units) AS units FROM lines_known GROUP BY ALL),
+shelf AS (SELECT s.store, s.upc, s.units, o.week,
+                 EXISTS (SELECT 1 FROM lines_known l WHERE l.store = s.store AND l.upc = s.upc
+                                                       AND l.week = o.week) AS sold
+          FROM since s JOIN open_weeks o ON o.store = s.store AND o.week >= s.first_week),
+stretches AS (SELECT *, count(*) FILTER (sold) OVER (PARTITION BY store, upc ORDER BY week) AS stretch,
+                     count(*) OVER (PARTITION BY store, upc) AS n,
+                     count(*) FILTER (sold) OVER (PARTITION BY store, upc) AS n_sold FROM shelf)
+SELECT store, upc, min(week) AS from_week, max(week) AS to_week, CAST(count(*) AS INTEGER) AS gap_weeks,
+       max(week) = (SELECT max(week) FROM open_weeks o WHERE o.store = stretches.store) AS ongoing,
+       pow(1 - n_sold / n, count(*)) AS chance, count(*) * units / (n - count(*)) AS missed_units
+FROM stretches WHERE NOT sold GROUP BY store, upc, stretch, n, n_sold, units HAVING chance < 0.002"""
+
+BRAND_SALES_AS_SOLD_SQL = f"""WITH {_TYPED_LINES.strip()},
+snapshots AS (
+    SELECT CASE WHEN length(CAST(upc AS VARCHAR)) < 10 THEN lpad(CAST(upc AS VARCHAR), 10, '0')
+                ELSE CAST(upc AS VARCHAR) END AS upc, replace(batch_id, 'full_load_', '') AS run,
+           CASE WHEN commodity IN ('pasta', 'pasta sauce', 'syrups', 'pancake mixes') THEN commodity
+                ELSE 'Unknown' END AS commodity, coalesce(brand, 'Unknown') AS brand
+    FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, upc ORDER BY product_description, commodity,
+                                       brand, product_size) AS rn
+          FROM product_lookup WHERE upc IS NOT NULL) WHERE rn = 1),
+runs AS (SELECT day, coalesce(
+             (SELECT min(run_id) FROM load_marks WHERE TRY_CAST(transactions.last_day AS INTEGER) >= d.day),
+             (SELECT max(run_id) FROM load_marks)) AS run
+         FROM (SELECT DISTINCT day FROM silver_txn WHERE day IS NOT NULL) d),
+sold AS (SELECT upc, run, dollar_sales, units FROM silver_txn JOIN runs USING (day)),
+labels AS (
+    SELECT r.upc, r.run, coalesce(arg_max({{'c': commodity, 'b': brand}}, s.run) FILTER (s.run <= r.run),
+                                  arg_min({{'c': commodity, 'b': brand}}, s.run)) AS then_,
+           arg_max({{'c': commodity, 'b': brand}}, s.run) AS now_
+    FROM (SELECT DISTINCT upc, run FROM sold) r JOIN snapshots s ON s.upc = r.upc GROUP BY r.upc, r.run),
+both_ AS (SELECT then_ AS l, dollar_sales AS d1, units AS u1, NULL AS d2, NULL AS u2
+          FROM sold JOIN labels USING (upc, run)
+          UNION ALL SELECT now_, NULL, NULL, dollar_sales, units FROM sold JOIN labels USING (upc, run))
+SELECT l.c AS commodity, l.b AS brand,
+       coalesce(sum(d1), 0) AS dollar_sales_as_sold, coalesce(sum(u1), 0) AS units_as_sold,
+       coalesce(sum(d2), 0) AS dollar_sales_today, coalesce(sum(u2), 0) AS units_today
+FROM both_ GROUP BY l"""
+
+_BASKET_VALUES = {c: f"CASE WHEN {c} IN (1, 2) THEN {c} END" if c == "geography" else c for c in (
+    "household", "store", "geography", "week", "day", "time_of_transaction")}
+TRANSACTIONS_REPAIR_SQL = rf"""WITH {_SILVER_PRODUCTS.strip()},
+typed AS ({ENFORCE_TYPES_SQL.replace("trim(dollar_sales)", "regexp_replace(trim(dollar_sales), '^[$]', '')")
+           .replace("SELECT upc,", "SELECT starts_with(trim(dollar_sales), '$') AS signed, upc,")}),
+agreed AS (SELECT basket, {", ".join(
+    f"CASE WHEN count(DISTINCT {v}) = 1 THEN any_value({v}) END AS b_{c}" for c, v in _BASKET_VALUES.items())}
+           FROM typed WHERE basket IS NOT NULL GROUP BY basket),
+coded AS (SELECT typed.*, p.upc AS code FROM typed LEFT JOIN silver_products p
+          ON NOT regexp_full_match(trim(typed.upc), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         AND regexp_matches(typed.upc, '[0-9]')
+         AND p.upc = lpad(regexp_replace(typed.upc, '[^0-9]', '', 'g'),
+                          CAST(greatest(10, length(regexp_replace(typed.upc, '[^0-9]', '', 'g'))) AS INTEGER), '0'))
+SELECT coalesce(code, upc) AS upc, dollar_sales, units, coupon, basket, batch_id, {", ".join(
+    f"coalesce({v}, b_{c}, {c}) AS {c}" for c, v in _BASKET_VALUES.items())},
+       list_sort(list_filter([CASE WHEN code IS NOT NULL THEN 'upc' END,
+                    CASE WHEN signed AND dollar_sales IS NOT NULL THEN 'dollar_sales' END, {", ".join(
+    f"CASE WHEN ({v}) IS NULL AND b_{c} IS NOT NULL THEN '{c}' END" for c, v in _BASKET_VALUES.items())}],
+                   lambda x: x IS NOT NULL)) AS repaired
+FROM coded LEFT JOIN agreed USING (basket)"""
+
 CHECKS: dict[str, str] = {
+    "price_elasticity": PRICE_ELASTICITY_SQL,
+    "suspected_stockouts": SUSPECTED_STOCKOUTS_SQL,
+    "brand_sales_as_sold": BRAND_SALES_AS_SOLD_SQL,
+    "transactions_repair": TRANSACTIONS_REPAIR_SQL,
     "replenishment_due": REPLENISHMENT_DUE_SQL,
     "coupon_trial_repeat": COUPON_TRIAL_REPEAT_SQL,
     "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,

@@ -7,13 +7,13 @@ are bounded by the number of runs that landed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.functions.parsing import pad_upc, parse_integer
 from shelfstar.operators.cleaning import PRODUCT_DEFAULTS, fill_defaults
 from shelfstar.plans.silver import PRODUCT_TIE_BREAK, clean_product_attributes
-from shelfstar.schemas import PRODUCT_SOURCE_COLUMNS, TXN_SOURCE_COLUMNS
+from shelfstar.schemas import MONEY_TOTAL, PRODUCT_SOURCE_COLUMNS, TXN_SOURCE_COLUMNS
 
 
 def marks_in_force(batches: DataFrame, marks: DataFrame) -> DataFrame:
@@ -120,3 +120,60 @@ def product_history(products: DataFrame) -> DataFrame:
         F.lead("batch_id").over(w).alias("valid_to"),
         *attrs,
         F.lead("batch_id").over(w).isNull().alias("is_current"))
+
+
+# ---------------------------------------------------------------------- labels when sold
+
+def runs_of_days(days: DataFrame, marks: DataFrame) -> DataFrame:
+    """For each ``day``, the first run whose committed mark covers it, else the latest run.
+
+    Days and runs form one short timeline, as in ``marks_in_force``.
+    """
+    timeline = days.select("day", F.lit(None).cast("string").alias("run_id")).unionByName(
+        marks.select(parse_integer(F.col("transactions.last_day"), "int").alias("day"), "run_id"))
+    latest_first = Window.orderBy(F.col("day").desc_nulls_last())
+    covering = latest_first.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    every = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = timeline.select("day", "run_id", F.coalesce(
+        F.min("run_id").over(covering), F.max("run_id").over(every), F.lit("")).alias("run"))
+    return runs.where("run_id IS NULL").select("day", "run")
+
+
+def labels_over_time(products: DataFrame) -> DataFrame:
+    """Commodity and brand of each product version with the runs (``since`` up to ``until``) it covers, and
+    today's beside them. A product's first version also covers all runs before it."""
+    versions = product_history(products).withColumn(
+        "run", F.regexp_replace("valid_from", "^full_load_", ""))
+    w = Window.partitionBy("upc").orderBy("run", "is_current")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    label = F.struct("commodity", "brand")
+    return versions.select(
+        "upc", label.alias("sold"), F.last(label).over(whole).alias("today"),
+        F.when(F.row_number().over(w) == 1, "").otherwise(F.col("run")).alias("since"),
+        F.lead("run").over(w).alias("until"))
+
+
+def brand_sales_as_sold(silver_txn: DataFrame, products: DataFrame, marks: DataFrame) -> DataFrame:
+    """Sales per commodity and brand under the labels of the day of sale, beside those under today's.
+
+    Both pairs of columns have the same totals. Lines without a day or a known product are left out. Without
+    any committed run, products carry their first label.
+    """
+    sold = (silver_txn.where("day IS NOT NULL AND upc IS NOT NULL").groupBy("upc", "day")
+            .agg(F.sum("dollar_sales").alias("dollar_sales"), F.sum("units").alias("units")).checkpoint())
+    runs = runs_of_days(sold.select("day").distinct(), marks)
+    by_run = sold.join(runs, "day").groupBy("upc", "run").agg(
+        F.sum("dollar_sales").alias("dollar_sales"), F.sum("units").alias("units"))
+    labelled = by_run.join(labels_over_time(products), "upc").where(
+        "since <= run AND (until IS NULL OR run < until)")
+    both = labelled.select("dollar_sales", "units", F.explode(F.array(
+        F.struct(F.lit("as_sold").alias("kind"), "sold.*"),
+        F.struct(F.lit("today").alias("kind"), "today.*"))).alias("label"))
+
+    def total(measure: str, kind: str, dtype: str) -> Column:
+        carried = F.sum(F.when(F.col("label.kind") == kind, F.col(measure)))
+        return F.coalesce(carried, F.lit(0)).cast(dtype).alias(f"{measure}_{kind}")
+
+    return both.groupBy(F.col("label.commodity").alias("commodity"), F.col("label.brand").alias("brand")).agg(
+        *[total(measure, kind, dtype) for kind in ("as_sold", "today")
+          for measure, dtype in (("dollar_sales", MONEY_TOTAL), ("units", "bigint"))])
