@@ -39,6 +39,13 @@ def test_recommendations_match_all_pairs(spark, tiny):
                      duckdb_sql.PRODUCT_RECOMMENDATIONS_SQL, tiny)
 
 
+def test_recommendations_are_whole_when_dealt_to_many_tasks(spark, tiny, monkeypatch):
+    monkeypatch.setattr(households, "SIMILAR_PER_CELL", 50_000)
+    monkeypatch.setattr(households, "BOUGHT_PER_CELL", 500)
+    assert_same_rows(segments.product_recommendations(spark, tiny),
+                     duckdb_sql.PRODUCT_RECOMMENDATIONS_SQL, tiny)
+
+
 def test_only_products_with_a_common_buyer_are_compared(spark):
     bought = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "a")], "household long, upc string")
     pairs = {(r["upc"], r["other"]): round(r["similarity"], 6)
