@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.operators import cleaning
 from shelfstar.operators.dedup import keep_newest_rows
+from shelfstar.operators.lookups import lookup
 from shelfstar.operators.merge import upsert
 from shelfstar.operators.surrogate import assign_dense_keys
 from shelfstar.plans import gold
@@ -92,3 +93,15 @@ def test_known_upc_in_new_week_is_new_trade_member(spark):
         "upc string, store bigint, week int, feature_desc string, display_desc string, geography int")
     dim = gold.build_dimension(gold.trade_members(promos), gold.DIM_TRADE)
     assert sorted((r.week, r.trade_key) for r in dim.collect()) == [(1, 1), (2, 2)]
+
+
+def planned(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_small_dimensions_are_shipped_instead_of_shuffling_the_lines(spark):
+    members = spark.createDataFrame([(1, 10), (None, 11)], "store long, store_key long").checkpoint()
+    lines = spark.createDataFrame([(1,), (None,), (2,)], "store long").checkpoint()
+    found = lookup(lines, members, ["store"], "store_key")
+    assert "BroadcastHashJoin" in planned(found)
+    assert {tuple(r) for r in found.collect()} == {(1, 10), (None, 11), (2, None)}
