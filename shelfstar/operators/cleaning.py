@@ -44,8 +44,8 @@ def impute_mean(df: DataFrame, money: str = "dollar_sales", count: str = "units"
     ``money`` holds text: it is trimmed and parsed as a decimal rounded half-up to cents. A NULL
     source value takes the mean of all parseable values (rounded half-up to cents); unparseable
     text stays NULL. A NULL ``count`` takes the mean of the non-NULL counts truncated toward
-    zero. Means are taken over every input row, or within each ``by`` group (for example per
-    landed batch). A column with no usable value keeps its NULLs.
+    zero. Means are taken over every input row, or within each ``by`` group (few, such as the
+    landed batches). A column with no usable value keeps its NULLs.
 
     The means are exact: the decimal sum over the count, never a floating average.
     """
@@ -61,9 +61,9 @@ def impute_mean(df: DataFrame, money: str = "dollar_sales", count: str = "units"
         .cast("decimal(12,2)").alias("_money_mean"),
         F.when(F.col("_count_n") > 0, F.expr("_count_sum div _count_n")).cast("int").alias("_count_mean"),
     )
-    # One row per group: without groups a single row (a proven size bound, so broadcast);
-    # with groups the join strategy is left to adaptive execution, which measures it first.
-    joined = df.crossJoin(F.broadcast(stats)) if not by else df.join(stats, list(by), "left")
+    # One row per group, shipped to every task: a shuffle by group would send a large batch to one task.
+    joined = (df.join(F.broadcast(stats), list(by), "left") if by
+              else df.crossJoin(F.broadcast(stats)))
     out = _replace_columns(joined, {
         money: F.when(F.col(money).isNull(), F.col("_money_mean")).otherwise(parsed),
         count: F.coalesce(F.col(count), F.col("_count_mean")),

@@ -105,3 +105,12 @@ def test_small_dimensions_are_shipped_instead_of_shuffling_the_lines(spark):
     found = lookup(lines, members, ["store"], "store_key")
     assert "BroadcastHashJoin" in planned(found)
     assert {tuple(r) for r in found.collect()} == {(1, 10), (None, 11), (2, None)}
+
+
+def test_means_per_batch_do_not_gather_a_batch_in_one_task(spark):
+    lines = spark.createDataFrame([("1.00", 1, "a"), (None, None, "a"), (None, 2, "b")],
+                                  "dollar_sales string, units int, batch_id string").checkpoint()
+    filled = cleaning.impute_mean(lines, by=["batch_id"])
+    assert "BroadcastHashJoin" in planned(filled)
+    assert sorted((r["batch_id"], str(r["dollar_sales"]), r["units"]) for r in filled.collect()) == [
+        ("a", "1.00", 1), ("a", "1.00", 1), ("b", "None", 2)]
