@@ -1,6 +1,7 @@
 """Deduplication operators.
 
-``dedup_rows`` is a grouped aggregate, so duplicates are combined map-side before the shuffle.
+``dedup_rows`` deals the rows by their columns first: few are copies, and combining them before the
+shuffle would sort every scanned file whole, which compressed files make large.
 ``keep_first_by_key`` is a ``row_number() = 1`` filter, which Spark plans with a partial
 per-partition group limit ahead of the shuffle; it serves keys whose copies are bounded by the
 number of landed batches. ``keep_newest_rows`` keeps every row of a key's newest batch with one
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 def dedup_rows(df: DataFrame, columns: Sequence[str], batch: str = "batch_id") -> DataFrame:
     """One row per distinct combination of ``columns`` (NULL equals NULL), with the greatest
     ``batch`` among its copies."""
-    return df.groupBy(*columns).agg(F.max(batch).alias(batch)).select(*columns, batch)
+    return df.repartition(*columns).groupBy(*columns).agg(F.max(batch).alias(batch)).select(*columns, batch)
 
 
 def keep_first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

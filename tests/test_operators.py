@@ -8,11 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfstar.operators import cleaning
-from shelfstar.operators.dedup import keep_newest_rows
+from shelfstar.operators.dedup import dedup_rows, keep_newest_rows
 from shelfstar.operators.lookups import lookup
 from shelfstar.operators.merge import upsert
 from shelfstar.operators.surrogate import assign_dense_keys
 from shelfstar.plans import gold
+from shelfstar.schemas import TXN_SOURCE_COLUMNS
 
 
 def test_impute_mean_fills_only_nulls(spark):
@@ -114,3 +115,16 @@ def test_means_per_batch_do_not_gather_a_batch_in_one_task(spark):
     assert "BroadcastHashJoin" in planned(filled)
     assert sorted((r["batch_id"], str(r["dollar_sales"]), r["units"]) for r in filled.collect()) == [
         ("a", "1.00", 1), ("a", "1.00", 1), ("b", "None", 2)]
+
+
+def shuffled_after(df) -> list[str]:
+    """What the plan does before each of its shuffles, the last shuffle first."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1:]
+
+
+def test_repeated_lines_are_found_after_one_shuffle_without_sorting_whole_files(spark):
+    rows = [(*["x"] * len(TXN_SOURCE_COLUMNS), batch) for batch in ("b1", "b2", "b2")]
+    lines = spark.createDataFrame(rows, [*TXN_SOURCE_COLUMNS, "batch_id"]).checkpoint()
+    newest = dedup_rows(lines, TXN_SOURCE_COLUMNS)
+    assert ["Aggregate" in before for before in shuffled_after(newest)] == [False]
+    assert [r["batch_id"] for r in newest.collect()] == ["b2"]
