@@ -47,7 +47,8 @@ def late_arrival_report(txn: DataFrame, marks: DataFrame) -> DataFrame:
 def relanded_lines_report(txn: DataFrame) -> DataFrame:
     """Per landed batch: rows, rows an earlier batch already landed identically, and repeats
     within the batch."""
-    copies = txn.groupBy(*TXN_SOURCE_COLUMNS, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    # One shuffle, by the line, serves both the copies within a batch and those of other batches.
+    copies = txn.repartition(*TXN_SOURCE_COLUMNS).groupBy(*TXN_SOURCE_COLUMNS, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
     first = F.min("batch_id").over(Window.partitionBy(*TXN_SOURCE_COLUMNS))
     flagged = copies.withColumn("_seen", F.col("batch_id") > first)
     return flagged.groupBy("batch_id").agg(

@@ -13,6 +13,7 @@ from shelfstar.operators.lookups import lookup
 from shelfstar.operators.merge import upsert
 from shelfstar.operators.surrogate import assign_dense_keys
 from shelfstar.plans import gold
+from shelfstar.plans.reports import relanded_lines_report
 from shelfstar.schemas import TXN_SOURCE_COLUMNS
 
 
@@ -128,3 +129,6 @@ def test_repeated_lines_are_found_after_one_shuffle_without_sorting_whole_files(
     newest = dedup_rows(lines, TXN_SOURCE_COLUMNS)
     assert ["Aggregate" in before for before in shuffled_after(newest)] == [False]
     assert [r["batch_id"] for r in newest.collect()] == ["b2"]
+    report = relanded_lines_report(lines)
+    assert len(shuffled_after(report)) == 2  # by line, then the totals by batch
+    assert sorted(map(tuple, report.collect())) == [("b1", 1, 0, 0), ("b2", 2, 2, 1)]
