@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,22 @@ def test_a_stop_between_partitions_leaves_each_old_or_new(spark, tmp_path, monke
     assert rows_of(store.read("silver", "sold")) == [("b", 2), ("x", 1)]
 
 
+def test_hash_keys_are_stored_compressed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), "t_packed_")
+    store.create_layers()
+    keyed = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.lit(1).alias("week"))
+
+    def bytes_a_key():
+        files = [pq.ParquetFile(f.removeprefix("file:")).metadata.row_group(0).column(0)
+                 for f in store.read("gold", "keyed").inputFiles()]
+        return sum(f.total_compressed_size for f in files) / 20_000
+
+    store.save("gold", "keyed", keyed, ["week"])
+    assert bytes_a_key() < 45  # of 64 letters
+    store.replace_partitions("gold", "keyed", keyed, ["week"], [(1,)])
+    assert bytes_a_key() < 45
+
+
 def test_unreadable_records_are_no_empty_table(spark, tmp_path):
     assert marks.committed_documents(spark, f"{tmp_path}/none").count() == 0
     wh = Warehouse(spark, str(tmp_path), "t_unreadable_")
