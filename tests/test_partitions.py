@@ -73,6 +73,21 @@ def test_hash_keys_are_stored_compressed(spark, tmp_path):
     assert bytes_a_key() < 45
 
 
+def test_an_older_batch_that_comes_late_changes_no_newer_line(spark, tiny, tmp_path):
+    txn, *others = common.transactions(spark, tiny), common.products(spark, tiny), common.promotions(spark, tiny)
+    line = txn.where("household IS NOT NULL AND coupon IS NOT NULL AND upc RLIKE '^[0-9]+$' "
+                     "AND geography IN (1, 2)").limit(1).drop("batch_id")
+    landed = lambda batch, **changed: line.withColumns(
+        {"units": F.lit(3), "batch_id": F.lit(batch)} | {c: F.lit(v) for c, v in changed.items()})
+    wh = Warehouse(spark, str(tmp_path), "t_older_")
+    newer = landed("20300101")
+    wh.refresh(newer, *others)
+    wh.refresh(newer.unionByName(landed("20200101", units=9)).unionByName(
+        landed("20200101", units=4, household="987654321")), *others)
+    assert sorted(r[0] for r in wh.sales_fact().select("units").collect()) == [3, 4]
+    assert wh.sales_fact().where("length(transaction_key) = 64 AND household_key IS NOT NULL").count() == 2
+
+
 def test_unreadable_records_are_no_empty_table(spark, tmp_path):
     assert marks.committed_documents(spark, f"{tmp_path}/none").count() == 0
     wh = Warehouse(spark, str(tmp_path), "t_unreadable_")
