@@ -42,6 +42,7 @@ from shelfstar.schemas import (
     SILVER_TRANSACTION_COLUMNS,
     TRANSACTION_KEY_COLUMNS,
 )
+from shelfstar.session import dealt
 
 
 # ----------------------------------------------------------------------------- transactions
@@ -103,7 +104,8 @@ def transaction_stages(raw: DataFrame, mean_by: Sequence[str] = ()) -> list[tupl
     kept = transaction_filters()
     numeric, domain = imputed.where(kept["numeric_upc"]), imputed.where(kept["domain"])
     typed = _typed_lines(domain)
-    newest = keep_newest_rows(typed, TRANSACTION_KEY_COLUMNS, "batch_id")
+    newest = keep_newest_rows(dealt(typed, TRANSACTION_KEY_COLUMNS, raw.count()), TRANSACTION_KEY_COLUMNS,
+                              "batch_id")
     deduped = newest.select(*SILVER_TRANSACTION_COLUMNS).distinct()
     return [
         ("input", raw),
