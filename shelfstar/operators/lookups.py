@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 SHIPPED_MEMBERS = 1_000_000
 
 
+def shipped(members: DataFrame) -> DataFrame:
+    """``members``, marked to be shipped to every task if they are few enough."""
+    return F.broadcast(members) if members.count() <= SHIPPED_MEMBERS else members
+
+
 def lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str], key_name: str,
            dim_keys: Sequence[str] | None = None) -> DataFrame:
     """Attach ``dim.key_name`` to each row of ``df`` by NULL-safe equality of ``keys``
@@ -24,10 +29,8 @@ def lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str], key_name: str,
     Only the dimension's key columns are joined; its number of members decides how.
     """
     dim_keys = list(dim_keys or keys)
-    renamed = dim.select(*[F.col(d).alias(f"_k{i}") for i, d in enumerate(dim_keys)],
-                         F.col(key_name).alias(f"_{key_name}"))
-    if dim.count() <= SHIPPED_MEMBERS:
-        renamed = F.broadcast(renamed)
+    renamed = shipped(dim.select(*[F.col(d).alias(f"_k{i}") for i, d in enumerate(dim_keys)],
+                                 F.col(key_name).alias(f"_{key_name}")))
     cond = F.lit(True)
     for i, k in enumerate(keys):
         cond = cond & df[k].eqNullSafe(renamed[f"_k{i}"])

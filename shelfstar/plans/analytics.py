@@ -199,8 +199,8 @@ def promotion_sales_by_feature_display(star: Star) -> DataFrame:
 
 def promotion_lift(star: Star, by: str = "commodity") -> DataFrame:
     """Average units per line when promoted in that store and week versus when not."""
-    f = with_product(star, by, keys=["trade_key"])
-    promoted = F.col("trade_key").isNotNull()
+    f = star.with_promotion(star.sales("store", "week", product=[by]))
+    promoted = F.col("promotion").isNotNull()
     out = f.groupBy(by).agg(
         F.count_if(promoted).alias("promo_lines"),
         F.count_if(~promoted).alias("base_lines"),

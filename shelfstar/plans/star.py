@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfstar.functions.keys import transaction_key
-from shelfstar.operators.lookups import lookup
+from shelfstar.operators.lookups import lookup, shipped
 from shelfstar.plans.gold import (
     DIM_HOUSEHOLD,
     DIM_PRODUCT,
@@ -103,7 +104,14 @@ class Star:
         if not product:
             return rows
         attributes = dict.fromkeys(["upc", *product])
-        return rows.join(self.silver_products.select(*attributes), "upc")
+        return rows.join(shipped(self.silver_products.select(*attributes)), "upc")
+
+    def with_promotion(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of ``sales`` by upc, store and week, with the labels of the ``promotion`` that the product
+        had there (NULL: none)."""
+        members = self._dims.get("trade", self.silver_promotions)
+        labelled = members.withColumn("promotion", F.struct("feature_desc", "display_desc"))
+        return lookup(rows, labelled, DIM_TRADE.natural_key, "promotion")
 
     def fact_with(self, *keys: str) -> DataFrame:
         """Fact rows (transaction key, measures) with only the requested foreign keys."""
