@@ -41,12 +41,6 @@ def with_product(star: Star, *attrs: str, keys: Sequence[str] = ()) -> DataFrame
     return star.fact_with("product_key", *keys).join(prod, "product_key", "inner")
 
 
-def with_household(df: DataFrame, star: Star) -> DataFrame:
-    """Attach the natural household id (NULL when the key is NULL)."""
-    hh = star.attributes("household", "household_key", "household")
-    return df.join(hh, "household_key", "left")
-
-
 def _known_household() -> Column:
     return F.col("household").isNotNull() & (F.col("household") != SENTINEL_ID)
 
@@ -184,16 +178,13 @@ def sales_trend(star: Star, by: str = "commodity") -> DataFrame:
 
 def promotion_sales_by_feature_display(star: Star) -> DataFrame:
     """Sales by promotion feature and display; lines without promotion form their own group."""
-    trade = star.attributes("trade", "trade_key", "feature_desc", "display_desc")
-    f = with_household(star.fact_with("trade_key", "household_key").join(trade, "trade_key", "left"),
-                       star)
-    known_key = F.when(_known_household(), F.col("household_key"))
+    f = star.with_promotion(star.sales("household", "store", "week")).select("*", "promotion.*")
     return f.groupBy("feature_desc", "display_desc").agg(
         F.count(F.lit(1)).alias("lines"),
         _money_sum().alias("dollar_sales"),
         F.sum("units").cast("bigint").alias("units"),
         F.count_if(F.col("coupon") == 1).alias("coupon_lines"),
-        F.count_distinct(known_key).alias("households"),
+        F.count_distinct(F.when(_known_household(), F.col("household"))).alias("households"),
     )
 
 
