@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.sizes import ounces_per_unit
 from shelfstar.operators.cleaning import SENTINEL_ID
+from shelfstar.operators.lookups import shipped
 from shelfstar.plans.star import Star
 from shelfstar.schemas import MONEY_TOTAL
 
@@ -207,15 +208,15 @@ def promotion_halo(star: Star, by: str = "commodity") -> DataFrame:
     A product counts as promoted in a basket if any of its lines there is. Lines without a known product
     can make a basket promoted, but are not sales of any ``by`` value. Lines without a basket are left out.
     """
-    facts = star.fact_with("product_key", "trade_key").where(F.col("basket") != SENTINEL_ID)
-    bought = facts.groupBy("basket", "product_key").agg(
-        F.bool_or(F.col("trade_key").isNotNull()).alias("promoted"),
+    facts = star.with_promotion(star.sales("store", "week").where(F.col("basket") != SENTINEL_ID))
+    bought = facts.groupBy("basket", "upc").agg(
+        F.bool_or(F.col("promotion").isNotNull()).alias("promoted"),
         F.count("*").alias("lines"), F.sum("units").alias("units"),
         _money_sum().alias("dollar_sales"))
     # One row per product of a basket, so a basket's rows are bounded by the catalogue.
     halo = F.bool_or("promoted").over(Window.partitionBy("basket"))
     plain = (bought.withColumn("halo", halo).where(~F.col("promoted"))
-             .join(star.attributes("product", "product_key", by), "product_key"))
+             .join(shipped(star.silver_products.select("upc", by)), "upc"))
 
     def in_halo(c: str) -> Column:
         return F.when(F.col("halo"), F.col(c))
