@@ -348,14 +348,14 @@ def star_query(star: Star, by: Sequence[str | tuple[str, str]],
 
 def fact_reconciliation(star: Star) -> DataFrame:
     """Per week: cleaned lines' totals next to the fact's totals, and whether they agree."""
-    silver = star.silver_transactions.groupBy("week").agg(
-        F.count(F.lit(1)).alias("silver_lines"),
-        _money_sum().alias("silver_dollar_sales"),
-        F.sum("units").cast("bigint").alias("silver_units"))
     fact = _with_time(star.fact_with("time_key"), star, "week").groupBy("week").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         _money_sum().alias("fact_dollar_sales"),
         F.sum("units").cast("bigint").alias("fact_units"))
+    silver = star.silver_transactions.groupBy("week").agg(  # written for the fact by now
+        F.count(F.lit(1)).alias("silver_lines"),
+        _money_sum().alias("silver_dollar_sales"),
+        F.sum("units").cast("bigint").alias("silver_units"))
     s, f = silver.alias("s"), fact.alias("f")
     joined = s.join(f, F.col("s.week").eqNullSafe(F.col("f.week")), "full")
     return joined.select(
