@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.operators.cleaning import SENTINEL_ID
+from shelfstar.operators.lookups import shipped
 from shelfstar.schemas import MONEY_TOTAL
-from shelfstar.session import checkpoint_root
+from shelfstar.session import checkpoint_root, written_once
 
 
 def _known(c: str) -> Column:
@@ -192,15 +193,16 @@ def basket_brands(silver: DataFrame, products: DataFrame) -> DataFrame:
     """Per (household, commodity, basket): the brand with the largest sales in it (ties by
     brand ascending) and the basket's first day."""
     lines = (silver.where(_known("household") & _known("basket"))
-             .join(products.select("upc", "commodity", "brand"), "upc", "inner"))
-    day = lines.groupBy("household", "commodity", "basket").agg(F.min("day").alias("day"))
-    spend = lines.groupBy("household", "commodity", "basket", "brand").agg(
-        F.sum(F.coalesce(F.col("dollar_sales"), F.lit(0))).alias("spend"))
+             .join(shipped(products.select("upc", "commodity", "brand")), "upc", "inner"))
+    basket = ["household", "commodity", "basket"]
+    # Both steps count on the lines of a basket being together, so they move once.
+    spend = lines.repartition(*basket).groupBy(*basket, "brand").agg(
+        F.min("day").alias("day"), F.sum(F.coalesce(F.col("dollar_sales"), F.lit(0))).alias("spend"))
     # min over (-spend, brand) picks the largest spend, then the smallest brand.
-    best = spend.groupBy("household", "commodity", "basket").agg(
-        F.min(F.struct((-F.col("spend")).alias("neg"), F.col("brand").alias("brand"))).alias("_b"))
-    return best.join(day, ["household", "commodity", "basket"]).select(
-        "household", "commodity", "basket", "day", F.col("_b.brand").alias("brand"))
+    return spend.groupBy(*basket).agg(
+        F.min("day").alias("day"),
+        F.min(F.struct((-F.col("spend")).alias("neg"), F.col("brand").alias("brand"))).alias("_b")
+    ).select(*basket, "day", F.col("_b.brand").alias("brand"))
 
 
 def brand_switching(silver: DataFrame, products: DataFrame) -> DataFrame:
@@ -208,32 +210,22 @@ def brand_switching(silver: DataFrame, products: DataFrame) -> DataFrame:
 
     Baskets of a household and commodity are ordered by first day, then basket id. The next
     basket is found within the same day first; the last basket of a day links to the first
-    basket of the household's next day with baskets, found over per-day summaries (at most one
+    basket of the household's next day with baskets, found over each day's first basket (at most one
     row per day), so no window spans a household's whole history. Baskets without a readable day come
     last.
     """
-    bb = basket_brands(silver, products)
-    hcd = ["household", "commodity", "day"]
-    in_day = Window.partitionBy(*hcd).orderBy("basket")
-    ordered = bb.select(
-        "household", "commodity", "day", "basket", "brand",
-        F.lag("brand").over(in_day).alias("_prev_in_day"),
-        F.row_number().over(in_day).alias("_pos"),
-    )
-    day_ends = bb.groupBy(*hcd).agg(
-        F.max_by("brand", "basket").alias("_last_brand"))
+    # Written once, since the baskets within a day and the days are read apart.
+    days = Window.partitionBy("household", "commodity", "day")
+    ordered = written_once(basket_brands(silver, products).select(
+        "household", "commodity", "day", F.col("brand").alias("to_brand"),
+        F.lag("brand").over(days.orderBy("basket")).alias("from_brand"),
+        F.row_number().over(days.orderBy("basket")).alias("pos"),
+        F.max_by("brand", "basket").over(days).alias("last_brand")), "basket-brands")
     across = Window.partitionBy("household", "commodity").orderBy(F.col("day").asc_nulls_last())
-    prev_day_last = day_ends.select(
-        *[F.col(c).alias(f"_{c}") for c in hcd],
-        F.lag("_last_brand").over(across).alias("_prev_day_last"))
-    same_day = F.lit(True)
-    for c in hcd:
-        same_day = same_day & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    linked = ordered.join(prev_day_last, same_day)
-    from_brand = F.when(F.col("_pos") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
-    has_prev = (F.col("_pos") > 1) | F.col("_prev_day_last").isNotNull()
-    transitions = linked.where(has_prev).select(
-        "household", "commodity", from_brand.alias("from_brand"), F.col("brand").alias("to_brand"))
+    columns = ["household", "commodity", "from_brand", "to_brand"]
+    next_days = ordered.where("pos = 1").withColumn("from_brand", F.lag("last_brand").over(across))
+    transitions = ordered.where("pos > 1").select(*columns).unionByName(
+        next_days.where(F.col("from_brand").isNotNull()).select(*columns))
     return transitions.groupBy("commodity", "from_brand", "to_brand").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("household").alias("households"))
