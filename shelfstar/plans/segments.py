@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.operators.cleaning import SENTINEL_ID
 from shelfstar.plans.star import Star
+from shelfstar.session import written_once
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
@@ -62,14 +63,10 @@ def weekly_sales_forecast(star: Star, history_weeks: int = 13, horizon: int = 4)
     week without sales counts as zero from the series' first week on; a series that had no sales in
     those weeks is left out.
     """
-    prod = star.attributes("product", "product_key", "commodity")
-    store = star.attributes("store", "store_key", "store")
-    time = star.attributes("time", "time_key", "week")
-    facts = star.fact_with("product_key", "store_key", "time_key")
-    weekly = (facts.join(prod, "product_key").join(store, "store_key").join(time, "time_key")
-              .where(F.col("week").isNotNull())
-              .groupBy("commodity", "store", "week")
-              .agg(F.coalesce(F.sum("dollar_sales"), F.lit(0)).cast("double").alias("sales")))
+    weekly = written_once(
+        star.sales("store", "week", product=["commodity"]).where(F.col("week").isNotNull())
+        .groupBy("commodity", "store", "week")
+        .agg(F.coalesce(F.sum("dollar_sales"), F.lit(0)).cast("double").alias("sales")), "weekly-sales")
     latest = weekly.agg(F.max("week").alias("last_week"))
     series = (weekly.groupBy("commodity", "store")
               .agg(F.min("week").alias("_first"), F.max("week").alias("_last"))
