@@ -43,6 +43,21 @@ def test_csv_round_trip_keeps_odd_text(spark):
     assert _rows(back) == _rows(want)
 
 
+def test_tasks_share_a_large_csv_batch(spark, tiny):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    lines = common.transactions(spark, tiny).withColumn("batch_id", F.substring("batch_id", 1, 2))
+    one = lines.unionByName(lines).unionByName(lines)
+    path = tempfile.mkdtemp(prefix="csv-") + "/t"
+    spark.conf.set(size, "50k")
+    try:
+        bronze.land_csv_batches(one, path)
+    finally:
+        spark.conf.unset(size)
+    back = bronze.read_bronze(spark, path, BRONZE_TRANSACTIONS, fmt="csv")
+    assert len(back.inputFiles()) > 1 and back.count() == one.count()
+    assert back.select("basket", "upc").exceptAll(one.selectExpr("nullif(basket, '')", "nullif(upc, '')")).isEmpty()
+
+
 def test_marks_never_move_back_and_commit_replaces(spark):
     prev = spark.createDataFrame([("98", "2026-01-01 00:00:00", "10")],
                                  "last_day string, last_full_load string, last_week string")
