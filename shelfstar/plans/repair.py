@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.parsing import is_number_text, pad_upc
 from shelfstar.operators.cleaning import enforce_transaction_types
+from shelfstar.session import written_once
 
 # What all lines of one basket have in common.
 OF_BASKET = ["household", "store", "geography", "week", "day", "time_of_transaction"]
@@ -30,16 +31,20 @@ def repaired_lines(raw: DataFrame, silver_products: DataFrame) -> DataFrame:
       basket keep their gaps.
 
     Every line comes back once, and no readable value changes. Only lines that lack something are shuffled,
-    to meet one row per basket.
+    to meet one row per basket. The typed lines are written once, since parsing their text takes most of the
+    time and they are read three times.
     """
     amount = F.trim("dollar_sales")
-    lines = enforce_transaction_types(
+    typed = enforce_transaction_types(
         raw.withColumn("signed", F.coalesce(amount.startswith("$"), F.lit(False)))
-        .withColumn("dollar_sales", F.regexp_replace(amount, r"^\$", "")))
+        .withColumn("dollar_sales", F.when(amount.startswith("$"), F.substr(amount, F.lit(2))).otherwise(amount)))
     changed = {"dollar_sales": F.col("signed") & F.col("dollar_sales").isNotNull()}
+    lines = written_once(typed.withColumns({
+        "faulty": F.col("upc").isNotNull() & ~is_number_text("upc"),
+        "gap": F.col("basket").isNotNull() & F.greatest(*[_present(c).isNull() for c in OF_BASKET]),
+    }), "typed-lines")
 
-    faulty = F.col("upc").isNotNull() & ~is_number_text("upc")
-    gap = F.col("basket").isNotNull() & F.greatest(*[_present(c).isNull() for c in OF_BASKET])
+    faulty, gap = F.col("faulty"), F.col("gap")
     whole = lines.where(~(faulty | gap)).select(*raw.columns, _names(changed))
 
     baskets = lines.where("basket IS NOT NULL").groupBy("basket").agg(*[

@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 
 from shelfstar import session
-from shelfstar.jobs import common
+from shelfstar.jobs import analytics as reports
+from shelfstar.jobs import cleaning, common, streams
+from shelfstar.operators import lookups
 from shelfstar.plans import analytics, baskets, segments, silver
 from shelfstar.sources.bronze import land_batches
 from shelfstar.streaming.bronze_stream import first_landings, stream_first_landings
@@ -62,3 +64,8 @@ def test_first_landings_keep_their_state_on_disk(spark, tiny, tmp_path):
     stream_first_landings(spark, f"{tmp_path}/bronze", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     assert not first_landings(spark, f"{tmp_path}/out").isEmpty() and spark.conf.get(name) == before
     assert all("RocksDB" in open(file).read() for file in glob.glob(f"{tmp_path}/checkpoint/offsets/[0-9]*"))
+
+
+def test_repair_parses_the_lines_once(spark, tiny):
+    repaired = cleaning.transactions_repair(spark, tiny)
+    assert not reads_landed_lines(repaired) and repaired.count() == common.transactions(spark, tiny).count()
