@@ -69,3 +69,11 @@ def test_first_landings_keep_their_state_on_disk(spark, tiny, tmp_path):
 def test_repair_parses_the_lines_once(spark, tiny):
     repaired = cleaning.transactions_repair(spark, tiny)
     assert not reads_landed_lines(repaired) and repaired.count() == common.transactions(spark, tiny).count()
+
+
+def test_streams_read_the_lines_where_they_landed(spark, tiny):
+    folders = f"{session.checkpoint_root(spark)}/shelfstar/stream_refresh-*".removeprefix("file:")
+    before = set(glob.glob(folders))
+    assert not streams.bronze_stream_refresh(spark, tiny).isEmpty()
+    new, = set(glob.glob(folders)) - before
+    assert sorted(path.rsplit("/", 1)[1] for path in glob.glob(f"{new}/*")) == ["checkpoint", "warehouse"]
