@@ -19,6 +19,7 @@ from shelfstar.operators.cleaning import SENTINEL_ID
 from shelfstar.operators.lookups import shipped
 from shelfstar.plans.star import Star
 from shelfstar.schemas import MONEY_TOTAL
+from shelfstar.session import dealt
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -311,7 +312,7 @@ MEASURES = {
     "dollar_sales": lambda: _money_sum(),
     "units": lambda: F.sum("units").cast("bigint"),
     "coupon_lines": lambda: F.count_if(F.col("coupon") == 1),
-    "baskets": lambda: F.count_distinct(F.when(F.col("basket") != SENTINEL_ID, F.col("basket"))),
+    "baskets": lambda: F.count_distinct("basket"),  # known ones
 }
 
 
@@ -341,6 +342,9 @@ def star_query(star: Star, by: Sequence[str | tuple[str, str]],
         key = DIMENSION_ATTRIBUTES[dim][0]
         d = star.attributes(dim, key, *[F.col(a).alias(al) for a, al in attrs])
         f = f.join(d, key, "left")
+    if "baskets" in measures:  # each task remembers those it has seen, so tasks hold a bounded number of rows
+        known = f.withColumn("basket", F.when(F.col("basket") != SENTINEL_ID, F.col("basket")))
+        f = dealt(known, [*out_cols, "basket"], star.size)
     return f.groupBy(*out_cols).agg(*[MEASURES[m]().alias(m) for m in measures])
 
 

@@ -10,6 +10,7 @@ builds) the time and trade dimensions.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -52,8 +53,9 @@ class Star:
     """Silver tables, dimensions (built on first use) and the sales fact."""
 
     def __init__(self, silver_txn: DataFrame, silver_prod: DataFrame, silver_promo: DataFrame,
-                 stored: dict[str, DataFrame] | None = None):
-        """``stored`` holds dimensions that a warehouse keeps; its lines are read as they are."""
+                 stored: dict[str, DataFrame] | None = None, landed: DataFrame | None = None):
+        """``stored`` holds dimensions that a warehouse keeps; its lines are read as they are. ``landed`` are
+        the lines before cleaning, which are quick to count."""
         self.silver_transactions = silver_txn
         self.silver_products = silver_prod
         self.silver_promotions = silver_promo
@@ -61,6 +63,12 @@ class Star:
         self._dims: dict[str, DataFrame] = dict(stored or {})
         self._grain: DataFrame | None = None
         self._fact: DataFrame | None = None
+        self._countable = silver_txn if landed is None else landed
+
+    @functools.cached_property
+    def size(self) -> int:
+        """About how many lines there are, and not fewer than fact rows."""
+        return self._countable.count()
 
     def _write_lines(self) -> None:
         """Write the silver lines once, as columns, for a star that reads them more than once."""
@@ -120,7 +128,7 @@ class Star:
         lines = out = summed_lines(self.silver_transactions)
         for key in keys:
             dim, natural = FOREIGN_KEYS[key]
-            out = lookup(out, self.dim(dim), natural, key)
+            out = lookup(out, self.dim(dim), natural, key, rows=self.size)
         keyed = out.withColumn("transaction_key", transaction_key(lines.schema))  # moved by no join
         return keyed.select("transaction_key", *keys, *MEASURES)
 
@@ -136,4 +144,4 @@ def build_star(transactions: DataFrame, products: DataFrame, promotions: DataFra
     """The star over all landed rows. Lines are copied only where a report also numbers
     members found in them; it then reads the columns it needs."""
     return Star(silver_transactions(transactions), silver_products(products),
-                silver_promotions(promotions))
+                silver_promotions(promotions), landed=transactions)

@@ -77,3 +77,30 @@ def test_streams_read_the_lines_where_they_landed(spark, tiny):
     assert not streams.bronze_stream_refresh(spark, tiny).isEmpty()
     new, = set(glob.glob(folders)) - before
     assert sorted(path.rsplit("/", 1)[1] for path in glob.glob(f"{new}/*")) == ["checkpoint", "warehouse"]
+
+
+def test_star_query_deals_baskets_and_large_dimensions(spark, tiny, monkeypatch):
+    whole = reports.star_query(spark, tiny)
+    wanted = sorted(map(str, whole.collect()))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", common.transactions(spark, tiny).count() // 20)
+    monkeypatch.setattr(lookups, "SHIPPED_MEMBERS", 0)
+    dealt = reports.star_query(spark, tiny)
+    assert sorted(map(str, dealt.collect())) == wanted
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert any("basket" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
+
+
+def test_missing_keys_are_looked_up_in_large_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "SHIPPED_MEMBERS", 0)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    lines = spark.createDataFrame([("a", 1), ("a", None), (None, None), ("b", 1)], "upc string, week int")
+    members = spark.createDataFrame([("a", None, 1), (None, None, 2), ("a", 1, 3)], "upc string, week int, key int")
+    found = lookups.lookup(lines, members, ["upc", "week"], "key", rows=20)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        ("a", 1, 3), ("a", None, 1), (None, None, 2), ("b", 1, None)]))
+    assert "hashpartitioning" in found._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert lookups.lookup(lines, members, ["upc", "week"], "key", rows=20).rdd.getNumPartitions() == 20
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
