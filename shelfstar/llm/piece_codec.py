@@ -50,16 +50,18 @@ class PieceEncoder:
             elif not (self.model.is_control(i) or self.model.is_unknown(i)):
                 self.ids[piece], self.scores[piece] = i, self.model.get_score(i)
         self.has_bytes = any(self.bytes)
+        self.size = self.model.get_piece_size()
         self.matcher = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.matcher.add_word(piece, len(piece))
+        self.lengths = [1] * self.size
+        for piece, i in self.ids.items():
+            self.matcher.add_word(piece, i)
+            self.lengths[i] = len(piece)
         self.matcher.make_automaton()
-        self.reach = max(map(len, self.ids))
         self.spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.prefixes: dict[str, int] = {}
+        self.prefixes: dict[int, int] = {}
         self.words: dict[str, bytes] = {}
         self.edges: dict[str, tuple[list, list] | None] = {}
-        self.pairs: dict[str, bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def merged_edges(self, piece: str) -> tuple[list, list] | None:
         """How the last and the first part of ``piece`` grow while its characters are merged, best
@@ -121,63 +123,76 @@ class PieceEncoder:
                 j += 1
                 b, low_b = right[j]
 
-    def longest(self, text: str, at: int) -> int:
-        """End of the longest piece that starts at ``at``; a character in no piece stands alone."""
-        last, length = next(self.matcher.iter_long(text[at:at + self.reach]), (0, 0))
-        return at + length if last + 1 == length else at + 1
+    def name(self, code: int) -> str:
+        """The piece with this id; codes from ``size`` on are characters in no piece, -1 is no piece."""
+        return "" if code < 0 else (self.model.id_to_piece(code) if code < self.size else chr(code - self.size))
 
-    def shorter(self, piece: str) -> int:
-        """Length of the next shorter piece with the same beginning; 0 after one character."""
-        known = self.prefixes.get(piece)
+    def shorter(self, code: int) -> int:
+        """Code of the next shorter piece with the same beginning; -1 after one character."""
+        known = self.prefixes.get(code)
         if known is None:
-            known = next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.ids),
-                         min(1, len(piece) - 1))
-            self.prefixes[piece] = known
+            piece = self.name(code)
+            begins = (piece[:n] for n in range(len(piece) - 1, 0, -1))
+            known = next((self.ids.get(x, self.size + ord(x[0])) for x in begins
+                          if len(x) == 1 or x in self.ids), -1)
+            self.prefixes[code] = known
         return known
 
-    def split(self, text: str) -> list[str]:
-        """The pieces of ``text``, in which spaces are already marked."""
-        n, known = len(text), self.pairs
-        failed = bytearray(n // 8 + 1)
-        pieces: list[str] = []
-        before, at = "", 0
-        end = self.longest(text, 0) if n else 0
+    def checked(self, before: int, code: int) -> bool:
+        """``fits`` for codes, remembered."""
+        fits = self.fits(self.name(before), self.name(code))
+        if len(self.pairs) < REMEMBERED:
+            self.pairs[(before << 21) + code] = fits
+        return fits
+
+    def split(self, text: str) -> list[int]:
+        """Codes of the pieces of ``text``, in which spaces are already marked."""
+        n, size, lengths, known = len(text), self.size, self.lengths, self.pairs
+        failed = None  # few texts need it
+        codes: list[int] = []
+        before, at = -1, 0
+        matches, reached = self.matcher.iter_long(text), 0  # goes on by itself behind each longest piece
         while at < n:
-            while end > at:
-                piece = text[at:end]
-                if not failed[end >> 3] >> (end & 7) & 1:
-                    pair = before + "\n" + piece
-                    fits = known.get(pair)
-                    if fits is None:
-                        fits = self.fits(before, piece)
-                        if len(known) < REMEMBERED:
-                            known[pair] = fits
-                    if fits:
-                        break
-                end = at + self.shorter(piece)
-            if end > at:
-                pieces.append(piece)
-                before, at = piece, end
-                end = self.longest(text, at) if at < n else at
-            else:  # no piece continues a valid encoding here: shorten the piece before
+            if reached != at:
+                matches = self.matcher.iter_long(text, at)
+            last, code = next(matches, (n, 0))
+            reached = last + 1
+            if reached - lengths[code] != at:  # no piece starts here: the character stands alone
+                code, reached = size + ord(text[at]), -1
+            while True:
+                while code >= 0:
+                    end = at + (lengths[code] if code < size else 1)
+                    if failed is None or not failed[end >> 3] >> (end & 7) & 1:
+                        fits = known.get((before << 21) + code)
+                        if fits or fits is None and self.checked(before, code):
+                            break
+                    code = self.shorter(code)
+                if code >= 0:
+                    break
+                # No piece continues a valid encoding here: shorten the piece before.
+                if failed is None:
+                    failed = bytearray(n // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
-                piece = pieces.pop()
-                at -= len(piece)
-                end = at + self.shorter(piece)
-                before = pieces[-1] if pieces else ""
-        return pieces
-
-    def piece_ids(self, piece: str) -> list[int]:
-        known = self.ids.get(piece)
-        if known is not None:
-            return [known]
-        return ([self.bytes[b] for b in piece.encode()] if self.has_bytes
+                code = codes.pop()
+                at -= lengths[code] if code < size else 1
+                code = self.shorter(code)
+                before = codes[-1] if codes else -1
+            codes.append(code)
+            before, at = code, end
+        return codes
+
+    def piece_ids(self, code: int) -> list[int]:
+        if code < self.size:
+            return [code]
+        return ([self.bytes[b] for b in self.name(code).encode()] if self.has_bytes
                 else [self.model.unk_id()])
 
     def stretch(self, text: str) -> bytes:
         """Ids, as 32-bit integers, of a marked text that merges with nothing around it."""
-        return array("i", [i for piece in self.split(text)
-                           for i in self.piece_ids(piece)]).tobytes()
+        codes = self.split(text)
+        if codes and max(codes) >= self.size:
+            codes = [i for code in codes for i in self.piece_ids(code)]
+        return array("i", codes).tobytes()
 
     def word(self, word: str) -> bytes:
         """Ids of a space and the word after it; more spaces may lead the word."""
