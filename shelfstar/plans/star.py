@@ -119,7 +119,7 @@ class Star:
         had there (NULL: none)."""
         members = self._dims.get("trade", self.silver_promotions)
         labelled = members.withColumn("promotion", F.struct("feature_desc", "display_desc"))
-        return lookup(rows, labelled, DIM_TRADE.natural_key, "promotion")
+        return lookup(rows, labelled, DIM_TRADE.natural_key, "promotion", rows=self.size)
 
     def fact_with(self, *keys: str) -> DataFrame:
         """Fact rows (transaction key, measures) with only the requested foreign keys."""
